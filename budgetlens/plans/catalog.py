@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from budgetlens.plans import jobs
+from budgetlens.plans import jobs, publish
+from budgetlens.streaming import jobs as stream_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -15,7 +16,9 @@ JOBS: dict[str, Job] = {
     "map_plan": jobs.map_plan,
     "forecast_cells": jobs.forecast_cells,
     "reconcile_cells": jobs.reconcile_cells,
-    "budget_report_by_entity": jobs.budget_report_by_entity_cells,
+    "budget_report": publish.budget_report,
+    "budget_report_by_entity": publish.budget_report_by_entity,
+    "report_publish": publish.report_publish,
     "reconcile_keep_duplicates": jobs.reconcile_keep_duplicates,
     "actual_revenue": jobs.actual_revenue,
     "final_value_branches": jobs.final_value_branches,
@@ -39,9 +42,12 @@ JOBS: dict[str, Job] = {
     "cell_drilldown": jobs.cell_drilldown,
     "actual_expense": jobs.actual_expense,
     "ledger_year_extract": jobs.ledger_year_extract,
-    "forecast_ingest": jobs.forecast_ingest,
-    "mapping_ingest": jobs.mapping_ingest,
-    "plan_ingest": jobs.plan_ingest,
+    "forecast_ingest": publish.ingest_forecast,
+    "mapping_ingest": publish.ingest_mapping,
+    "plan_ingest": publish.ingest_plan,
+    "ledger_merge": stream_jobs.ledger_merge,
+    "ledger_stream_actuals": stream_jobs.ledger_stream_actuals,
+    "learned_month_forecast": jobs.learned_month_forecast,
     "cube_export_ingest": jobs.cube_export_ingest,
     "actuals_as_of": jobs.actuals_as_of,
     "late_postings": jobs.late_postings,

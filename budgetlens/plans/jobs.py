@@ -19,6 +19,7 @@ from budgetlens.functions.rules import actual_first_value, remaining
 from budgetlens.operators import analysis as an
 from budgetlens.operators import cube as cb
 from budgetlens.operators import forecast as fc
+from budgetlens.operators import learn
 from budgetlens.operators import ledger as lg
 from budgetlens.operators import mapping as mp
 from budgetlens.operators import plan as pl
@@ -410,3 +411,11 @@ def cube_vs_plan_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def coerce_month_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct month captions of the cube export with the month each parses to."""
     return cb.month_caption_values(tables.cube_export(spark, data_dir))
+
+
+# --- learned forecast ------------------------------------------------------------------------
+
+def learned_month_forecast(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month_end: int = 6,
+                           history_years: int = 3) -> DataFrame:
+    """Each entity's actuals per flow and group predicted for the months after the cutoff."""
+    return learn.seasonal_forecast(_inputs(spark, data_dir).current(), year, month_end, history_years)

@@ -489,6 +489,19 @@ SELECT CASE WHEN copy > 1 THEN 'repeat'
   count(*) AS rows, CAST(sum(amount) AS {_D}) AS amount
 FROM r WHERE year(posting_date) = 2025 GROUP BY ALL"""
 
+LEDGER_MERGE_SQL = _with(CURRENT_POSTINGS_CTE) + "SELECT * FROM cur"
+
+LEDGER_STREAM_ACTUALS_SQL = _with(CURRENT_POSTINGS_CTE, REPORT_POSTINGS_CTE) + f"""SELECT entity_id, year_num,
+  month_num, flow, grp, CAST(sum(amount) AS {_D}) AS actual
+FROM rep GROUP BY ALL"""
+
+REPORT_PUBLISH_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, (SELECT count(*) FROM ({sql})) AS row_count"
+    for name, sql in (("cells", RECONCILE_CELLS_SQL), ("surplus_deficit", SURPLUS_DEFICIT_SQL),
+                      ("kpis", KPI_TOTALS_SQL), ("matrix_revenue", REPORT_MATRIX_REVENUE_SQL),
+                      ("matrix_expense", REPORT_MATRIX_EXPENSE_SQL),
+                      ("matrix_summary", REPORT_MATRIX_SUMMARY_SQL)))
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result the SQL can state exactly."""
@@ -547,4 +560,7 @@ def reference_sql() -> dict[str, str]:
         "top_variance_groups": TOP_VARIANCE_GROUPS_SQL,
         "entity_kpi_totals": ENTITY_KPI_TOTALS_SQL,
         "kpi_by_cutoff": KPI_BY_CUTOFF_SQL,
+        "ledger_merge": LEDGER_MERGE_SQL,
+        "ledger_stream_actuals": LEDGER_STREAM_ACTUALS_SQL,
+        "report_publish": REPORT_PUBLISH_SQL,
     }

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetlens.schemas import TABLES
@@ -32,8 +33,21 @@ def nature_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "nature_mapping")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table that may be missing; a missing table is an empty table with the fixed schema."""
+    try:
+        df = read_table(spark, data_dir, name)
+        df.schema  # resolves the path now, so a missing table is detected here
+        return df
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], TABLES[name])
+
+
 def forecast_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "forecast_lines")
+    """Forecast lines; hand-typed and optional, so a missing table means no forecast."""
+    return read_optional_table(spark, data_dir, "forecast_lines")
 
 
 def cube_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,0 +1,55 @@
+"""Numbered versions of a table in a folder shared by the cluster.
+
+Version ``k`` of a table lives in ``<root>/<table>/v=<k>``; a version counts
+once Spark's job commit has written its ``_SUCCESS`` marker. Writers never
+touch an older version, so readers always see a whole table, and rewriting
+version ``k`` from the same inputs gives the same table, which is what makes a
+replayed micro-batch harmless.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath, jvm
+
+
+def committed_versions(spark: SparkSession, root: str, table: str) -> list[int]:
+    """Committed version numbers of ``table``, ascending."""
+    fs, base, jvm = _fs(spark, f"{root.rstrip('/')}/{table}")
+    if not fs.exists(base):
+        return []
+    found = []
+    for status in fs.listStatus(base):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v="):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(int(name[2:]))
+    return sorted(found)
+
+
+def version_path(root: str, table: str, version: int) -> str:
+    return f"{root.rstrip('/')}/{table}/v={version:012d}"
+
+
+def latest_before(spark: SparkSession, root: str, table: str, version: int | None = None) -> int | None:
+    """The newest committed version below ``version`` (or the newest of all)."""
+    done = [v for v in committed_versions(spark, root, table) if version is None or v < version]
+    return done[-1] if done else None
+
+
+def read_version(spark: SparkSession, root: str, table: str, schema: T.StructType,
+                 version: int | None) -> DataFrame:
+    """A committed version of ``table``, or an empty table when there is none yet."""
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(version_path(root, table, version))
+
+
+def write_version(df: DataFrame, root: str, table: str, version: int) -> None:
+    df.write.mode("overwrite").parquet(version_path(root, table, version))
