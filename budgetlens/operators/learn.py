@@ -12,7 +12,7 @@ from budgetlens.schemas import TOTAL
 SERIES = ["entity_id", "flow", "grp"]
 
 
-def seasonal_forecast(current: DataFrame, year: int, month_end: int, history_years: int = 3) -> DataFrame:
+def seasonal_forecast(ledger: DataFrame, year: int, month_end: int, history_years: int = 3) -> DataFrame:
     """Predict each series' actuals for the months after ``month_end`` of ``year``.
 
     A series is an entity's actuals of one flow and group. Its prediction for
@@ -27,7 +27,7 @@ def seasonal_forecast(current: DataFrame, year: int, month_end: int, history_yea
     large series never gathers in one task.
     """
     validate_month_end(month_end)
-    monthly = actuals_by_year(current, year - history_years, year, by=["entity_id"])
+    monthly = actuals_by_year(ledger, year - history_years, year, by=["entity_id"])
     past = F.col("year_num") < year
     ytd = (F.col("year_num") == year) & (F.col("month_num") <= month_end)
     per_series = monthly.groupBy(*SERIES).agg(

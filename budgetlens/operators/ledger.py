@@ -20,22 +20,40 @@ REPORT_CLASSES = REVENUE_CLASSES + EXPENSE_CLASSES
 REVENUE_GROUP_OVERRIDES = {"CONTRIBUIÇÃO DE ASSOCIADOS(CA)": "CONTRIBUIÇÃO DE ASSOCIADOS (CA)"}
 
 
-def current_postings(ledger: DataFrame) -> DataFrame:
-    """One row per posting: the load with the latest ``loaded_at``.
+def current_postings(ledger: DataFrame, where: Column | None = None,
+                     columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per posting: its load with the latest ``loaded_at``, optionally only within a scope.
 
     Rows equal in ``posting_id`` and ``loaded_at`` are copies of one load, so any
-    of them may stand for it. This is one shuffle on ``posting_id``, a key that
-    never concentrates; only the columns later steps use are shuffled.
+    of them may stand for it.
+
+    Without ``where`` every posting is resolved with one window over all loads,
+    shuffled on ``posting_id``, a key that never concentrates. With ``where`` the
+    result is the current postings that satisfy it, computed exactly without
+    shuffling out-of-scope rows: the newest ``loaded_at`` per posting comes
+    from two narrow columns of the whole ledger, and only in-scope rows (the
+    predicate reaches the scan) are semi-joined to it. A posting whose newest
+    load falls out of scope is therefore dropped even when older loads are in
+    it. ``columns`` limits the output, so later steps shuffle only what they use.
     """
-    latest = Window.partitionBy("posting_id").orderBy(F.col("loaded_at").desc())
-    return (ledger.withColumn("_load_rank", F.row_number().over(latest))
-            .where(F.col("_load_rank") == 1).drop("_load_rank"))
-
-
-def current_postings_as_of(ledger: DataFrame, instant: dt.datetime | Column) -> DataFrame:
+    cols = list(columns) if columns else list(ledger.columns)
+    need = list(dict.fromkeys(["posting_id", "loaded_at", *cols]))
+    if where is None:
+        latest = Window.partitionBy("posting_id").orderBy(F.col("loaded_at").desc())
+        return (ledger.select(*need).withColumn("_load_rank", F.row_number().over(latest))
+                .where(F.col("_load_rank") == 1).select(*cols))
+    newest = ledger.groupBy(F.col("posting_id").alias("_newest_id")).agg(
+        F.max("loaded_at").alias("_newest_load"))
+    scoped = ledger.where(where).select(*need)
+    match = (F.col("posting_id") == F.col("_newest_id")) & (F.col("loaded_at") == F.col("_newest_load"))
+    return scoped.join(newest, match, "left_semi").distinct().select(*cols)
+
+
+def current_postings_as_of(ledger: DataFrame, instant: dt.datetime | Column, where: Column | None = None,
+                           columns: Sequence[str] | None = None) -> DataFrame:
     """The current version of each posting as the warehouse knew it at ``instant``."""
     at = instant if isinstance(instant, Column) else F.lit(instant)
-    return current_postings(ledger.where(F.col("loaded_at") <= at))
+    return current_postings(ledger.where(F.col("loaded_at") <= at), where, columns)
 
 
 def in_year(date_col: Column | str, year: int) -> Column:
@@ -74,19 +92,31 @@ def report_group(flow: Column, level3: Column, level4: Column,
     return F.coalesce(relabel, grp)
 
 
-def actuals(current: DataFrame, year: int, by: Sequence[str] = (),
+def actuals(ledger: DataFrame, year: int, by: Sequence[str] = (),
             overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES) -> DataFrame:
-    """Actuals per ``(*by, flow, grp, month_num)`` of one year from current postings.
+    """Actuals per ``(*by, flow, grp, month_num)`` of one year from the current postings of ``ledger``.
 
     ``postings`` counts the current postings behind each cell.
     """
-    return actuals_by_year(current, year, year, by, overrides).drop("year_num")
+    return actuals_by_year(ledger, year, year, by, overrides).drop("year_num")
+
+
+def years_between(date_col: str, first_year: int, last_year: int) -> Column:
+    """``date_col`` falls in years ``first_year`` to ``last_year``, as a range that reaches the scan."""
+    return (F.col(date_col) >= F.lit(dt.date(first_year, 1, 1))) & (
+        F.col(date_col) < F.lit(dt.date(last_year + 1, 1, 1)))
 
 
-def actuals_by_year(current: DataFrame, first_year: int, last_year: int, by: Sequence[str] = (),
+ACTUAL_COLUMNS = ["posting_date", "level1", "level3", "level4", "amount"]
+
+
+def actuals_by_year(ledger: DataFrame, first_year: int, last_year: int, by: Sequence[str] = (),
                     overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES) -> DataFrame:
     """Actuals per ``(*by, year_num, flow, grp, month_num)`` for a range of years, in one pass.
 
+    Only current postings of those years and of the report classes are
+    resolved (see :func:`current_postings`).
+
     Postings are first summed by their raw labels (a map-side partial
     aggregate), so key normalisation runs once per distinct label rather than
     once per posting; a second, tiny aggregate merges spellings that normalise
@@ -94,10 +124,9 @@ def actuals_by_year(current: DataFrame, first_year: int, last_year: int, by: Seq
     """
     by = list(by)
     lookup = _override_lookup(overrides)
-    span = (F.col("posting_date") >= F.lit(dt.date(first_year, 1, 1))) & (
-        F.col("posting_date") < F.lit(dt.date(last_year + 1, 1, 1)))
-    flagged = (current.where(span & F.col("level1").isin(*REPORT_CLASSES))
-               .withColumn("flow", flow_of_class()))
+    scope = years_between("posting_date", first_year, last_year) & F.col("level1").isin(*REPORT_CLASSES)
+    current = current_postings(ledger, scope, [*by, *ACTUAL_COLUMNS])
+    flagged = current.withColumn("flow", flow_of_class())
     relabel = (F.when(F.col("flow") == "revenue", F.try_element_at(lookup, F.upper("level4")))
                if lookup is not None else F.lit(None).cast("string"))
     raw = (flagged.groupBy(*by, F.year("posting_date").alias("year_num"), "flow", "level3",
@@ -109,7 +138,7 @@ def actuals_by_year(current: DataFrame, first_year: int, last_year: int, by: Seq
                  F.sum("postings").alias("postings")))
 
 
-def actual_revenue_extract(current: DataFrame, year: int,
+def actual_revenue_extract(ledger: DataFrame, year: int,
                            overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES) -> DataFrame:
     """Revenue actuals per account, stored group and month, as the ledger extract gives them.
 
@@ -117,16 +146,18 @@ def actual_revenue_extract(current: DataFrame, year: int,
     account is not output, so ``(grp, month_num)`` repeats once per account.
     """
     lookup = _override_lookup(overrides)
-    rows = current.where(in_year("posting_date", year) & F.col("level1").isin(*REVENUE_CLASSES))
+    scope = in_year("posting_date", year) & F.col("level1").isin(*REVENUE_CLASSES)
+    rows = current_postings(ledger, scope, ACTUAL_COLUMNS)
     grouped = (rows.groupBy("level4", "level3", F.month("posting_date").alias("month_num"))
                .agg(F.sum("amount").cast(TOTAL).alias("actual")))
     relabel = F.try_element_at(lookup, F.upper("level4")) if lookup is not None else F.lit(None)
     return grouped.select(F.coalesce(relabel, F.upper("level3")).alias("grp"), "month_num", "actual")
 
 
-def actual_expense_extract(current: DataFrame, year: int) -> DataFrame:
+def actual_expense_extract(ledger: DataFrame, year: int) -> DataFrame:
     """Expense actuals per stored group spelling and month; ``grp`` is ``upper(level3)`` untrimmed."""
-    rows = current.where(in_year("posting_date", year) & F.col("level1").isin(*EXPENSE_CLASSES))
+    scope = in_year("posting_date", year) & F.col("level1").isin(*EXPENSE_CLASSES)
+    rows = current_postings(ledger, scope, ACTUAL_COLUMNS)
     grouped = (rows.groupBy("level3", F.month("posting_date").alias("month_num"))
                .agg(F.sum("amount").cast(TOTAL).alias("actual")))
     return grouped.select(F.upper("level3").alias("grp"), "month_num", "actual")
@@ -141,7 +172,7 @@ def year_extract(ledger: DataFrame, year: int) -> DataFrame:
     return report_postings(ledger, year)
 
 
-def late_postings(current: DataFrame, close_days: int = 10) -> DataFrame:
+def late_postings(ledger: DataFrame, close_days: int = 10) -> DataFrame:
     """Per entity and posting month: current postings, and those loaded after the month's close.
 
     A posting is late when it reached the warehouse at or after 00:00 UTC of day
@@ -152,6 +183,7 @@ def late_postings(current: DataFrame, close_days: int = 10) -> DataFrame:
     close_ts = F.make_timestamp(F.year(close), F.month(close), F.dayofmonth(close),
                                 F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     late = F.col("loaded_at") >= close_ts
+    current = current_postings(ledger, columns=["entity_id", "posting_date", "amount", "loaded_at"])
     return (current.groupBy("entity_id", F.year("posting_date").alias("year_num"),
                             F.month("posting_date").alias("month_num"))
             .agg(F.count(F.lit(1)).alias("postings"),
@@ -187,7 +219,7 @@ def exclusion_audit(ledger: DataFrame, year: int) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").cast(TOTAL).alias("amount")))
 
 
-def hierarchy_rollup(current: DataFrame, year: int) -> DataFrame:
+def hierarchy_rollup(ledger: DataFrame, year: int) -> DataFrame:
     """Amounts of one year rolled up the four account levels, with subtotals and a grand total.
 
     The rows are summed at the finest level first, so the rollup's expansion
@@ -195,7 +227,7 @@ def hierarchy_rollup(current: DataFrame, year: int) -> DataFrame:
     subtotal's null from a stored null.
     """
     levels = ["level1", "level2", "level3", "level4"]
-    leaf = (current.where(in_year("posting_date", year))
+    leaf = (current_postings(ledger, in_year("posting_date", year), [*levels, "amount"])
             .groupBy(*levels).agg(F.sum("amount").alias("amount")))
     depth = F.lit(4) - sum((F.grouping(c) for c in levels), F.lit(0))
     return (leaf.rollup(*levels)

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.functions.keys import normalize_key
-from budgetlens.operators.joins import broadcast_if_bounded
 from budgetlens.schemas import PLAN_LINE, TOTAL
 
 # Mapping flow labels (compared after lower-casing, untrimmed) -> report flow.
@@ -65,8 +64,9 @@ def map_plan(lines: DataFrame, mapping: DataFrame, by: Sequence[str] = ()) -> Da
            .groupBy(*by, "nature", "month_num").agg(F.sum("amount").alias("planned")))
     keyed = (raw.withColumn("nature_key", normalize_key("nature"))
              .groupBy(*by, "nature_key", "month_num").agg(F.sum("planned").alias("planned")))
-    routes = broadcast_if_bounded(usable_mapping(mapping))
-    return (keyed.join(routes, "nature_key", "inner")
+    # The mapping is a hand-kept sheet: Spark broadcasts it when its measured size is under
+    # spark.sql.autoBroadcastJoinThreshold and falls back to a shuffled join above it.
+    return (keyed.join(usable_mapping(mapping), "nature_key", "inner")
             .groupBy(*by, "flow", "grp", "month_num")
             .agg(F.coalesce(F.sum("planned"), F.lit(0)).cast(TOTAL).alias("planned")))
 
@@ -76,7 +76,7 @@ def unmapped_natures(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     raw = (lines.groupBy("source_table", "nature")
            .agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amount")))
     keyed = raw.withColumn("nature_key", normalize_key("nature"))
-    routed = broadcast_if_bounded(usable_mapping(mapping).select("nature_key").distinct())
+    routed = usable_mapping(mapping).select("nature_key").distinct()
     return (keyed.join(routed, "nature_key", "left_anti")
             .groupBy("source_table", "nature_key")
             .agg(F.sum("lines").alias("lines"),

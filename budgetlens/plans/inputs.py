@@ -42,7 +42,7 @@ class BudgetInputs:
         return pl.stack_plan(self.expense_plan, self.revenue_plan)
 
     def actual_cells(self, year: int, by: Sequence[str] = ()) -> DataFrame:
-        return lg.actuals(self.current(), year, by)
+        return lg.actuals(self.ledger, year, by)
 
     def planned_cells(self, snapshot: str, year: int, by: Sequence[str] = ()) -> DataFrame:
         return pl.map_plan(pl.snapshot_lines(self.plan_lines(), snapshot, year), self.mapping, by)

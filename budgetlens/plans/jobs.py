@@ -45,12 +45,12 @@ def actuals_by_group_month(spark: SparkSession, data_dir: str, year: int = DEFAU
 
 def actual_revenue(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Revenue actuals per account, stored group and month, with the group relabel; keys repeat."""
-    return lg.actual_revenue_extract(_inputs(spark, data_dir).current(), year)
+    return lg.actual_revenue_extract(tables.ledger(spark, data_dir), year)
 
 
 def actual_expense(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Expense actuals per stored group spelling and month; keys repeat across spellings."""
-    return lg.actual_expense_extract(_inputs(spark, data_dir).current(), year)
+    return lg.actual_expense_extract(tables.ledger(spark, data_dir), year)
 
 
 def ledger_year_extract(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -61,13 +61,13 @@ def ledger_year_extract(spark: SparkSession, data_dir: str, year: int = DEFAULT_
 def actuals_as_of(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
                   instant: dt.datetime = dt.datetime(2026, 1, 31, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Actuals of one year as the warehouse knew them at a past instant."""
-    current = lg.current_postings_as_of(tables.ledger(spark, data_dir), instant)
-    return lg.actuals(current, year).select("flow", "grp", "month_num", "actual")
+    known = tables.ledger(spark, data_dir).where(F.col("loaded_at") <= F.lit(instant))
+    return lg.actuals(known, year).select("flow", "grp", "month_num", "actual")
 
 
 def late_postings(spark: SparkSession, data_dir: str, close_days: int = 10) -> DataFrame:
     """Per entity and posting month, current postings loaded after the month's close."""
-    return lg.late_postings(_inputs(spark, data_dir).current(), close_days)
+    return lg.late_postings(tables.ledger(spark, data_dir), close_days)
 
 
 def ledger_exclusion_audit(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -77,28 +77,30 @@ def ledger_exclusion_audit(spark: SparkSession, data_dir: str, year: int = DEFAU
 
 def account_hierarchy_rollup(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """One year's current postings rolled up the four account levels with subtotals."""
-    return lg.hierarchy_rollup(_inputs(spark, data_dir).current(), year)
+    return lg.hierarchy_rollup(tables.ledger(spark, data_dir), year)
 
 
 def cell_drilldown(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, flow: str = "expense",
                    grp: str = "CUSTOS OPERACIONAIS", month: int = 3) -> DataFrame:
     """The current postings behind one actual cell, with all their columns."""
-    src = _inputs(spark, data_dir)
-    rows = lg.report_postings(src.current(), year)
+    ledger = tables.ledger(spark, data_dir)
+    scope = (lg.in_year("posting_date", year) & (F.month("posting_date") == month)
+             & F.col("level1").isin(*lg.REPORT_CLASSES))
+    rows = lg.current_postings(ledger, scope).withColumn("flow", lg.flow_of_class())
     in_cell = ((F.col("flow") == flow) & (F.month("posting_date") == month)
                & (lg.report_group(F.col("flow"), F.col("level3"), F.col("level4")) == grp))
-    return rows.where(in_cell).select(*src.ledger.columns)
+    return rows.where(in_cell).select(*ledger.columns)
 
 
 def year_over_year_actuals(spark: SparkSession, data_dir: str, year: int = 2026) -> DataFrame:
     """Actuals of a year beside the previous year, with the change, in one pass over the ledger."""
-    both = lg.actuals_by_year(_inputs(spark, data_dir).current(), year - 1, year)
+    both = lg.actuals_by_year(tables.ledger(spark, data_dir), year - 1, year)
     return an.year_over_year(both, year)
 
 
 def posting_amount_quantiles(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Approximate median, 90th and 99th percentile of posting amounts per group of one year."""
-    return an.amount_quantiles(_inputs(spark, data_dir).current(), year)
+    return an.amount_quantiles(tables.ledger(spark, data_dir), year)
 
 
 def approx_distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,9 +200,8 @@ def reconcile_keep_duplicates(spark: SparkSession, data_dir: str, year: int = DE
     """Reconciliation where revenue actuals stay split by account and repeated keys multiply."""
     validate_month_end(month_end)
     src = _inputs(spark, data_dir)
-    current = src.current()
-    actual_rows = rc.keep_duplicate_actuals(lg.actual_expense_extract(current, year),
-                                            lg.actual_revenue_extract(current, year))
+    actual_rows = rc.keep_duplicate_actuals(lg.actual_expense_extract(src.ledger, year),
+                                            lg.actual_revenue_extract(src.ledger, year))
     forecast_rows = rc.keep_duplicate_forecasts(fc.decoded_lines(src.forecast_lines))
     return rc.reconcile_keep_duplicates(src.planned_cells(snapshot, year), actual_rows, forecast_rows,
                                         month_end).select(*CELL_COLUMNS)
@@ -320,7 +321,7 @@ def forecast_coverage(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
 def duplicate_key_audit(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Cell keys that repeat before summing, in the revenue extract and in forecast lines."""
     src = _inputs(spark, data_dir)
-    return an.duplicate_keys(lg.actual_revenue_extract(src.current(), year), fc.decoded_lines(src.forecast_lines))
+    return an.duplicate_keys(lg.actual_revenue_extract(src.ledger, year), fc.decoded_lines(src.forecast_lines))
 
 
 def normalize_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,7 +337,8 @@ def near_duplicate_group_labels(spark: SparkSession, data_dir: str) -> DataFrame
     forecast keys are their normalised group labels.
     """
     src = _inputs(spark, data_dir)
-    current = (src.current().where(F.col("level1").isin(*lg.REPORT_CLASSES))
+    current = (lg.current_postings(src.ledger, F.col("level1").isin(*lg.REPORT_CLASSES),
+                                   ["level1", "level3", "level4"])
                .withColumn("flow", lg.flow_of_class()))
     ledger_keys = (current.select("flow", "level3", "level4").distinct()
                    .select(F.lit("ledger").alias("source"),
@@ -418,4 +420,4 @@ def coerce_month_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_month_forecast(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month_end: int = 6,
                            history_years: int = 3) -> DataFrame:
     """Each entity's actuals per flow and group predicted for the months after the cutoff."""
-    return learn.seasonal_forecast(_inputs(spark, data_dir).current(), year, month_end, history_years)
+    return learn.seasonal_forecast(tables.ledger(spark, data_dir), year, month_end, history_years)
