@@ -23,7 +23,8 @@ def month_label_to_number(c: Column | str) -> Column:
 
 def month_number_to_label(c: Column | str) -> Column:
     """Month label for a month number 1 to 12, null otherwise."""
-    return F.try_element_at(F.array(*[F.lit(x) for x in MONTH_LABELS]), _col(c).cast("int"))
+    lookup = F.create_map(*[x for i, label in enumerate(MONTH_LABELS, 1) for x in (F.lit(i), F.lit(label))])
+    return F.try_element_at(lookup, _col(c).try_cast("int"))
 
 
 def whole_number(c: Column | str) -> Column:
