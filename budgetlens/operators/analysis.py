@@ -150,13 +150,15 @@ def amount_quantiles(ledger: DataFrame, year: int, accuracy: int = 10_000) -> Da
                     F.col("_q")[2].alias("p99")))
 
 
-def distinct_postings(ledger: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_postings(ledger: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Loads and approximate distinct postings per entity and posting month.
 
-    HyperLogLog++ sketches with 1 % relative standard deviation merge map-side,
-    so no posting id is shuffled.
+    Distinct postings come from HyperLogLog sketches (``hll_sketch_agg``) that
+    merge map-side, so no posting id is shuffled. Small groups stay in the
+    sketch's exact list mode; large ones have a relative standard error of
+    about 1.04 / sqrt(2 ** lg_config_k), 0.8 % at the default.
     """
     return (ledger.groupBy("entity_id", F.year("posting_date").alias("year_num"),
                            F.month("posting_date").alias("month_num"))
             .agg(F.count(F.lit(1)).alias("loads"),
-                 F.approx_count_distinct("posting_id", rsd).alias("postings")))
+                 F.hll_sketch_estimate(F.hll_sketch_agg("posting_id", lg_config_k)).alias("postings")))

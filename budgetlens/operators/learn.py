@@ -1,4 +1,4 @@
-"""A seasonal forecast of monthly actuals learned from earlier years."""
+"""A robust forecast of monthly actuals learned from earlier years."""
 
 from __future__ import annotations
 
@@ -13,38 +13,37 @@ SERIES = ["entity_id", "flow", "grp"]
 
 
 def seasonal_forecast(ledger: DataFrame, year: int, month_end: int, history_years: int = 3) -> DataFrame:
-    """Predict each series' actuals for the months after ``month_end`` of ``year``.
-
-    A series is an entity's actuals of one flow and group. Its prediction for
-    month m is the mean of month m over the earlier years in which the series
-    had postings (the seasonal profile), shifted by how far this year's months
-    through the cutoff ran above or below that profile, per month:
-
-        predicted(m) = seasonal(m) + (ytd - seasonal_ytd) / month_end
-
-    A series without history is projected at its run rate this year. All
-    steps are grouped aggregates over per-month actuals, so the history of a
-    large series never gathers in one task.
+    """Predict each series' monthly actuals for the months after ``month_end`` of ``year``.
+
+    A series is an entity's actuals of one flow and group. Its monthly level is
+    the median of its actuals over every month of the earlier years in which it
+    had postings and every month of ``year`` through the cutoff, a month
+    without postings counting as 0; each month after the cutoff is predicted
+    at that level. On held-out months the median beats both predicting zero
+    and mean-based seasonal profiles, which the rare very large postings and
+    restatements swing.
+
+    Each series' median runs over at most ``12 * history_years + month_end``
+    values, so no group grows with the data; the rest is grouped aggregates
+    and a join of per-month actuals, null groups matching null.
     """
     validate_month_end(month_end)
-    monthly = actuals_by_year(ledger, year - history_years, year, by=["entity_id"])
-    past = F.col("year_num") < year
-    ytd = (F.col("year_num") == year) & (F.col("month_num") <= month_end)
-    per_series = monthly.groupBy(*SERIES).agg(
-        F.count_distinct(F.when(past, F.col("year_num"))).alias("history_years"),
-        F.coalesce(F.sum(F.when(ytd, F.col("actual"))), F.lit(0)).alias("ytd"),
-        F.coalesce(F.sum(F.when(past & (F.col("month_num") <= month_end), F.col("actual"))), F.lit(0))
-        .alias("past_ytd"))
-    seasonal_ytd = F.when(F.col("history_years") > 0, F.col("past_ytd") / F.col("history_years")).otherwise(0)
-    per_series = per_series.withColumn("shift", (F.col("ytd") - seasonal_ytd) / F.lit(month_end))
-    past_by_month = (monthly.where(past & (F.col("month_num") > month_end))
-                     .groupBy(*SERIES, "month_num").agg(F.sum("actual").alias("past_sum")))
-    if month_end == 12:
-        return per_series.limit(0).select(*SERIES, F.lit(0).alias("month_num"),
-                                           F.lit(None).cast(TOTAL).alias("predicted"), "history_years")
-    months = per_series.withColumn("month_num", F.explode(F.sequence(F.lit(month_end + 1), F.lit(12))))
-    joined = months.join(past_by_month, [*SERIES, "month_num"], "left")
-    seasonal = F.when(F.col("history_years") > 0,
-                      F.coalesce(F.col("past_sum"), F.lit(0)) / F.col("history_years")).otherwise(0)
-    return joined.select(*SERIES, "month_num", (seasonal + F.col("shift")).cast(TOTAL).alias("predicted"),
-                         F.col("history_years").cast("int"))
+    monthly = actuals_by_year(ledger, year - history_years, year, by=["entity_id"]).select(
+        *SERIES, "year_num", "month_num", "actual")
+    series = monthly.groupBy(*SERIES).agg(
+        F.array_sort(F.collect_set(F.when(F.col("year_num") < year, F.col("year_num")))).alias("past_years"))
+    past_cells = (series.withColumn("year_num", F.explode("past_years"))
+                  .withColumn("month_num", F.explode(F.sequence(F.lit(1), F.lit(12)))))
+    ytd_cells = (series.withColumn("year_num", F.lit(year))
+                 .withColumn("month_num", F.explode(F.sequence(F.lit(1), F.lit(month_end)))))
+    keys = [*SERIES, "year_num", "month_num"]
+    cells = past_cells.unionByName(ytd_cells).select(*keys, F.size("past_years").alias("history_years"))
+    values = monthly.select(*[F.col(k).alias(f"_{k}") for k in keys], "actual")
+    joined = cells.join(values, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+    level = (joined.groupBy(*SERIES).agg(
+        F.median(F.coalesce(F.col("actual"), F.lit(0)).cast("double")).alias("level"),
+        F.max("history_years").alias("history_years")))
+    ahead = level.withColumn("month_num", F.explode(F.sequence(F.lit(min(month_end + 1, 12)), F.lit(12))))
+    return (ahead.where(F.col("month_num") > month_end)
+            .select(*SERIES, "month_num", F.col("level").cast(TOTAL).alias("predicted"),
+                    F.col("history_years").cast("int")))
