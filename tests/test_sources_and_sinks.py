@@ -72,3 +72,8 @@ def test_write_and_read_round_trip(spark, scratch):
     df = spark.range(5).select(F.col("id"), F.lit("x").alias("s"))
     back = sinks.write_and_read(spark, df, os.path.join(scratch, "t"))
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+
+
+def test_cli_rejects_bad_cutoff_before_reading(scratch):
+    from budgetlens.cli import main
+    assert main(["budget-report", "--data-dir", "/nonexistent", "--output-dir", scratch, "--month-end", "13"]) == 1
