@@ -183,7 +183,7 @@ def late_postings(ledger: DataFrame, close_days: int = 10) -> DataFrame:
     close_ts = F.make_timestamp(F.year(close), F.month(close), F.dayofmonth(close),
                                 F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     late = F.col("loaded_at") >= close_ts
-    current = current_postings(ledger, columns=["entity_id", "posting_date", "amount", "loaded_at"])
+    current = current_fixed_width(ledger, ["entity_id", "posting_date", "amount"])
     return (current.groupBy("entity_id", F.year("posting_date").alias("year_num"),
                             F.month("posting_date").alias("month_num"))
             .agg(F.count(F.lit(1)).alias("postings"),
@@ -199,13 +199,17 @@ def exclusion_audit(ledger: DataFrame, year: int) -> DataFrame:
     (``repeat``), an older load of a posting (``superseded``), a report class
     typed with other case or edge spaces (``class_variant``), any other class
     (``other_class``), a null group (``null_group``), else ``kept``. Which load is
-    newest is decided over the whole ledger, as the reports decide it.
+    newest is decided over the whole ledger, as the reports decide it, from
+    two narrow columns; only the year's rows are shuffled with their labels.
+    Copies of one load share their posting date, so they are all in the year or
+    all out of it.
     """
-    per_posting = Window.partitionBy("posting_id")
+    newest = ledger.groupBy(F.col("posting_id").alias("_newest_id")).agg(F.max("loaded_at").alias("_newest"))
+    rows = (ledger.where(in_year("posting_date", year))
+            .select("posting_id", "loaded_at", "level1", "level3", "amount"))
+    joined = rows.join(newest, F.col("posting_id") == F.col("_newest_id"), "left")
     per_load = Window.partitionBy("posting_id", "loaded_at").orderBy(F.lit(1))
-    ranked = (ledger.select("posting_id", "loaded_at", "posting_date", "level1", "level3", "amount")
-              .withColumn("_newest", F.max("loaded_at").over(per_posting))
-              .withColumn("_copy", F.row_number().over(per_load)))
+    ranked = joined.withColumn("_copy", F.row_number().over(per_load))
     upper_classes = [c.upper() for c in REPORT_CLASSES]
     reason = (F.when(F.col("_copy") > 1, "repeat")
               .when(F.col("loaded_at") < F.col("_newest"), "superseded")
@@ -214,11 +218,22 @@ def exclusion_audit(ledger: DataFrame, year: int) -> DataFrame:
               .when(~F.col("level1").isin(*REPORT_CLASSES), "other_class")
               .when(F.col("level3").isNull(), "null_group")
               .otherwise("kept"))
-    return (ranked.where(in_year("posting_date", year))
-            .groupBy(reason.alias("reason"))
+    return (ranked.groupBy(reason.alias("reason"))
             .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").cast(TOTAL).alias("amount")))
 
 
+def current_fixed_width(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Current postings over the whole ledger for fixed-width columns only (ids, dates, money).
+
+    ``max_by`` per column keeps its buffer fixed-width, so Spark runs it as a
+    hash aggregate that combines map-side, with no sort. Copies of the newest
+    load are identical, so whichever ``max_by`` meets is the same value.
+    """
+    return ledger.groupBy("posting_id").agg(
+        *[F.max_by(c, "loaded_at").alias(c) for c in columns if c not in ("posting_id", "loaded_at")],
+        F.max("loaded_at").alias("loaded_at"))
+
+
 def hierarchy_rollup(ledger: DataFrame, year: int) -> DataFrame:
     """Amounts of one year rolled up the four account levels, with subtotals and a grand total.
 
