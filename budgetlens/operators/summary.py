@@ -32,6 +32,17 @@ def surplus_deficit(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             .select(*by, F.lit(SUMMARY_GROUP).alias("grp"), "month_num", *CELL_MEASURES))
 
 
+def monthly_totals(cells: DataFrame, flow: str) -> DataFrame:
+    """The four measures of one flow summed per month (months with cells of that flow only)."""
+    return (cells.where(F.col("flow") == flow).groupBy("month_num")
+            .agg(*[F.sum(m).cast(TOTAL).alias(m) for m in CELL_MEASURES]))
+
+
+def group_period_totals(cells: DataFrame) -> DataFrame:
+    """Final value per flow and group summed over the cells given (through the cutoff)."""
+    return cells.groupBy("flow", "grp").agg(F.sum("final_value").cast(TOTAL).alias("period_total"))
+
+
 def _kpi_columns():
     revenue = F.coalesce(F.sum(F.when(F.col("flow") == "revenue", F.col("final_value"))), F.lit(0))
     expense = F.coalesce(F.sum(F.when(F.col("flow") == "expense", F.col("final_value"))), F.lit(0))

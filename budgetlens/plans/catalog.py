@@ -72,4 +72,7 @@ JOBS: dict[str, Job] = {
     "top_variance_groups": jobs.top_variance_groups,
     "entity_kpi_totals": jobs.entity_kpi_totals,
     "kpi_by_cutoff": jobs.kpi_by_cutoff,
+    "monthly_totals": jobs.monthly_totals,
+    "group_period_totals": jobs.group_period_totals,
+    "plan_lines": jobs.plan_lines,
 }

@@ -44,13 +44,16 @@ def actuals_by_group_month(spark: SparkSession, data_dir: str, year: int = DEFAU
 
 
 def actual_revenue(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Revenue actuals per account, stored group and month, with the group relabel; keys repeat."""
-    return lg.actual_revenue_extract(tables.ledger(spark, data_dir), year)
+    """Revenue actuals per account, stored group and month, with the group relabel; keys repeat.
+
+    Ordered by group, then month, as the extract is read.
+    """
+    return lg.actual_revenue_extract(tables.ledger(spark, data_dir), year).orderBy("grp", "month_num")
 
 
 def actual_expense(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Expense actuals per stored group spelling and month; keys repeat across spellings."""
-    return lg.actual_expense_extract(tables.ledger(spark, data_dir), year)
+    return lg.actual_expense_extract(tables.ledger(spark, data_dir), year).orderBy("grp", "month_num")
 
 
 def ledger_year_extract(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -189,9 +192,13 @@ def forecast_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_cells(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
                     snapshot: str = DEFAULT_SNAPSHOT, month_end: int = DEFAULT_MONTH_END) -> DataFrame:
-    """One reconciled row per flow, group and month through the cutoff."""
-    validate_month_end(month_end)
-    return _inputs(spark, data_dir).cells(year, snapshot, month_end).select(*CELL_COLUMNS)
+    """One reconciled row per flow, group and month through the cutoff, ordered by month then group."""
+    return sort_cells(_cells(spark, data_dir, year, snapshot, month_end))
+
+
+def sort_cells(cells: DataFrame) -> DataFrame:
+    """Cells in report order: month, then group (null last), then flow."""
+    return cells.orderBy(F.col("month_num").asc_nulls_last(), F.col("grp").asc_nulls_last(), "flow")
 
 
 def reconcile_keep_duplicates(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
@@ -217,12 +224,31 @@ def resolve_actual_first(spark: SparkSession, data_dir: str, year: int = DEFAULT
 def remaining_projection(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
                          snapshot: str = DEFAULT_SNAPSHOT, month_end: int = DEFAULT_MONTH_END) -> DataFrame:
     """Reconciled cells plus what remains of the plan where an actual exists and no forecast."""
-    cells = reconcile_cells(spark, data_dir, year, snapshot, month_end)
+    cells = _cells(spark, data_dir, year, snapshot, month_end)
     return cells.withColumn("remaining", remaining(F.col("planned"), F.col("actual"), F.col("forecast")))
 
 
 def _cells(spark, data_dir, year, snapshot, month_end):
-    return reconcile_cells(spark, data_dir, year, snapshot, month_end)
+    validate_month_end(month_end)
+    return _inputs(spark, data_dir).cells(year, snapshot, month_end).select(*CELL_COLUMNS)
+
+
+def monthly_totals(spark: SparkSession, data_dir: str, flow: str = "revenue", year: int = DEFAULT_YEAR,
+                   snapshot: str = DEFAULT_SNAPSHOT, month_end: int = DEFAULT_MONTH_END) -> DataFrame:
+    """The four measures of one flow summed per month, the two halves of the surplus/deficit."""
+    return sm.monthly_totals(_cells(spark, data_dir, year, snapshot, month_end), flow)
+
+
+def group_period_totals(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
+                        snapshot: str = DEFAULT_SNAPSHOT, month_end: int = DEFAULT_MONTH_END) -> DataFrame:
+    """Final value per flow and group summed through the cutoff, the report tables' period total."""
+    return sm.group_period_totals(_cells(spark, data_dir, year, snapshot, month_end))
+
+
+def plan_lines(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT,
+               year: int = DEFAULT_YEAR) -> DataFrame:
+    """Both plan tables stacked by column name for one snapshot and year, duplicates kept."""
+    return pl.snapshot_lines(_inputs(spark, data_dir).plan_lines(), snapshot, year)
 
 
 def surplus_deficit(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,

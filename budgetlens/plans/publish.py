@@ -13,6 +13,7 @@ from budgetlens.operators import plan as pl
 from budgetlens.operators import report as rp
 from budgetlens.operators import summary as sm
 from budgetlens.plans.inputs import DEFAULT_MONTH_END, DEFAULT_SNAPSHOT, DEFAULT_YEAR, BudgetInputs
+from budgetlens.plans.jobs import sort_cells
 from budgetlens.session import run_folder
 from budgetlens.sources import sinks, tables
 
@@ -44,7 +45,8 @@ def run_budget_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
     validate_month_end(month_end)
     out = (output_dir or run_folder(spark, "budget_report")).rstrip("/")
     src = BudgetInputs.from_dir(spark, data_dir)
-    cells = sinks.write_and_read(spark, src.cells(year, snapshot, month_end).select(*CELL_COLUMNS), f"{out}/cells")
+    ordered = sort_cells(src.cells(year, snapshot, month_end).select(*CELL_COLUMNS))
+    cells = sinks.write_and_read(spark, ordered, f"{out}/cells")
     written = {"cells": cells}
     for name, df in budget_report_outputs(spark, cells, month_end).items():
         written[name] = sinks.write_and_read(spark, df, f"{out}/{name}")

@@ -489,6 +489,15 @@ SELECT CASE WHEN copy > 1 THEN 'repeat'
   count(*) AS rows, CAST(sum(amount) AS {_D}) AS amount
 FROM r WHERE year(posting_date) = 2025 GROUP BY ALL"""
 
+MONTHLY_TOTALS_SQL = CELLS_WITH + f"""SELECT month_num,
+  {', '.join(f"CAST(sum({m}) AS {_D}) AS {m}" for m in ('planned', 'actual', 'forecast', 'final_value'))}
+FROM cells WHERE flow = 'revenue' GROUP BY month_num"""
+
+GROUP_PERIOD_TOTALS_SQL = CELLS_WITH + f"""SELECT flow, grp, CAST(sum(final_value) AS {_D}) AS period_total
+FROM cells GROUP BY flow, grp"""
+
+PLAN_LINES_SQL = f"SELECT * FROM ({_PLAN_LINES})"
+
 LEDGER_MERGE_SQL = _with(CURRENT_POSTINGS_CTE) + "SELECT * FROM cur"
 
 LEDGER_STREAM_ACTUALS_SQL = _with(CURRENT_POSTINGS_CTE, REPORT_POSTINGS_CTE) + f"""SELECT entity_id, year_num,
@@ -563,4 +572,7 @@ def reference_sql() -> dict[str, str]:
         "ledger_merge": LEDGER_MERGE_SQL,
         "ledger_stream_actuals": LEDGER_STREAM_ACTUALS_SQL,
         "report_publish": REPORT_PUBLISH_SQL,
+        "monthly_totals": MONTHLY_TOTALS_SQL,
+        "group_period_totals": GROUP_PERIOD_TOTALS_SQL,
+        "plan_lines": PLAN_LINES_SQL,
     }

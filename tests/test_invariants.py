@@ -132,3 +132,10 @@ def test_learned_forecast_matches_brute_force_and_beats_zero(spark, sf_dir):
     mae_model = sum(abs(pred[k] - actual_after[k]) for k in pred) / len(pred)
     mae_zero = sum(abs(actual_after[k]) for k in pred) / len(pred)
     assert mae_model < mae_zero
+
+
+def test_cells_and_extracts_come_in_report_order(spark, odd_dir):
+    cells = [(r.month_num, r.grp is None, r.grp or "", r.flow) for r in jobs.reconcile_cells(spark, odd_dir).collect()]
+    assert cells == sorted(cells)
+    extract = [(r.grp is None, r.grp or "", r.month_num) for r in jobs.actual_expense(spark, odd_dir).collect()]
+    assert [x[1:] for x in extract if not x[0]] == sorted(x[1:] for x in extract if not x[0])
