@@ -135,14 +135,14 @@ def near_duplicate_keys(keys: DataFrame) -> DataFrame:
     return pairs.select("key_a", "key_b", "sources_a", "sources_b")
 
 
-def amount_quantiles(ledger: DataFrame, year: int, accuracy: int = 10_000) -> DataFrame:
+def amount_quantiles(ledger: DataFrame, year: int, accuracy: int = 10_000, resolved: bool = False) -> DataFrame:
     """Approximate median, 90th and 99th percentile of amounts per group of one year.
 
     Percentile sketches combine map-side, so a group holding a large share of
     the rows is summarised in parallel. With ``accuracy`` 10 000 the rank error
     is at most 0.01 % of the group's size.
     """
-    rows = current_postings(ledger, in_year("posting_date", year), ["level3", "amount"]).select(
+    rows = current_postings(ledger, in_year("posting_date", year), ["level3", "amount"], resolved).select(
         normalize_key("level3").alias("grp"), F.col("amount").cast("double").alias("amount"))
     q = F.percentile_approx("amount", [0.5, 0.9, 0.99], accuracy)
     return (rows.groupBy("grp").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from budgetlens.functions.keys import normalize_key
-from budgetlens.schemas import TOTAL
+from budgetlens.schemas import LEDGER, TOTAL
 
 # Account classes of level 1 that make up each flow, compared exactly (case and spaces matter).
 REVENUE_CLASSES = ("RECEITAS", "RECEITAS EXCLUSIVAS DO ORÇAMENTO")
@@ -21,7 +22,7 @@ REVENUE_GROUP_OVERRIDES = {"CONTRIBUIÇÃO DE ASSOCIADOS(CA)": "CONTRIBUIÇÃO D
 
 
 def current_postings(ledger: DataFrame, where: Column | None = None,
-                     columns: Sequence[str] | None = None) -> DataFrame:
+                     columns: Sequence[str] | None = None, resolved: bool = False) -> DataFrame:
     """One row per posting: its load with the latest ``loaded_at``, optionally only within a scope.
 
     Rows equal in ``posting_id`` and ``loaded_at`` are copies of one load, so any
@@ -35,8 +36,14 @@ def current_postings(ledger: DataFrame, where: Column | None = None,
     predicate reaches the scan) are semi-joined to it. A posting whose newest
     load falls out of scope is therefore dropped even when older loads are in
     it. ``columns`` limits the output, so later steps shuffle only what they use.
+
+    ``resolved=True`` declares that ``ledger`` already holds one row per posting
+    (the maintained current ledger, see :func:`write_current_ledger`), so only
+    the scope and the columns apply.
     """
     cols = list(columns) if columns else list(ledger.columns)
+    if resolved:
+        return (ledger if where is None else ledger.where(where)).select(*cols)
     need = list(dict.fromkeys(["posting_id", "loaded_at", *cols]))
     if where is None:
         latest = Window.partitionBy("posting_id").orderBy(F.col("loaded_at").desc())
@@ -93,12 +100,12 @@ def report_group(flow: Column, level3: Column, level4: Column,
 
 
 def actuals(ledger: DataFrame, year: int, by: Sequence[str] = (),
-            overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES) -> DataFrame:
+            overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES, resolved: bool = False) -> DataFrame:
     """Actuals per ``(*by, flow, grp, month_num)`` of one year from the current postings of ``ledger``.
 
     ``postings`` counts the current postings behind each cell.
     """
-    return actuals_by_year(ledger, year, year, by, overrides).drop("year_num")
+    return actuals_by_year(ledger, year, year, by, overrides, resolved).drop("year_num")
 
 
 def years_between(date_col: str, first_year: int, last_year: int) -> Column:
@@ -111,7 +118,7 @@ ACTUAL_COLUMNS = ["posting_date", "level1", "level3", "level4", "amount"]
 
 
 def actuals_by_year(ledger: DataFrame, first_year: int, last_year: int, by: Sequence[str] = (),
-                    overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES) -> DataFrame:
+                    overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES, resolved: bool = False) -> DataFrame:
     """Actuals per ``(*by, year_num, flow, grp, month_num)`` for a range of years, in one pass.
 
     Only current postings of those years and of the report classes are
@@ -125,7 +132,7 @@ def actuals_by_year(ledger: DataFrame, first_year: int, last_year: int, by: Sequ
     by = list(by)
     lookup = _override_lookup(overrides)
     scope = years_between("posting_date", first_year, last_year) & F.col("level1").isin(*REPORT_CLASSES)
-    current = current_postings(ledger, scope, [*by, *ACTUAL_COLUMNS])
+    current = current_postings(ledger, scope, [*by, *ACTUAL_COLUMNS], resolved)
     flagged = current.withColumn("flow", flow_of_class())
     relabel = (F.when(F.col("flow") == "revenue", F.try_element_at(lookup, F.upper("level4")))
                if lookup is not None else F.lit(None).cast("string"))
@@ -139,7 +146,7 @@ def actuals_by_year(ledger: DataFrame, first_year: int, last_year: int, by: Sequ
 
 
 def actual_revenue_extract(ledger: DataFrame, year: int,
-                           overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES) -> DataFrame:
+                           overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES, resolved: bool = False) -> DataFrame:
     """Revenue actuals per account, stored group and month, as the ledger extract gives them.
 
     The group is the relabel of the account or ``upper(level3)`` untrimmed; the
@@ -147,17 +154,17 @@ def actual_revenue_extract(ledger: DataFrame, year: int,
     """
     lookup = _override_lookup(overrides)
     scope = in_year("posting_date", year) & F.col("level1").isin(*REVENUE_CLASSES)
-    rows = current_postings(ledger, scope, ACTUAL_COLUMNS)
+    rows = current_postings(ledger, scope, ACTUAL_COLUMNS, resolved)
     grouped = (rows.groupBy("level4", "level3", F.month("posting_date").alias("month_num"))
                .agg(F.sum("amount").cast(TOTAL).alias("actual")))
     relabel = F.try_element_at(lookup, F.upper("level4")) if lookup is not None else F.lit(None)
     return grouped.select(F.coalesce(relabel, F.upper("level3")).alias("grp"), "month_num", "actual")
 
 
-def actual_expense_extract(ledger: DataFrame, year: int) -> DataFrame:
+def actual_expense_extract(ledger: DataFrame, year: int, resolved: bool = False) -> DataFrame:
     """Expense actuals per stored group spelling and month; ``grp`` is ``upper(level3)`` untrimmed."""
     scope = in_year("posting_date", year) & F.col("level1").isin(*EXPENSE_CLASSES)
-    rows = current_postings(ledger, scope, ACTUAL_COLUMNS)
+    rows = current_postings(ledger, scope, ACTUAL_COLUMNS, resolved)
     grouped = (rows.groupBy("level3", F.month("posting_date").alias("month_num"))
                .agg(F.sum("amount").cast(TOTAL).alias("actual")))
     return grouped.select(F.upper("level3").alias("grp"), "month_num", "actual")
@@ -234,7 +241,7 @@ def current_fixed_width(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.max("loaded_at").alias("loaded_at"))
 
 
-def hierarchy_rollup(ledger: DataFrame, year: int) -> DataFrame:
+def hierarchy_rollup(ledger: DataFrame, year: int, resolved: bool = False) -> DataFrame:
     """Amounts of one year rolled up the four account levels, with subtotals and a grand total.
 
     The rows are summed at the finest level first, so the rollup's expansion
@@ -242,9 +249,36 @@ def hierarchy_rollup(ledger: DataFrame, year: int) -> DataFrame:
     subtotal's null from a stored null.
     """
     levels = ["level1", "level2", "level3", "level4"]
-    leaf = (current_postings(ledger, in_year("posting_date", year), [*levels, "amount"])
+    leaf = (current_postings(ledger, in_year("posting_date", year), [*levels, "amount"], resolved)
             .groupBy(*levels).agg(F.sum("amount").alias("amount")))
     depth = F.lit(4) - sum((F.grouping(c) for c in levels), F.lit(0))
     return (leaf.rollup(*levels)
             .agg(F.sum("amount").cast(TOTAL).alias("amount"), depth.cast("int").alias("depth"))
             .select(*levels, "depth", "amount"))
+
+
+CURRENT_PARTITIONS = ("posting_year", "posting_month")
+
+
+def write_current_ledger(current: DataFrame, path: str) -> None:
+    """Write a current ledger (one row per posting) partitioned by posting year and month.
+
+    Reports then read only the partitions of their year (see
+    :func:`read_current_ledger`) and skip resolving loads altogether.
+    """
+    (current.withColumn("posting_year", F.year("posting_date")).withColumn("posting_month", F.month("posting_date"))
+     .write.mode("overwrite").partitionBy(*CURRENT_PARTITIONS).parquet(path))
+
+
+def read_current_ledger(spark: SparkSession, path: str, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """The current ledger written by :func:`write_current_ledger`, pruned to a range of posting years.
+
+    Pass the result with ``resolved=True`` to the ledger operators.
+    """
+    schema = T.StructType(LEDGER.fields + [T.StructField(c, T.IntegerType()) for c in CURRENT_PARTITIONS])
+    df = spark.read.schema(schema).parquet(path)
+    if first_year is not None:
+        df = df.where(F.col("posting_year") >= first_year)
+    if last_year is not None:
+        df = df.where(F.col("posting_year") <= last_year)
+    return df.drop(*CURRENT_PARTITIONS)

@@ -73,9 +73,19 @@ def summary_matrix(surplus: DataFrame, month_end: int) -> DataFrame:
 
 
 def display_table(matrix: DataFrame) -> DataFrame:
-    """A report table with every amount rendered in compact money text; group and total flag kept."""
+    """A report table with every amount rendered in compact money text; group and total flag kept.
+
+    The amounts of a row are formatted as one array through a single
+    ``transform``, so the formatting expression is planned and compiled once
+    rather than once per month column.
+    """
     keep = {"grp", "is_total", "entity_id", "flow"}
-    return matrix.select(*[F.col(c) if c in keep else format_compact(c).alias(c) for c in matrix.columns])
+    amounts = [c for c in matrix.columns if c not in keep]
+    texts = F.transform(F.array(*[F.col(c).cast("double") for c in amounts]), format_compact)
+    staged = matrix.select(*[c for c in matrix.columns if c in keep], texts.alias("_texts"))
+    position = {c: i for i, c in enumerate(amounts)}
+    return staged.select(*[F.col(c) if c in keep else F.col("_texts")[position[c]].alias(c)
+                           for c in matrix.columns])
 
 
 def kpi_display(kpis: DataFrame) -> DataFrame:

@@ -28,21 +28,27 @@ class BudgetInputs:
     revenue_plan: DataFrame
     mapping: DataFrame
     forecast_lines: DataFrame
+    ledger_resolved: bool = False
+    """True when ``ledger`` is a maintained current ledger (one row per posting)."""
 
     @classmethod
-    def from_dir(cls, spark: SparkSession, data_dir: str) -> BudgetInputs:
-        return cls(tables.ledger(spark, data_dir), tables.expense_plan(spark, data_dir),
-                   tables.revenue_plan(spark, data_dir), tables.nature_mapping(spark, data_dir),
-                   tables.forecast_lines(spark, data_dir))
-
-    def current(self) -> DataFrame:
-        return lg.current_postings(self.ledger)
+    def from_dir(cls, spark: SparkSession, data_dir: str, current_ledger: str | None = None,
+                 years: tuple[int, int] | None = None) -> BudgetInputs:
+        """Tables of a folder; ``current_ledger`` names a maintained current ledger to use
+        instead of resolving the ledger's loads, read only for ``years`` when given."""
+        if current_ledger is None:
+            ledger, resolved = tables.ledger(spark, data_dir), False
+        else:
+            first, last = years if years else (None, None)
+            ledger, resolved = lg.read_current_ledger(spark, current_ledger, first, last), True
+        return cls(ledger, tables.expense_plan(spark, data_dir), tables.revenue_plan(spark, data_dir),
+                   tables.nature_mapping(spark, data_dir), tables.forecast_lines(spark, data_dir), resolved)
 
     def plan_lines(self) -> DataFrame:
         return pl.stack_plan(self.expense_plan, self.revenue_plan)
 
     def actual_cells(self, year: int, by: Sequence[str] = ()) -> DataFrame:
-        return lg.actuals(self.ledger, year, by)
+        return lg.actuals(self.ledger, year, by, resolved=self.ledger_resolved)
 
     def planned_cells(self, snapshot: str, year: int, by: Sequence[str] = ()) -> DataFrame:
         return pl.map_plan(pl.snapshot_lines(self.plan_lines(), snapshot, year), self.mapping, by)

@@ -84,8 +84,18 @@ class LedgerState:
         self.root = root.rstrip("/")
 
     def current(self, before: int | None = None) -> DataFrame:
+        path = self.current_path(before)
+        if path is None:
+            return self.spark.createDataFrame([], LEDGER)
+        return lg.read_current_ledger(self.spark, path)
+
+    def current_path(self, before: int | None = None) -> str | None:
+        """Folder of the newest committed current ledger, partitioned by posting year and month.
+
+        Reports can read it with ``BudgetInputs.from_dir(..., current_ledger=path)``.
+        """
         v = versions.latest_before(self.spark, self.root, "actuals", before)
-        return versions.read_version(self.spark, self.root, "current", LEDGER, v)
+        return None if v is None else versions.version_path(self.root, "current", v)
 
     def actuals(self, before: int | None = None) -> DataFrame:
         v = versions.latest_before(self.spark, self.root, "actuals", before)
@@ -101,7 +111,7 @@ class LedgerState:
         loads = loads.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER.fields])
         current = self.current(before=batch_id)
         actuals = self.actuals(before=batch_id)
-        versions.write_version(merge_loads(current, loads), self.root, "current", batch_id)
+        lg.write_current_ledger(merge_loads(current, loads), versions.version_path(self.root, "current", batch_id))
         versions.write_version(apply_changes(actuals, actual_changes(current, loads)),
                                self.root, "actuals", batch_id)
 

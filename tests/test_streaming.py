@@ -72,3 +72,17 @@ def test_merge_ignores_older_loads(spark, load_files):
     forward = merge_loads(merge_loads(batches[0], batches[1]), batches[2].unionByName(batches[3]))
     backward = merge_loads(merge_loads(batches[3], batches[2]), batches[1].unionByName(batches[0]))
     assert spark_rows(forward) == spark_rows(backward)
+
+
+def test_reports_from_the_maintained_current_ledger_match_raw_loads(spark, odd_dir, scratch):
+    from budgetlens.operators import ledger as lg
+    from budgetlens.plans.inputs import BudgetInputs
+    from budgetlens.sources import tables
+    path = os.path.join(scratch, "current")
+    lg.write_current_ledger(merge_loads(tables.ledger(spark, odd_dir).limit(0), tables.ledger(spark, odd_dir)), path)
+    raw = BudgetInputs.from_dir(spark, odd_dir)
+    kept = BudgetInputs.from_dir(spark, odd_dir, current_ledger=path, years=(2025, 2025))
+    args = (2025, "PLANO 2024-2027 REV 2", 12)
+    assert spark_rows(raw.cells(*args)) == spark_rows(kept.cells(*args))
+    plan = kept.actual_cells(2025)._jdf.queryExecution().executedPlan().toString()
+    assert "posting_year" in plan and "PartitionFilters" in plan
