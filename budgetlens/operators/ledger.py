@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,35 +25,29 @@ def current_postings(ledger: DataFrame, where: Column | None = None,
                      columns: Sequence[str] | None = None, resolved: bool = False) -> DataFrame:
     """One row per posting: its load with the latest ``loaded_at``, optionally only within a scope.
 
-    Rows equal in ``posting_id`` and ``loaded_at`` are copies of one load, so any
-    of them may stand for it.
-
-    Without ``where`` every posting is resolved with one window over all loads,
-    shuffled on ``posting_id``, a key that never concentrates. With ``where`` the
-    result is the current postings that satisfy it, computed exactly without
-    shuffling out-of-scope rows: the newest ``loaded_at`` per posting comes
-    from two narrow columns of the whole ledger, and only in-scope rows (the
-    predicate reaches the scan) are semi-joined to it. A posting whose newest
-    load falls out of scope is therefore dropped even when older loads are in
-    it. ``columns`` limits the output, so later steps shuffle only what they use.
+    The newest ``loaded_at`` per posting comes from two narrow columns of the
+    whole ledger (a hash aggregate that combines map-side). The rows in scope
+    (``where`` reaches the scan as a pushed filter) are made distinct first,
+    which collapses copies of one load inside each map task, so even a posting
+    copied millions of times shuffles a handful of rows; they are then
+    semi-joined to the newest loads. A posting whose newest load falls out of
+    scope is therefore dropped even when older loads are in it. ``columns``
+    limits the output, so later steps shuffle only what they use. Rows equal in
+    ``posting_id`` and ``loaded_at`` are copies, equal in every column.
 
     ``resolved=True`` declares that ``ledger`` already holds one row per posting
     (the maintained current ledger, see :func:`write_current_ledger`), so only
     the scope and the columns apply.
     """
     cols = list(columns) if columns else list(ledger.columns)
+    scoped = ledger if where is None else ledger.where(where)
     if resolved:
-        return (ledger if where is None else ledger.where(where)).select(*cols)
+        return scoped.select(*cols)
     need = list(dict.fromkeys(["posting_id", "loaded_at", *cols]))
-    if where is None:
-        latest = Window.partitionBy("posting_id").orderBy(F.col("loaded_at").desc())
-        return (ledger.select(*need).withColumn("_load_rank", F.row_number().over(latest))
-                .where(F.col("_load_rank") == 1).select(*cols))
     newest = ledger.groupBy(F.col("posting_id").alias("_newest_id")).agg(
         F.max("loaded_at").alias("_newest_load"))
-    scoped = ledger.where(where).select(*need)
     match = (F.col("posting_id") == F.col("_newest_id")) & (F.col("loaded_at") == F.col("_newest_load"))
-    return scoped.join(newest, match, "left_semi").distinct().select(*cols)
+    return scoped.select(*need).distinct().join(newest, match, "left_semi").select(*cols)
 
 
 def current_postings_as_of(ledger: DataFrame, instant: dt.datetime | Column, where: Column | None = None,
@@ -207,26 +201,30 @@ def exclusion_audit(ledger: DataFrame, year: int) -> DataFrame:
     typed with other case or edge spaces (``class_variant``), any other class
     (``other_class``), a null group (``null_group``), else ``kept``. Which load is
     newest is decided over the whole ledger, as the reports decide it, from
-    two narrow columns; only the year's rows are shuffled with their labels.
-    Copies of one load share their posting date, so they are all in the year or
-    all out of it.
+    two narrow columns. Copies are counted by grouping identical loads (a hash
+    aggregate that combines map-side), so a load copied many times never
+    gathers in one task; the first copy takes the load's reason and the others
+    are repeats. Copies of one load share their posting date, so they are all
+    in the year or all out of it.
     """
     newest = ledger.groupBy(F.col("posting_id").alias("_newest_id")).agg(F.max("loaded_at").alias("_newest"))
-    rows = (ledger.where(in_year("posting_date", year))
-            .select("posting_id", "loaded_at", "level1", "level3", "amount"))
-    joined = rows.join(newest, F.col("posting_id") == F.col("_newest_id"), "left")
-    per_load = Window.partitionBy("posting_id", "loaded_at").orderBy(F.lit(1))
-    ranked = joined.withColumn("_copy", F.row_number().over(per_load))
+    loads = (ledger.where(in_year("posting_date", year))
+             .groupBy("posting_id", "loaded_at", "level1", "level3", "amount")
+             .agg(F.count(F.lit(1)).alias("_copies")))
+    joined = loads.join(newest, F.col("posting_id") == F.col("_newest_id"), "left")
     upper_classes = [c.upper() for c in REPORT_CLASSES]
-    reason = (F.when(F.col("_copy") > 1, "repeat")
-              .when(F.col("loaded_at") < F.col("_newest"), "superseded")
+    reason = (F.when(F.col("loaded_at") < F.col("_newest"), "superseded")
               .when(~F.col("level1").isin(*REPORT_CLASSES)
                     & normalize_key("level1").isin(*upper_classes), "class_variant")
               .when(~F.col("level1").isin(*REPORT_CLASSES), "other_class")
               .when(F.col("level3").isNull(), "null_group")
               .otherwise("kept"))
-    return (ranked.groupBy(reason.alias("reason"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("amount").cast(TOTAL).alias("amount")))
+    first = joined.select(reason.alias("reason"), F.lit(1).cast("long").alias("rows"), F.col("amount"))
+    repeats = joined.where(F.col("_copies") > 1).select(
+        F.lit("repeat").alias("reason"), (F.col("_copies") - 1).alias("rows"),
+        (F.col("amount") * (F.col("_copies") - 1)).alias("amount"))
+    return (first.unionByName(repeats).groupBy("reason")
+            .agg(F.sum("rows").alias("rows"), F.sum("amount").cast(TOTAL).alias("amount")))
 
 
 def current_fixed_width(ledger: DataFrame, columns: Sequence[str]) -> DataFrame:
