@@ -92,18 +92,23 @@ def publish_report(spark: SparkSession, data_dir: str, publish_dir: str, year: i
 
     Rows are tagged with year, snapshot and month_end; a rerun with the same
     parameters replaces that run's rows and leaves other runs intact. The
-    cells are computed once into a staging folder and every table derives
-    from them. Returns one row per table with the rows written for this run.
+    cells are published first and every other table is derived from the
+    published cells of this run, so the six agree. Returns one row per table
+    with the rows written for this run.
     """
     validate_month_end(month_end)
-    staged = run_budget_report(spark, data_dir, year, snapshot, month_end,
-                               output_dir=run_folder(spark, "report_publish_staging"))
+    src = BudgetInputs.from_dir(spark, data_dir)
     tags = {"year": year, "snapshot": snapshot, "month_end": month_end}
+    root = publish_dir.rstrip("/")
+    cells = sort_cells(src.cells(year, snapshot, month_end).select(*CELL_COLUMNS))
+    sinks.publish_run(cells, f"{root}/cells", tags)
+    written = {"cells": sinks.read_run(spark, f"{root}/cells", cells.schema, tags).drop(*tags)}
+    for name, df in budget_report_outputs(spark, written["cells"], month_end).items():
+        sinks.publish_run(df, f"{root}/{name}", tags)
+        written[name] = sinks.read_run(spark, f"{root}/{name}", df.schema, tags)
     counts = None
     for name in PUBLISHED_TABLES:
-        path = f"{publish_dir.rstrip('/')}/{name}"
-        sinks.publish_run(staged[name], path, tags)
-        n = sinks.read_run(spark, path, staged[name].schema, tags).groupBy().count()
+        n = written[name].groupBy().count()
         row = n.select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
         counts = row if counts is None else counts.unionByName(row)
     return counts

@@ -50,13 +50,11 @@ def test_result_does_not_depend_on_partitioning(spark, odd_dir):
 
 
 def test_kpi_by_cutoff_matches_each_cutoff(spark, sf_dir):
-    src = BudgetInputs.from_dir(spark, sf_dir)
     by_cutoff = {r.month_end: r for r in jobs.kpi_by_cutoff(spark, sf_dir).collect()}
     assert sorted(by_cutoff) == list(range(1, 13))
     for m in (1, 6, 12):
         one = jobs.kpi_totals(spark, sf_dir, month_end=m).collect()[0]
         assert tuple(by_cutoff[m])[1:] == tuple(one)
-    del src
 
 
 def test_actuals_as_of_far_future_equals_actuals(spark, sf_dir):
