@@ -262,9 +262,13 @@ def write_current_ledger(current: DataFrame, path: str) -> None:
     """Write a current ledger (one row per posting) partitioned by posting year and month.
 
     Reports then read only the partitions of their year (see
-    :func:`read_current_ledger`) and skip resolving loads altogether.
+    :func:`read_current_ledger`) and skip resolving loads altogether. Rows are
+    range-partitioned on (posting date, posting id) first, so each task writes
+    a contiguous stretch of dates into one or two month folders, and a busy
+    month or day is still split across tasks by the sampled ranges.
     """
-    (current.withColumn("posting_year", F.year("posting_date")).withColumn("posting_month", F.month("posting_date"))
+    (current.repartitionByRange("posting_date", "posting_id")
+     .withColumn("posting_year", F.year("posting_date")).withColumn("posting_month", F.month("posting_date"))
      .write.mode("overwrite").partitionBy(*CURRENT_PARTITIONS).parquet(path))
 
 
