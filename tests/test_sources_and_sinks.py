@@ -77,3 +77,20 @@ def test_write_and_read_round_trip(spark, scratch):
 def test_cli_rejects_bad_cutoff_before_reading(scratch):
     from budgetlens.cli import main
     assert main(["budget-report", "--data-dir", "/nonexistent", "--output-dir", scratch, "--month-end", "13"]) == 1
+
+
+def test_budget_report_without_forecast_table_and_from_the_command_line(spark, scratch):
+    from budgetlens.cli import main
+    from tests.conftest import TABLES, data_root
+    folder = os.path.join(scratch, "tables")
+    os.makedirs(folder)
+    for name in TABLES:
+        if name != "forecast_lines":
+            os.symlink(os.path.join(data_root(), "sf0.001", f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    written = publish.run_budget_report(spark, folder, output_dir=os.path.join(scratch, "out"))
+    assert written["cells"].where("forecast <> 0").count() == 0 and written["cells"].count() > 0
+    out = os.path.join(scratch, "cli")
+    assert main(["budget-report", "--data-dir", folder, "--output-dir", out, "--month-end", "6"]) == 0
+    assert sorted(os.listdir(out)) == sorted(["cells", "surplus_deficit", "kpis", "matrix_revenue",
+                                              "matrix_expense", "matrix_summary"])
+    assert spark.read.parquet(os.path.join(out, "cells")).agg({"month_num": "max"}).collect()[0][0] <= 6
