@@ -3,6 +3,8 @@ and the validated inputs."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +49,9 @@ def run_budget_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
     src = BudgetInputs.from_dir(spark, data_dir)
     ordered = sort_cells(src.cells(year, snapshot, month_end).select(*CELL_COLUMNS))
     cells = sinks.write_and_read(spark, ordered, f"{out}/cells")
+    outputs = budget_report_outputs(spark, cells, month_end)
     written = {"cells": cells}
-    for name, df in budget_report_outputs(spark, cells, month_end).items():
-        written[name] = sinks.write_and_read(spark, df, f"{out}/{name}")
+    written.update(sinks.write_all(spark, {name: (df, f"{out}/{name}") for name, df in outputs.items()}))
     return written
 
 
@@ -70,11 +72,9 @@ def run_budget_report_by_entity(spark: SparkSession, data_dir: str, year: int =
                                  .select("entity_id", *CELL_COLUMNS), f"{out}/cells")
     surplus = sm.surplus_deficit(cells, by=["entity_id"]).select(
         "entity_id", "month_num", "grp", "planned", "actual", "forecast", "final_value")
-    return {
-        "cells": cells,
-        "kpis": sinks.write_and_read(spark, sm.entity_kpi_totals(cells), f"{out}/kpis"),
-        "surplus_deficit": sinks.write_and_read(spark, surplus, f"{out}/surplus_deficit"),
-    }
+    written = sinks.write_all(spark, {"kpis": (sm.entity_kpi_totals(cells), f"{out}/kpis"),
+                                      "surplus_deficit": (surplus, f"{out}/surplus_deficit")})
+    return {"cells": cells, **written}
 
 
 def budget_report_by_entity(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
@@ -103,8 +103,12 @@ def publish_report(spark: SparkSession, data_dir: str, publish_dir: str, year: i
     cells = sort_cells(src.cells(year, snapshot, month_end).select(*CELL_COLUMNS))
     sinks.publish_run(cells, f"{root}/cells", tags)
     written = {"cells": sinks.read_run(spark, f"{root}/cells", cells.schema, tags).drop(*tags)}
-    for name, df in budget_report_outputs(spark, written["cells"], month_end).items():
-        sinks.publish_run(df, f"{root}/{name}", tags)
+    outputs = budget_report_outputs(spark, written["cells"], month_end)
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        futures = [pool.submit(sinks.publish_run, df, f"{root}/{name}", tags) for name, df in outputs.items()]
+        for future in futures:
+            future.result()
+    for name, df in outputs.items():
         written[name] = sinks.read_run(spark, f"{root}/{name}", df.schema, tags)
     counts = None
     for name in PUBLISHED_TABLES:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,19 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def write_all(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]],
+              max_parallel: int = 8) -> dict[str, DataFrame]:
+    """Write independent tables as concurrent Spark jobs and return each written table.
+
+    Small report tables each need only a few tasks, so submitting their jobs
+    together keeps the executors busy instead of running them one by one. Any
+    failed write raises.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        futures = {name: pool.submit(write_and_read, spark, df, path) for name, (df, path) in tables.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def publish_run(df: DataFrame, path: str, tags: dict[str, object]) -> None:
     """Publish one run's rows into a table shared by runs, replacing only that run's earlier rows.
 
