@@ -32,16 +32,15 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
 def forecast_cells(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Forecasts per ``(*by, flow, grp, month_num)``; an undecodable label gives a null month.
 
-    Lines are summed by raw group and label first, so decoding runs per distinct
-    label. Zero and negative sums are kept; all-null amounts sum to 0.
+    Forecast lines are hand-typed and few next to the ledger, so they are
+    decoded and normalised row by row inside one aggregate. Zero and negative
+    sums are kept; all-null amounts sum to 0.
     """
     by = list(by)
-    raw = (distinct_lines(lines)
-           .groupBy(*by, "flow", "grp", "month_label").agg(F.sum("amount").alias("forecast")))
-    return (raw.select(*by, "flow", normalize_key("grp").alias("grp"),
-                       month_label_to_number("month_label").alias("month_num"), "forecast")
-            .groupBy(*by, "flow", "grp", "month_num")
-            .agg(F.coalesce(F.sum("forecast"), F.lit(0)).cast(TOTAL).alias("forecast")))
+    return (distinct_lines(lines)
+            .groupBy(*by, "flow", normalize_key("grp").alias("grp"),
+                     month_label_to_number("month_label").alias("month_num"))
+            .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias("forecast")))
 
 
 def month_label_numbers(lines: DataFrame) -> DataFrame:

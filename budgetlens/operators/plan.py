@@ -54,16 +54,16 @@ def usable_mapping(mapping: DataFrame) -> DataFrame:
 def map_plan(lines: DataFrame, mapping: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Planned amounts per ``(*by, flow, grp, month_num)`` through the nature mapping.
 
-    Lines are summed by raw nature label and month first, so normalisation and
-    the join run over distinct labels, not over plan lines. The mapping decides
+    Lines are summed by raw nature label and month first (a map-side partial
+    aggregate), so normalisation and the join run over distinct labels, not
+    over plan lines. The mapping decides
     the flow; unmapped natures, null groups and null months drop; a nature
     mapped twice counts twice. Month 13 is kept.
     """
     by = list(by)
     raw = (lines.where(F.col("nature").isNotNull() & F.col("month_num").isNotNull())
            .groupBy(*by, "nature", "month_num").agg(F.sum("amount").alias("planned")))
-    keyed = (raw.withColumn("nature_key", normalize_key("nature"))
-             .groupBy(*by, "nature_key", "month_num").agg(F.sum("planned").alias("planned")))
+    keyed = raw.withColumn("nature_key", normalize_key("nature"))
     # The mapping is a hand-kept sheet: Spark broadcasts it when its measured size is under
     # spark.sql.autoBroadcastJoinThreshold and falls back to a shuffled join above it.
     return (keyed.join(usable_mapping(mapping), "nature_key", "inner")
