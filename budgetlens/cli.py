@@ -28,6 +28,8 @@ def main(argv: list[str] | None = None) -> int:
     report.add_argument("--year", type=int, default=DEFAULT_YEAR)
     report.add_argument("--snapshot", default=DEFAULT_SNAPSHOT)
     report.add_argument("--month-end", type=int, default=DEFAULT_MONTH_END)
+    report.add_argument("--current-ledger", default=None,
+                        help="maintained current ledger (partitioned by posting month) to read instead")
     report.add_argument("--master", default=None)
     run = sub.add_parser("run", help="run one named job and write its result as Parquet")
     run.add_argument("job")
@@ -51,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.command == "budget-report":
             from budgetlens.plans.publish import run_budget_report
             written = run_budget_report(spark, args.data_dir, args.year, args.snapshot, args.month_end,
-                                        args.output_dir)
+                                        args.output_dir, args.current_ledger)
             log.info("wrote %s under %s", ", ".join(written), args.output_dir)
         else:
             from budgetlens.plans.catalog import JOBS

@@ -22,7 +22,7 @@ from budgetlens.sources import sinks, tables
 CELL_COLUMNS = ["flow", "grp", "month_num", "planned", "actual", "forecast", "final_value"]
 
 
-def budget_report_outputs(spark: SparkSession, cells: DataFrame, month_end: int) -> dict[str, DataFrame]:
+def budget_report_outputs(cells: DataFrame, month_end: int) -> dict[str, DataFrame]:
     """The side outputs of one run, all derived from the same reconciled cells."""
     surplus = sm.surplus_deficit(cells)
     return {
@@ -36,20 +36,22 @@ def budget_report_outputs(spark: SparkSession, cells: DataFrame, month_end: int)
 
 def run_budget_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
                       snapshot: str = DEFAULT_SNAPSHOT, month_end: int = DEFAULT_MONTH_END,
-                      output_dir: str | None = None) -> dict[str, DataFrame]:
+                      output_dir: str | None = None, current_ledger: str | None = None) -> dict[str, DataFrame]:
     """The whole budget-versus-actuals run: cells, surplus/deficit, KPIs and three report tables.
 
     The cutoff is validated before any table is read. The reconciled cells are
     written first and every side output is computed from the written cells, so
     the six outputs agree with each other and the expensive ledger work runs
-    once. Returns each written table, read back.
+    once. ``current_ledger`` names a maintained current ledger to read (only
+    the report year's partitions) instead of resolving the ledger's loads.
+    Returns each written table, read back.
     """
     validate_month_end(month_end)
     out = (output_dir or run_folder(spark, "budget_report")).rstrip("/")
-    src = BudgetInputs.from_dir(spark, data_dir)
+    src = BudgetInputs.from_dir(spark, data_dir, current_ledger, (year, year))
     ordered = sort_cells(src.cells(year, snapshot, month_end).select(*CELL_COLUMNS))
     cells = sinks.write_and_read(spark, ordered, f"{out}/cells")
-    outputs = budget_report_outputs(spark, cells, month_end)
+    outputs = budget_report_outputs(cells, month_end)
     written = {"cells": cells}
     written.update(sinks.write_all(spark, {name: (df, f"{out}/{name}") for name, df in outputs.items()}))
     return written
@@ -103,7 +105,7 @@ def publish_report(spark: SparkSession, data_dir: str, publish_dir: str, year: i
     cells = sort_cells(src.cells(year, snapshot, month_end).select(*CELL_COLUMNS))
     sinks.publish_run(cells, f"{root}/cells", tags)
     written = {"cells": sinks.read_run(spark, f"{root}/cells", cells.schema, tags).drop(*tags)}
-    outputs = budget_report_outputs(spark, written["cells"], month_end)
+    outputs = budget_report_outputs(written["cells"], month_end)
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
         futures = [pool.submit(sinks.publish_run, df, f"{root}/{name}", tags) for name, df in outputs.items()]
         for future in futures:

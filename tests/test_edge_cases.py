@@ -154,3 +154,15 @@ def test_cube_cells_summing_to_zero_are_kept_all_null_dropped(spark):
     assert got == {"3.1": Decimal("0.00")}
     totals = {r.entity_code: r.amount for r in cb.period_aggregate(lines).collect()}
     assert totals == {"26": Decimal("0.00"), "27": Decimal("0.13")}
+
+
+def test_heavily_copied_load_and_hot_group_count_once(spark):
+    # One load copied thousands of times and one group holding most rows; both must count exactly once per load.
+    rows = [("2025-06-30", "DESPESAS", "Custos", "Fornecedores", 10, 1)] * 5000
+    rows += [("2025-06-30", "DESPESAS", "Custos", "Fornecedores", 1, i) for i in range(2, 3002)]
+    rows += [("2025-06-30", "RECEITAS", "Receitas", "Anuidades", 7, 9000)]
+    src = inputs(spark, ledger=rows)
+    cells = {(r.flow, r.grp): (int(r.actual), r.postings) for r in src.actual_cells(2025).collect()}
+    assert cells == {("expense", "CUSTOS"): (10 + 3000, 3001), ("revenue", "RECEITAS"): (7, 1)}
+    audit = {r.reason: r.rows for r in lg.exclusion_audit(src.ledger, 2025).collect()}
+    assert audit == {"repeat": 4999, "kept": 3002}
