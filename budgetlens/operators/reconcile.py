@@ -61,9 +61,18 @@ def reconcile_keep_duplicates(planned: DataFrame, actual_rows: DataFrame, foreca
     p, a, f = side(planned, "planned", "p"), side(actual_rows, "actual", "a"), side(forecast_rows, "forecast", "f")
     pa = p.join(a, [F.col(f"p_{k}").eqNullSafe(F.col(f"a_{k}")) for k in keys], "full")
     pa = pa.select(*[F.coalesce(f"p_{k}", f"a_{k}").alias(k) for k in keys], "planned", "actual")
-    paf = pa.join(f, [F.col(k).eqNullSafe(F.col(f"f_{k}")) for k in keys], "full")
-    cells = paf.select(*[F.coalesce(k, f"f_{k}").alias(k) for k in keys],
-                       *[F.coalesce(m, F.lit(0)).cast(TOTAL).alias(m) for m in MEASURES])
+    # Forecast lines can pile up on one key. A full outer join cannot be split by adaptive skew
+    # handling, so it is written as its three parts: matched pairs (inner), plan/actual rows
+    # without a forecast and forecast rows without either (anti joins). Same rows, and Spark
+    # may split a hot key's partition in each part.
+    on = [F.col(k).eqNullSafe(F.col(f"f_{k}")) for k in keys]
+    matched = pa.join(f, on, "inner").select(*keys, "planned", "actual", "forecast")
+    pa_only = pa.join(f, on, "left_anti").select(*keys, "planned", "actual", F.lit(None).alias("forecast"))
+    f_only = f.join(pa, on, "left_anti").select(*[F.col(f"f_{k}").alias(k) for k in keys],
+                                               F.lit(None).alias("planned"), F.lit(None).alias("actual"),
+                                               "forecast")
+    paf = matched.unionByName(pa_only).unionByName(f_only)
+    cells = paf.select(*keys, *[F.coalesce(m, F.lit(0)).cast(TOTAL).alias(m) for m in MEASURES])
     return cells.withColumn("final_value", final_value(F.col("planned"), F.col("actual"), F.col("forecast")))
 
 
