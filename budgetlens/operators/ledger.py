@@ -258,17 +258,19 @@ def hierarchy_rollup(ledger: DataFrame, year: int, resolved: bool = False) -> Da
 CURRENT_PARTITIONS = ("posting_year", "posting_month")
 
 
-def write_current_ledger(current: DataFrame, path: str) -> None:
+def write_current_ledger(current: DataFrame, path: str, balance: bool = True) -> None:
     """Write a current ledger (one row per posting) partitioned by posting year and month.
 
     Reports then read only the partitions of their year (see
-    :func:`read_current_ledger`) and skip resolving loads altogether. Rows are
-    range-partitioned on (posting date, posting id) first, so each task writes
-    a contiguous stretch of dates into one or two month folders, and a busy
-    month or day is still split across tasks by the sampled ranges.
+    :func:`read_current_ledger`) and skip resolving loads altogether. With
+    ``balance`` the rows are range-partitioned on (posting date, posting id)
+    first, so each task writes a contiguous stretch of dates into one or two
+    month folders and a busy month or day is still split across tasks. An
+    incremental rewrite whose rows mostly come from month folders already
+    skips that shuffle.
     """
-    (current.repartitionByRange("posting_date", "posting_id")
-     .withColumn("posting_year", F.year("posting_date")).withColumn("posting_month", F.month("posting_date"))
+    rows = current.repartitionByRange("posting_date", "posting_id") if balance else current
+    (rows.withColumn("posting_year", F.year("posting_date")).withColumn("posting_month", F.month("posting_date"))
      .write.mode("overwrite").partitionBy(*CURRENT_PARTITIONS).parquet(path))
 
 

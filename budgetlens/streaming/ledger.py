@@ -39,7 +39,9 @@ def merge_loads(current: DataFrame, loads: DataFrame) -> DataFrame:
     """The current ledger after ``loads``: per posting the load with the greatest ``loaded_at``.
 
     A load older than the version held never replaces it; merging the same
-    loads twice, or in any grouping of batches, gives the same table.
+    loads twice, or in any grouping of batches, gives the same table. This is
+    the whole-table statement of what :meth:`LedgerState.apply_batch` does
+    incrementally.
     """
     return lg.current_postings(current.unionByName(loads))
 
@@ -52,20 +54,33 @@ def _cell_rows(postings: DataFrame, sign: int) -> DataFrame:
         (F.col("amount") * sign).cast(TOTAL).alias("actual"), F.lit(sign).cast("long").alias("postings"))
 
 
-def actual_changes(current: DataFrame, loads: DataFrame) -> DataFrame:
-    """Signed changes of the actuals that ``loads`` cause against the ``current`` ledger.
+def changed_postings(current: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Postings that ``loads`` change: their new version and the version held before (if any).
 
-    Only postings whose newest load in the batch is newer than the version held
-    change anything: their old version is subtracted from its cell and the new
-    one added to its cell.
+    Only postings whose newest load in the batch is newer than the version
+    held change anything. The held versions are found by semi-joining the
+    current ledger to the batch's posting ids, so the state is filtered, not
+    shuffled, when the batch is small enough to broadcast.
     """
     newest = lg.current_postings(loads)
-    held = current.select(*[F.col(c).alias(f"old_{c}") for c in current.columns])
+    ids = newest.select(F.col("posting_id").alias("_batch_id"))
+    touched = current.join(ids, F.col("posting_id") == F.col("_batch_id"), "left_semi")
+    held = touched.select(*[F.col(c).alias(f"old_{c}") for c in current.columns])
     joined = newest.join(held, F.col("posting_id") == F.col("old_posting_id"), "left")
     changed = joined.where(F.col("old_loaded_at").isNull() | (F.col("loaded_at") > F.col("old_loaded_at")))
     added = changed.select(*current.columns)
     removed = (changed.where(F.col("old_posting_id").isNotNull())
                .select(*[F.col(f"old_{c}").alias(c) for c in current.columns]))
+    return added, removed
+
+
+def actual_changes(current: DataFrame, loads: DataFrame) -> DataFrame:
+    """Signed changes of the actuals that ``loads`` cause against the ``current`` ledger.
+
+    A changed posting's old version is subtracted from its cell and its new
+    version added to its cell.
+    """
+    added, removed = changed_postings(current, loads)
     return _cell_rows(added, 1).unionByName(_cell_rows(removed, -1))
 
 
@@ -111,9 +126,14 @@ class LedgerState:
         loads = loads.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER.fields])
         current = self.current(before=batch_id)
         actuals = self.actuals(before=batch_id)
-        lg.write_current_ledger(merge_loads(current, loads), versions.version_path(self.root, "current", batch_id))
-        versions.write_version(apply_changes(actuals, actual_changes(current, loads)),
-                               self.root, "actuals", batch_id)
+        added, removed = changed_postings(current, loads)
+        # Untouched postings keep their rows and their month folders; only changed ones move.
+        kept = current.join(added.select(F.col("posting_id").alias("_changed_id")),
+                            F.col("posting_id") == F.col("_changed_id"), "left_anti")
+        lg.write_current_ledger(kept.unionByName(added), versions.version_path(self.root, "current", batch_id),
+                                balance=False)
+        changes = _cell_rows(added, 1).unionByName(_cell_rows(removed, -1))
+        versions.write_version(apply_changes(actuals, changes), self.root, "actuals", batch_id)
 
 
 def run_ledger_stream(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str,
