@@ -29,7 +29,7 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
             .withColumn("month_num", month_label_to_number("month_label")))
 
 
-def forecast_cells(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def forecast_cells(lines: DataFrame, by: Sequence[str] = (), summed: bool = True) -> DataFrame:
     """Forecasts per ``(*by, flow, grp, month_num)``; an undecodable label gives a null month.
 
     Forecast lines are hand-typed and few next to the ledger, so they are
@@ -37,10 +37,14 @@ def forecast_cells(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     sums are kept; all-null amounts sum to 0.
     """
     by = list(by)
-    return (distinct_lines(lines)
-            .groupBy(*by, "flow", normalize_key("grp").alias("grp"),
-                     month_label_to_number("month_label").alias("month_num"))
-            .agg(F.coalesce(F.sum("amount"), F.lit(0)).cast(TOTAL).alias("forecast")))
+    keyed = distinct_lines(lines).select(*by, "flow", normalize_key("grp").alias("grp"),
+                                         month_label_to_number("month_label").alias("month_num"),
+                                         F.col("amount").alias("forecast"))
+    if not summed:
+        # One row per forecast line; for consumers that sum by cell anyway.
+        return keyed
+    return (keyed.groupBy(*by, "flow", "grp", "month_num")
+            .agg(F.coalesce(F.sum("forecast"), F.lit(0)).cast(TOTAL).alias("forecast")))
 
 
 def month_label_numbers(lines: DataFrame) -> DataFrame:

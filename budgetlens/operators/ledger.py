@@ -94,12 +94,14 @@ def report_group(flow: Column, level3: Column, level4: Column,
 
 
 def actuals(ledger: DataFrame, year: int, by: Sequence[str] = (),
-            overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES, resolved: bool = False) -> DataFrame:
+            overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES, resolved: bool = False,
+            summed: bool = True) -> DataFrame:
     """Actuals per ``(*by, flow, grp, month_num)`` of one year from the current postings of ``ledger``.
 
-    ``postings`` counts the current postings behind each cell.
+    ``postings`` counts the current postings behind each cell. With
+    ``summed=False`` a cell may span several rows (one per stored spelling).
     """
-    return actuals_by_year(ledger, year, year, by, overrides, resolved).drop("year_num")
+    return actuals_by_year(ledger, year, year, by, overrides, resolved, summed).drop("year_num")
 
 
 def years_between(date_col: str, first_year: int, last_year: int) -> Column:
@@ -112,7 +114,8 @@ ACTUAL_COLUMNS = ["posting_date", "level1", "level3", "level4", "amount"]
 
 
 def actuals_by_year(ledger: DataFrame, first_year: int, last_year: int, by: Sequence[str] = (),
-                    overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES, resolved: bool = False) -> DataFrame:
+                    overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES, resolved: bool = False,
+                    summed: bool = True) -> DataFrame:
     """Actuals per ``(*by, year_num, flow, grp, month_num)`` for a range of years, in one pass.
 
     Only current postings of those years and of the report classes are
@@ -133,8 +136,11 @@ def actuals_by_year(ledger: DataFrame, first_year: int, last_year: int, by: Sequ
     raw = (flagged.groupBy(*by, F.year("posting_date").alias("year_num"), "flow", "level3",
                            relabel.alias("relabel"), F.month("posting_date").alias("month_num"))
            .agg(F.sum("amount").alias("actual"), F.count(F.lit(1)).alias("postings")))
-    return (raw.withColumn("grp", F.coalesce(F.col("relabel"), normalize_key("level3")))
-            .groupBy(*by, "year_num", "flow", "grp", "month_num")
+    keyed = raw.withColumn("grp", F.coalesce(F.col("relabel"), normalize_key("level3")))
+    if not summed:
+        # One row per raw spelling; a consumer that sums by cell anyway can skip the second grouping.
+        return keyed.select(*by, "year_num", "flow", "grp", "month_num", "actual", "postings")
+    return (keyed.groupBy(*by, "year_num", "flow", "grp", "month_num")
             .agg(F.sum("actual").cast(TOTAL).alias("actual"),
                  F.sum("postings").alias("postings")))
 

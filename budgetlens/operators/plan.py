@@ -51,7 +51,7 @@ def usable_mapping(mapping: DataFrame) -> DataFrame:
                    & F.col("flow").isNotNull()))
 
 
-def map_plan(lines: DataFrame, mapping: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def map_plan(lines: DataFrame, mapping: DataFrame, by: Sequence[str] = (), summed: bool = True) -> DataFrame:
     """Planned amounts per ``(*by, flow, grp, month_num)`` through the nature mapping.
 
     Lines are summed by raw nature label and month first (a map-side partial
@@ -66,8 +66,11 @@ def map_plan(lines: DataFrame, mapping: DataFrame, by: Sequence[str] = ()) -> Da
     keyed = raw.withColumn("nature_key", normalize_key("nature"))
     # The mapping is a hand-kept sheet: Spark broadcasts it when its measured size is under
     # spark.sql.autoBroadcastJoinThreshold and falls back to a shuffled join above it.
-    return (keyed.join(usable_mapping(mapping), "nature_key", "inner")
-            .groupBy(*by, "flow", "grp", "month_num")
+    routed = keyed.join(usable_mapping(mapping), "nature_key", "inner")
+    if not summed:
+        # One row per raw nature label and route; for consumers that sum by cell anyway.
+        return routed.select(*by, "flow", "grp", "month_num", "planned")
+    return (routed.groupBy(*by, "flow", "grp", "month_num")
             .agg(F.coalesce(F.sum("planned"), F.lit(0)).cast(TOTAL).alias("planned")))
 
 

@@ -26,11 +26,12 @@ def reconcile(planned: DataFrame, actual: DataFrame, forecast: DataFrame, month_
               by: Sequence[str] = (), rule: Rule = final_value) -> DataFrame:
     """Cells per ``(*by, flow, grp, month_num)`` found in any source, through ``month_end``.
 
-    Each source must already hold one row per key. Instead of two full outer
-    joins the three sources are stacked and grouped once: grouping matches null
-    keys to each other, needs one shuffle of pre-aggregated rows and is
-    unaffected by a hot group. A measure absent for a key is 0. The cutoff
-    filter is pushed below the union into each source.
+    A source may hold several rows per key; their amounts are summed, so the
+    result equals joining sources that hold one summed row per key. Instead of
+    two full outer joins the three sources are stacked and grouped once:
+    grouping matches null keys to each other, needs one shuffle of
+    pre-aggregated rows and is unaffected by a hot group. A measure absent for
+    a key is 0. The cutoff filter is pushed below the union into each source.
     """
     keys = [*by, "flow", "grp", "month_num"]
     stacked = (_tagged(planned, keys, "planned").unionByName(_tagged(actual, keys, "actual"))

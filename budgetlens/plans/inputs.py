@@ -58,7 +58,15 @@ class BudgetInputs:
 
     def cells(self, year: int, snapshot: str, month_end: int, by: Sequence[str] = (),
               rule: Rule = final_value) -> DataFrame:
-        """Reconciled cells per ``(*by, flow, grp, month_num)`` through ``month_end``."""
-        return reconcile(self.planned_cells(snapshot, year, by),
-                         self.actual_cells(year, by).drop("postings"),
-                         self.forecast_cells(by), month_end, by, rule)
+        """Reconciled cells per ``(*by, flow, grp, month_num)`` through ``month_end``.
+
+        The reconciliation sums every measure per cell, so each source is handed
+        over at its finest pre-aggregated level (per raw label, mapping route or
+        forecast line) and the single grouping of the reconciliation does the
+        rest: one shuffle of partial sums instead of one per source and another
+        for the cells.
+        """
+        planned = pl.map_plan(pl.snapshot_lines(self.plan_lines(), snapshot, year), self.mapping, by, summed=False)
+        actual = lg.actuals(self.ledger, year, by, resolved=self.ledger_resolved, summed=False).drop("postings")
+        forecast = fc.forecast_cells(self.forecast_lines, by, summed=False)
+        return reconcile(planned, actual, forecast, month_end, by, rule)
