@@ -94,3 +94,11 @@ def test_budget_report_without_forecast_table_and_from_the_command_line(spark, s
     assert sorted(os.listdir(out)) == sorted(["cells", "surplus_deficit", "kpis", "matrix_revenue",
                                               "matrix_expense", "matrix_summary"])
     assert spark.read.parquet(os.path.join(out, "cells")).agg({"month_num": "max"}).collect()[0][0] <= 6
+
+
+def test_cli_runs_a_named_job_and_rejects_unknown_ones(spark, sf_dir, scratch):
+    from budgetlens.cli import main
+    out = os.path.join(scratch, "kpis")
+    assert main(["run", "kpi_totals", "--data-dir", sf_dir, "--output-dir", out]) == 0
+    assert spark.read.parquet(out).count() == 1
+    assert main(["run", "no_such_job", "--data-dir", sf_dir, "--output-dir", os.path.join(scratch, "x")]) == 1
