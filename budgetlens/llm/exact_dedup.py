@@ -6,44 +6,55 @@ it exceeds memory), and equal texts then lie side by side, where whole neighbour
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from budgetlens.llm.storage import stored
-
 HOT_SHARE = 1_000
 SALTS = 64
 
 
-def exact_groups(documents: DataFrame, normalised=None) -> DataFrame:
+def _sorted_runs(documents: DataFrame, columns: list[Column], normalised: Column | None) -> DataFrame:
+    """Range-partition rows by their text, giving ``columns``, ``_id``, ``_text`` and ``_run``.
+
+    A text that holds more than one row in ``HOT_SHARE`` would overload the task that sorts
+    its range. Its rows get runs 1 to ``SALTS`` by doc_id, other rows run 0, and rows are
+    sorted by text and run. For such texts ``_hot_keep`` and ``_hot_size`` hold the group's
+    largest doc_id and size. There are at most ``HOT_SHARE`` of them, so their table is broadcast.
+    """
+    text = F.coalesce(F.col("text") if normalised is None else normalised, F.lit(""))
+    rows = documents.select(*columns, F.col("doc_id").alias("_id"), text.alias("_text"))
+    keys = documents.select(F.col("doc_id").alias("_id"), F.md5(text).alias("_hot"))
+    groups = keys.groupBy("_hot").agg(F.max("_id").alias("_hot_keep"), F.count("*").alias("_hot_size"))
+    total = documents.agg(F.count("*").alias("_rows"))
+    hot = groups.where("_hot_size > 1").join(F.broadcast(total), F.col("_hot_size") * HOT_SHARE > F.col("_rows")).drop("_rows")
+    salt = F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64("_id"), F.lit(SALTS)))
+    salted = rows.join(F.broadcast(hot), F.md5("_text") == F.col("_hot"), "left").withColumn("_run", salt.cast("int"))
+    return salted.drop("_hot").repartitionByRange("_text", "_run")
+
+
+def exact_groups(documents: DataFrame, normalised: Column | None = None) -> DataFrame:
     """One row per document: its group of equal texts and whether it is the one that stays.
 
     Returns ``doc_id``, ``keep_id`` (the largest doc_id of the group), ``group_size``, ``kept``
-    and ``text_sha256``. ``normalised`` is the column expression compared, the text as it is by
-    default. A null text equals an empty one. Rows that repeat a doc_id with the same text
-    count each, and all of them are marked as kept if theirs is the largest. An empty table
-    gives an empty result. Only ``doc_id`` and ``text`` are read.
+    and ``text_sha256``. ``normalised`` is the expression that is compared, the text as it is by
+    default. A null text equals an empty one. Rows that repeat a doc_id with the same text count
+    each, and all of them are marked as kept if theirs is the largest. An empty table gives an
+    empty result. Only ``doc_id`` and ``text`` are read.
+    """
+    run = Window.partitionBy("_text", "_run")
+    found = _sorted_runs(documents, [], normalised).select(
+        F.col("_id").alias("doc_id"), F.coalesce("_hot_keep", F.max("_id").over(run)).alias("keep_id"),
+        F.coalesce("_hot_size", F.count("*").over(run)).alias("group_size"), F.sha2("_text", 256).alias("text_sha256"))
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
-    A text that holds more than one row in ``HOT_SHARE`` would overload the task that sorts
-    its range, so its rows are sorted as ``SALTS`` separate runs whose results are merged.
-    There are at most ``HOT_SHARE`` such texts, which bounds both broadcast tables.
+
+def drop_exact_duplicates(documents: DataFrame, normalised: Column | None = None) -> DataFrame:
+    """The documents, with all their columns, of which one stays per text: the largest doc_id.
+
+    Nulls and empty tables are treated as in ``exact_groups``; of rows that repeat a doc_id and
+    its text one stays.
     """
-    text = F.coalesce(F.col("text") if normalised is None else normalised, F.lit(""))
-    rows = documents.select("doc_id", text.alias("text")).withColumn("_key", F.xxhash64("text"))
-    counts = rows.groupBy("_key").count()
-    total = rows.agg(F.count("*").alias("_rows"))
-    hot = counts.join(F.broadcast(total), (F.col("count") > 1) & (F.col("count") * HOT_SHARE > F.col("_rows"))).select(
-        F.col("_key").alias("_hot"))
-    salted = rows.join(F.broadcast(hot), F.col("_key") == F.col("_hot"), "left").select(
-        "doc_id", "text", F.when(F.col("_hot").isNull(), 0).otherwise(1 + F.pmod(F.xxhash64("doc_id"), F.lit(SALTS))).cast("int").alias("_run"))
-    ranged = salted.repartitionByRange("text", "_run")
-    run = Window.partitionBy("text", "_run")
-    found = stored(ranged.select("doc_id", F.sha2("text", 256).alias("text_sha256"), "_run",
-                                 F.max("doc_id").over(run).alias("_keep"), F.count("*").over(run).alias("_size")),
-                   "exact-groups")
-    merged = found.where("_run > 0").groupBy(F.col("text_sha256").alias("_sha")).agg(
-        F.max("doc_id").alias("_all_keep"), F.count("*").alias("_all_size"))
-    joined = found.join(F.broadcast(merged), (F.col("_run") > 0) & (F.col("text_sha256") == F.col("_sha")), "left")
-    keep = F.coalesce("_all_keep", "_keep")
-    return joined.select("doc_id", keep.alias("keep_id"), F.coalesce("_all_size", "_size").alias("group_size"),
-                         F.col("doc_id").eqNullSafe(keep).alias("kept"), "text_sha256")
+    first = Window.partitionBy("_text", "_run").orderBy(F.desc_nulls_last("_id"))
+    ranked = _sorted_runs(documents, [F.struct("*").alias("_document")], normalised).withColumn("_place", F.row_number().over(first))
+    kept = (F.col("_place") == 1) & (F.col("_hot_size").isNull() | F.col("_id").eqNullSafe(F.col("_hot_keep")))
+    return ranked.where(kept).select("_document.*")

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetlens.llm import (exact_dedup, repetition, shard_packing, source_mix, toxicity, warc,
-                            wavelet, window_packing)
+from budgetlens.llm import (exact_dedup, jaccard_join, lm_scoring, repetition, shard_packing,
+                            source_mix, toxicity, warc, wavelet, window_packing)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -64,8 +64,22 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity, learned without the held-out quarter of the labels."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 4 == 2
     documents = _table(spark, sf_dir, "documents")
     lexicon = toxicity.learn_lexicon(documents, _table(spark, sf_dir, "labels").where(~held_out))
-    scored = toxicity.score_toxicity(documents.select("doc_id", "text"), lexicon)
-    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = documents.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of near duplicates by five-word shingles."""
+    return jaccard_join.similar_documents(_table(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's score by a model that has not seen the held-out fifth."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 1
+    documents = _table(spark, sf_dir, "documents")
+    model, vocabulary = lm_scoring.train(documents.where(~held_out))
+    scored = lm_scoring.score_texts(documents, model, vocabulary)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

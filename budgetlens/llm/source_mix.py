@@ -87,3 +87,12 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
         "doc_id", "source", "block", F.expr("(block div share) * period + _slot").alias("slot"),
         F.expr("(block * period) div share").alias("release"),
         F.expr("((block + 1) * period + share - 1) div share").alias("deadline"))
+
+
+def in_mixed_order(documents: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = BLOCK_BYTES,
+                   slots: int = SLOTS) -> DataFrame:
+    """The documents, with all their columns, sorted by the slots that ``mix_sources`` gives them."""
+    placed = mix_sources(documents, weights, block_bytes, slots).groupBy(F.col("doc_id").alias("_of")).agg(F.min("slot").alias("_slot"))
+    whole = documents.select(F.struct("*").alias("_document"), F.col("doc_id").alias("_id"))
+    mixed = whole.join(placed, F.col("_id").eqNullSafe(F.col("_of")), "left").withColumn("_spread", F.xxhash64("_id"))
+    return mixed.repartitionByRange("_slot", "_spread").sortWithinPartitions("_slot", "_spread").select("_document.*")

@@ -7,7 +7,7 @@ import sys
 from array import array
 from functools import lru_cache
 
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 #: Control characters that str.split takes for white space and the tokenizers' patterns do not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 _PROBE = "Ab cde, fg. École"

@@ -186,15 +186,13 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, exceptions: Iterable[
     return lexicon
 
 
-def score_toxicity(documents: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) to documents.
+def toxicity(lexicon: Lexicon) -> Column:
+    """The score of the column ``text``, from 0 to 1.
 
-    Whole texts are scored; a null text counts as empty and gets the score of a text without
-    matches. Repeated rows are scored each and an empty table gives an empty result. All columns
-    of ``documents`` are returned but for earlier ones named ``score`` or ``predicted``.
+    Whole texts are scored; a null text counts as empty and gets the score of one without matches.
     """
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         return texts.map(lexicon.score).astype(float)
 
-    return documents.withColumn("score", score(F.col("text"))).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return score(F.coalesce(F.col("text"), F.lit("")))
