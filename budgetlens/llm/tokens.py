@@ -6,11 +6,12 @@ import os
 import sys
 from array import array
 from functools import lru_cache
+from string import punctuation
 
 CACHED_WORDS = 1_000_000
 #: Control characters that str.split takes for white space and the tokenizers' patterns do not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
-_PROBE = "Ab cde, fg. École"
+_PROBE = "Ab cde, fg.$$$ École"
 
 
 def _pack(ids: list[int]) -> bytes:
@@ -34,7 +35,7 @@ class Encoder(dict):
         from tokenizers.pre_tokenizers import ByteLevel
         self.tokenizer = Tokenizer.from_file(path)
         self.pieces: dict[str, bytes] = {}
-        parts = ["ab", "cde", ",", "fg", ".", "école"]
+        parts = ["ab", "cde", ",", "fg", ".$$$", "école"]
         self.by_word = self._whole(_PROBE) == b"".join(map(self._whole, parts))
         bytes_as_text = ByteLevel(add_prefix_space=False, use_regex=False)
         self.letters = {ord(x): bytes_as_text.pre_tokenize_str(x)[0][0] for x in map(chr, range(256)) if x.isalpha()}
@@ -45,20 +46,27 @@ class Encoder(dict):
 
     def _bare(self, word: str) -> bytes:
         """The ids of a word of Latin-1 letters, straight from the tokenizer's vocabulary."""
-        word = word.lower().translate(self.letters)
-        return _pack([token.id for token in self.tokenizer.model.tokenize(word)])
+        word = word.lower()
+        return _pack([token.id for token in self.tokenizer.model.tokenize(word if word.isascii() else word.translate(self.letters))])
 
     def _piece(self, piece: str) -> bytes:
-        ids = self.pieces.get(piece)
-        if ids is None:
-            ids = self.pieces[piece] = self._bare(piece) if self.plain and piece.isalpha() and max(piece) <= "ÿ" else self._whole(piece)
-        return ids
+        """The ids of a run of letters or of the punctuation after one."""
+        try:
+            piece.encode("latin-1")
+        except UnicodeEncodeError:
+            return self._whole(piece)
+        return self._bare(piece) if self.plain and piece.isalpha() else self._whole(piece)
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(".,")
+        core = word.rstrip(punctuation)
         if core.isalpha():
-            core_ids = self._piece(core.lower() if core.isascii() else core)
-            ids = core_ids + self._piece(word[len(core):]) if len(core) < len(word) else core_ids
+            key = core.lower() if core.isascii() else core
+            ids = self.pieces.get(key)
+            if ids is None:
+                ids = self.pieces[key] = self._piece(key)
+            if len(core) < len(word):
+                tail = word[len(core):]
+                ids += self.pieces.get(tail) or self.pieces.setdefault(tail, self._piece(tail))
         else:
             ids = self._whole(word)
         self[word] = ids
