@@ -31,9 +31,9 @@ def whole_number(c: Column | str) -> Column:
     """Read text as a number and keep it as an integer when it is whole.
 
     ``'1'``, ``'01'``, ``' 1 '`` and ``'1.0'`` give 1; ``'Desconhecido'``, ``'1.5'``
-    and values outside the integer range give null. Never raises.
+    values outside the integer range and text such as ``'3d'`` or ``'0x1'`` give null. Never raises.
     """
-    d = _col(c).try_cast("double")
+    d = _col(c).try_cast("decimal(38,10)")
     return F.when((d % 1) == 0, d.try_cast("int"))
 
 

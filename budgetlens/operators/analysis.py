@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from budgetlens.functions.keys import normalize_key, squeeze
 from budgetlens.functions.rules import final_value_branch
-from budgetlens.operators.ledger import current_postings, in_year
+from budgetlens.operators.ledger import (EXPENSE_CLASSES, REPORT_CLASSES, current_postings, flow_of_class, in_year,
+                                         report_group)
 from budgetlens.schemas import TOTAL
 
 
@@ -162,3 +163,41 @@ def distinct_postings(ledger: DataFrame, lg_config_k: int = 14) -> DataFrame:
                            F.month("posting_date").alias("month_num"))
             .agg(F.count(F.lit(1)).alias("loads"),
                  F.hll_sketch_estimate(F.hll_sketch_agg("posting_id", lg_config_k)).alias("postings")))
+
+
+def plan_execution_by_unit(expense_lines: DataFrame, unit_postings: DataFrame, year: int, month_end: int) -> DataFrame:
+    """Planned against actual expense per unit and action through ``month_end``.
+
+    ``expense_lines`` are one plan revision's lines of the year. Sums are taken per raw label
+    first; both sides are then grouped together by normalised unit and action, a null action
+    matching null. Rows without a unit are left out.
+    """
+    planned = expense_lines.where(F.col("month_num") <= month_end).select("org_unit", "action_name", F.col("amount").alias("planned"))
+    scope = in_year("posting_date", year) & (F.month("posting_date") <= month_end) & F.col("level1").isin(*EXPENSE_CLASSES)
+    actual = current_postings(unit_postings, scope, ["org_unit", "action_name", "amount"]).withColumnRenamed("amount", "actual")
+    raw = planned.unionByName(actual, allowMissingColumns=True).groupBy("org_unit", "action_name").agg(
+        F.sum("planned").alias("planned"), F.sum("actual").alias("actual"))
+    keyed = raw.select(normalize_key("org_unit").alias("org_unit"), normalize_key("action_name").alias("action_name"), "planned", "actual")
+    summed = keyed.where(F.length("org_unit") > 0).groupBy("org_unit", "action_name").agg(
+        *[F.coalesce(F.sum(x), F.lit(0)).cast(TOTAL).alias(x) for x in ("planned", "actual")])
+    return summed.withColumn("executed_share", F.try_divide(F.col("actual").cast("double"), F.col("planned").cast("double")))
+
+
+def missing_group_suggestions(ledger: DataFrame, year: int) -> DataFrame:
+    """Postings of a year that have no reporting group, each with its account's most frequent group.
+
+    Votes are current postings of the same flow and account over all years; a tie goes to the
+    first group in code-point order. Votes are counted per raw label before labels are normalised.
+    """
+    current = current_postings(ledger, F.col("level1").isin(*REPORT_CLASSES), ["posting_id", "entity_id", "posting_date", "level1", "level3", "level4", "amount"])
+    flow = flow_of_class()
+    raw = current.groupBy(flow.alias("flow"), "level3", "level4").count()
+    votes = raw.select("flow", normalize_key("level4").alias("account"), report_group(F.col("flow"), F.col("level3"), F.col("level4")).alias("grp"), "count")
+    votes = votes.where(F.length("grp") > 0).groupBy("flow", "account", "grp").agg(F.sum("count").alias("votes"))
+    best = votes.groupBy(F.col("flow").alias("_flow"), F.col("account").alias("_account")).agg(
+        F.min(F.struct((-F.col("votes")).alias("less"), "grp")).alias("best"))
+    lost = current.where(in_year("posting_date", year)).withColumn("flow", flow)
+    lost = lost.where(report_group(F.col("flow"), F.col("level3"), F.col("level4")).isNull()).withColumn("account", normalize_key("level4"))
+    joined = lost.join(best, (F.col("flow") == F.col("_flow")) & F.col("account").eqNullSafe(F.col("_account")), "left")
+    return joined.select("posting_id", "entity_id", "flow", "account", "amount", F.col("best.grp").alias("suggested_grp"),
+                         F.coalesce(-F.col("best.less"), F.lit(0)).alias("votes"))

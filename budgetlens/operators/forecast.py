@@ -68,3 +68,17 @@ def forecast_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
              .select("line_id", "entity_id", "flow", "grp", F.col("month_num").cast("int"), "amount"))
     quarantine = tagged.where(F.col("reason").isNotNull()).select("line_id", "reason")
     return valid, quarantine
+
+
+def typed_forecast_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Validated lines of typed forecast files and a quarantine with the first failing reason.
+
+    Amounts are text: a decimal number with a point or none. Repeated lines are kept.
+    """
+    number = F.when(F.col("typed").rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), F.col("typed").try_cast("decimal(18,2)"))
+    decoded = lines.select("file_id", "entity_id", "flow", normalize_key("grp").alias("grp"),
+                           month_label_to_number("month_label").cast("int").alias("month_num"), number.alias("amount"))
+    reason = (F.when(F.coalesce(F.length("grp"), F.lit(0)) == 0, "group")
+              .when(F.col("month_num").isNull(), "month").when(F.col("amount").isNull(), "amount"))
+    tagged = decoded.withColumn("reason", reason)
+    return tagged.where("reason IS NULL").drop("reason"), tagged.where("reason IS NOT NULL").select("file_id", "reason")

@@ -12,7 +12,7 @@ from budgetlens.schemas import TOTAL
 SERIES = ["entity_id", "flow", "grp"]
 
 
-def seasonal_forecast(ledger: DataFrame, year: int, month_end: int, history_years: int = 3) -> DataFrame:
+def seasonal_forecast(ledger: DataFrame, year: int, month_end: int, history_years: int | None = None) -> DataFrame:
     """Predict each series' monthly actuals for the months after ``month_end`` of ``year``.
 
     A series is an entity's actuals of one flow and group. Its monthly level is
@@ -23,12 +23,16 @@ def seasonal_forecast(ledger: DataFrame, year: int, month_end: int, history_year
     and mean-based seasonal profiles, which the rare very large postings and
     restatements swing.
 
-    Each series' median runs over at most ``12 * history_years + month_end``
-    values, so no group grows with the data; the rest is grouped aggregates
+    Only postings dated and loaded by the end of the cutoff month count, from all earlier years
+    or the last ``history_years``. Each series' median runs over one value per month of that
+    history; the rest is grouped aggregates
     and a join of per-month actuals, null groups matching null.
     """
     validate_month_end(month_end)
-    monthly = actuals_by_year(ledger, year - history_years, year, by=["entity_id"]).select(
+    close = F.add_months(F.make_date(F.lit(year), F.lit(month_end), F.lit(1)), 1)
+    known = ledger.where((F.col("posting_date") < close) & (F.col("loaded_at") < close))
+    first_year = 1 if history_years is None else year - history_years
+    monthly = actuals_by_year(known, first_year, year, by=["entity_id"]).select(
         *SERIES, "year_num", "month_num", "actual")
     series = monthly.groupBy(*SERIES).agg(
         F.array_sort(F.collect_set(F.when(F.col("year_num") < year, F.col("year_num")))).alias("past_years"))

@@ -65,12 +65,12 @@ def kpi_by_cutoff(spark: SparkSession, cells: DataFrame) -> DataFrame:
 
     Cells do not depend on the cutoff except through the month filter, so each
     month's totals are summed once and every cutoff adds up the months before
-    it: a cell contributes to cutoffs ``month_num`` to 12. A twelve-row spine of
+    it: a cell contributes to cutoffs ``month_num`` to 12, one with a month below 1 to all. A twelve-row spine of
     cutoffs keeps months without cells as zeros.
     """
-    monthly = (cells.where(F.col("month_num").between(1, 12))
+    monthly = (cells.where(F.col("month_num") <= 12)
                .groupBy("month_num").agg(*_kpi_columns()[:2]))
-    spread = (monthly.withColumn("month_end", F.explode(F.sequence(F.col("month_num"), F.lit(12))))
+    spread = (monthly.withColumn("month_end", F.explode(F.sequence(F.greatest(F.col("month_num"), F.lit(1)), F.lit(12))))
               .groupBy("month_end")
               .agg(F.sum("revenue_total").alias("revenue_total"),
                    F.sum("expense_total").alias("expense_total")))

@@ -75,4 +75,9 @@ JOBS: dict[str, Job] = {
     "monthly_totals": jobs.monthly_totals,
     "group_period_totals": jobs.group_period_totals,
     "plan_lines": jobs.plan_lines,
+    "plan_execution_by_unit": jobs.plan_execution_by_unit,
+    "missing_group_suggestions": jobs.missing_group_suggestions,
+    "forecast_csv_ingest": publish.ingest_forecast_csv,
+    "mapping_csv_ingest": publish.ingest_mapping_csv,
+    "report_publish_history": publish.report_publish_history,
 }

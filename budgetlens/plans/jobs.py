@@ -444,6 +444,18 @@ def coerce_month_values(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- learned forecast ------------------------------------------------------------------------
 
 def learned_month_forecast(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month_end: int = 6,
-                           history_years: int = 3) -> DataFrame:
+                           history_years: int | None = None) -> DataFrame:
     """Each entity's actuals per flow and group predicted for the months after the cutoff."""
     return learn.seasonal_forecast(tables.ledger(spark, data_dir), year, month_end, history_years)
+
+
+def plan_execution_by_unit(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, snapshot: str = DEFAULT_SNAPSHOT,
+                           month_end: int = DEFAULT_MONTH_END) -> DataFrame:
+    """Planned against actual expense per unit and action through the cutoff."""
+    lines = pl.snapshot_lines(tables.expense_plan(spark, data_dir), snapshot, year)
+    return an.plan_execution_by_unit(lines, tables.read_table(spark, data_dir, "unit_postings"), year, month_end)
+
+
+def missing_group_suggestions(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Postings without a reporting group, each with the group its account usually has."""
+    return an.missing_group_suggestions(tables.ledger(spark, data_dir), year)

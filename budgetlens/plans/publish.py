@@ -3,9 +3,10 @@ and the validated inputs."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from budgetlens.functions.months import validate_month_end
@@ -15,9 +16,9 @@ from budgetlens.operators import plan as pl
 from budgetlens.operators import report as rp
 from budgetlens.operators import summary as sm
 from budgetlens.plans.inputs import DEFAULT_MONTH_END, DEFAULT_SNAPSHOT, DEFAULT_YEAR, BudgetInputs
-from budgetlens.plans.jobs import sort_cells
 from budgetlens.session import run_folder
-from budgetlens.sources import sinks, tables
+from budgetlens.sources import csv, sinks, tables
+from budgetlens.streaming.versions import exists
 
 CELL_COLUMNS = ["flow", "grp", "month_num", "planned", "actual", "forecast", "final_value"]
 
@@ -49,8 +50,7 @@ def run_budget_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
     validate_month_end(month_end)
     out = (output_dir or run_folder(spark, "budget_report")).rstrip("/")
     src = BudgetInputs.from_dir(spark, data_dir, current_ledger, (year, year))
-    ordered = sort_cells(src.cells(year, snapshot, month_end).select(*CELL_COLUMNS))
-    cells = sinks.write_and_read(spark, ordered, f"{out}/cells")
+    cells = sinks.write_and_read(spark, src.cells(year, snapshot, month_end).select(*CELL_COLUMNS), f"{out}/cells")
     outputs = budget_report_outputs(cells, month_end)
     written = {"cells": cells}
     written.update(sinks.write_all(spark, {name: (df, f"{out}/{name}") for name, df in outputs.items()}))
@@ -88,36 +88,53 @@ def budget_report_by_entity(spark: SparkSession, data_dir: str, year: int = DEFA
 PUBLISHED_TABLES = ("cells", "surplus_deficit", "kpis", "matrix_revenue", "matrix_expense", "matrix_summary")
 
 
+HISTORY = "run_no int, run_id string, year_num int, snapshot string, month_end int, table_name string, row_count bigint"
+
+
 def publish_report(spark: SparkSession, data_dir: str, publish_dir: str, year: int = DEFAULT_YEAR,
                    snapshot: str = DEFAULT_SNAPSHOT, month_end: int = DEFAULT_MONTH_END) -> DataFrame:
-    """Publish one run's six report tables into tables shared by all runs.
-
-    Rows are tagged with year, snapshot and month_end; a rerun with the same
-    parameters replaces that run's rows and leaves other runs intact. The
-    cells are published first and every other table is derived from the
-    published cells of this run, so the six agree. Returns one row per table
-    with the rows written for this run.
+    """Publish one run's six report tables beside those of earlier runs.
+
+    Every run writes its tables to folders of its own; recording the run in the
+    history is the last step and makes it the current one for its parameters. A
+    run that fails is not recorded, so readers (:func:`published_table`) go on
+    seeing all six earlier tables. Runs of one publishing folder follow each
+    other, as a run's number is one more than the last. Returns one row per
+    table with the rows written.
     """
     validate_month_end(month_end)
-    src = BudgetInputs.from_dir(spark, data_dir)
-    tags = {"year": year, "snapshot": snapshot, "month_end": month_end}
-    root = publish_dir.rstrip("/")
-    cells = sort_cells(src.cells(year, snapshot, month_end).select(*CELL_COLUMNS))
-    sinks.publish_run(cells, f"{root}/cells", tags)
-    written = {"cells": sinks.read_run(spark, f"{root}/cells", cells.schema, tags).drop(*tags)}
+    root, run_id = publish_dir.rstrip("/"), uuid.uuid4().hex
+    cells = BudgetInputs.from_dir(spark, data_dir).cells(year, snapshot, month_end).select(*CELL_COLUMNS)
+    written = {"cells": sinks.write_and_read(spark, cells, f"{root}/cells/run_id={run_id}")}
     outputs = budget_report_outputs(written["cells"], month_end)
-    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        futures = [pool.submit(sinks.publish_run, df, f"{root}/{name}", tags) for name, df in outputs.items()]
-        for future in futures:
-            future.result()
-    for name, df in outputs.items():
-        written[name] = sinks.read_run(spark, f"{root}/{name}", df.schema, tags)
-    counts = None
-    for name in PUBLISHED_TABLES:
-        n = written[name].groupBy().count()
-        row = n.select(F.lit(name).alias("table_name"), F.col("count").alias("row_count"))
-        counts = row if counts is None else counts.unionByName(row)
-    return counts
+    written.update(sinks.write_all(spark, {name: (df, f"{root}/{name}/run_id={run_id}") for name, df in outputs.items()}))
+    last = publish_history(spark, root).agg(F.coalesce(F.max("run_no"), F.lit(0))).first()[0]
+    rows = [(last + 1, run_id, year, snapshot, month_end, name, written[name].count()) for name in PUBLISHED_TABLES]
+    record = spark.createDataFrame(rows, HISTORY)
+    record.coalesce(1).write.mode("append").parquet(f"{root}/history")
+    return record.select("table_name", "row_count")
+
+
+def publish_history(spark: SparkSession, publish_dir: str) -> DataFrame:
+    """Every published run and table; ``replaced_by`` is the next run with the same parameters."""
+    path = f"{publish_dir.rstrip('/')}/history"
+    runs = spark.read.schema(HISTORY).parquet(path) if exists(spark, path) else spark.createDataFrame([], HISTORY)
+    same = Window.partitionBy("year_num", "snapshot", "month_end", "table_name").orderBy("run_no")
+    return runs.withColumn("replaced_by", F.lead("run_no").over(same))
+
+
+def published_table(spark: SparkSession, publish_dir: str, name: str) -> DataFrame:
+    """Rows of one published table from all current runs, with each run's parameters."""
+    current = publish_history(spark, publish_dir).where((F.col("table_name") == name) & F.col("replaced_by").isNull())
+    runs = current.select("run_id", "year_num", "snapshot", "month_end").collect()
+    rows = None
+    for run in runs:
+        table = spark.read.parquet(f"{publish_dir.rstrip('/')}/{name}/run_id={run.run_id}").select(
+            "*", F.lit(run.year_num).alias("year"), F.lit(run.snapshot).alias("snapshot"), F.lit(run.month_end).alias("month_end"))
+        rows = table if rows is None else rows.unionByName(table, allowMissingColumns=True)
+    if rows is None:
+        raise ValueError(f"{publish_dir} has no published {name}")
+    return rows
 
 
 def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +142,17 @@ def report_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_report(spark, data_dir, run_folder(spark, "report_publish"))
 
 
+DEFAULT_RUNS = ((2025, DEFAULT_SNAPSHOT, 12), (2024, DEFAULT_SNAPSHOT, 6), (2025, DEFAULT_SNAPSHOT, 12))
+
+
+def report_publish_history(spark: SparkSession, data_dir: str, runs: Sequence[tuple[int, str, int]] = DEFAULT_RUNS) -> DataFrame:
+    """Publish some runs in order into a new publishing folder and return their history."""
+    folder = run_folder(spark, "report_publish_history")
+    for year, snapshot, month_end in runs:
+        publish_report(spark, data_dir, folder, year, snapshot, month_end)
+    return publish_history(spark, folder).drop("run_id")
+
+
 def ingest_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate forecast lines; write the validated table and the quarantine; return the former."""
     out = (output_dir or run_folder(spark, "forecast_ingest")).rstrip("/")
@@ -151,3 +179,21 @@ def ingest_plan(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAP
     usable, quarantine = pl.plan_ingest(pl.snapshot_lines(lines, snapshot, year))
     sinks.write_table(quarantine, f"{out}/quarantine")
     return sinks.write_and_read(spark, usable, f"{out}/plan_lines")
+
+
+def ingest_forecast_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate the lines of all forecast CSV files; write them and the quarantine; return the former."""
+    out = (output_dir or run_folder(spark, "forecast_csv_ingest")).rstrip("/")
+    lines = csv.parse_sheets(tables.read_optional_table(spark, data_dir, "forecast_files"), "grp string, month_label string, typed string")
+    valid, quarantine = fc.typed_forecast_ingest(lines)
+    sinks.write_table(quarantine, f"{out}/quarantine")
+    return sinks.write_and_read(spark, valid, f"{out}/forecast")
+
+
+def ingest_mapping_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate the mapping typed as a CSV sheet; write the usable mappings and the quarantine."""
+    out = (output_dir or run_folder(spark, "mapping_csv_ingest")).rstrip("/")
+    lines = csv.parse_sheets(tables.read_table(spark, data_dir, "mapping_sheet"), "nature string, grp string, flow string")
+    valid, quarantine = mp.mapping_ingest(lines)
+    sinks.write_table(quarantine, f"{out}/quarantine")
+    return sinks.write_and_read(spark, valid, f"{out}/mapping")

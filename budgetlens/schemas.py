@@ -71,6 +71,28 @@ CUBE_EXPORT = T.StructType([T.StructField(name, T.StringType()) for name in (
     "entity_caption", "revision_caption", "unit_caption", "project_caption", "action_caption",
     "nature_code_caption", "nature_caption", "year_caption", "month_caption", "adjusted_value")])
 
+UNIT_POSTINGS = T.StructType([
+    T.StructField("posting_id", T.LongType()),
+    T.StructField("entity_id", T.IntegerType()),
+    T.StructField("posting_date", T.DateType()),
+    T.StructField("org_unit", T.StringType()),
+    T.StructField("action_name", T.StringType()),
+    T.StructField("level1", T.StringType()),
+    T.StructField("level3", T.StringType()),
+    T.StructField("level4", T.StringType()),
+    T.StructField("amount", MONEY),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+
+FORECAST_FILES = T.StructType([
+    T.StructField("file_id", T.LongType()),
+    T.StructField("entity_id", T.IntegerType()),
+    T.StructField("flow", T.StringType()),
+    T.StructField("content", T.StringType()),
+])
+
+MAPPING_SHEET = T.StructType([T.StructField("content", T.StringType())])
+
 TABLES = {
     "ledger_postings": LEDGER,
     "expense_plan": EXPENSE_PLAN,
@@ -78,4 +100,7 @@ TABLES = {
     "nature_mapping": NATURE_MAPPING,
     "forecast_lines": FORECAST_LINES,
     "cube_export": CUBE_EXPORT,
+    "unit_postings": UNIT_POSTINGS,
+    "forecast_files": FORECAST_FILES,
+    "mapping_sheet": MAPPING_SHEET,
 }

@@ -1,19 +1,18 @@
-"""Output sinks: report tables written as Parquet, whole or per run."""
+"""Output sinks: report tables written as Parquet."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a Parquet table at ``path``, replacing what was there.
 
-    Spark writes into a staging area and commits at the end of the job, so a
-    failed write leaves no half table behind it.
+    The former table is gone once writing starts, so a failed write leaves none;
+    where readers need one at all times, write to a new folder instead, as the
+    published report tables do (:mod:`budgetlens.plans.publish`).
     """
     df.write.mode("overwrite").parquet(path)
 
@@ -35,34 +34,3 @@ def write_all(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]],
     with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
         futures = {name: pool.submit(write_and_read, spark, df, path) for name, (df, path) in tables.items()}
         return {name: future.result() for name, future in futures.items()}
-
-
-def publish_run(df: DataFrame, path: str, tags: dict[str, object]) -> None:
-    """Publish one run's rows into a table shared by runs, replacing only that run's earlier rows.
-
-    The run's tags become partition columns, and the table is written with
-    dynamic partition overwrite: only the partitions this run writes are
-    replaced, other runs' partitions stay. Spark swaps the partitions in at job
-    commit, so if the run fails the previous output stays readable.
-    """
-    tagged = df.select(*df.columns, *[F.lit(v).alias(k) for k, v in tags.items()])
-    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*tags).parquet(path))
-
-
-def read_run(spark: SparkSession, path: str, schema: T.StructType, tags: dict[str, object]) -> DataFrame:
-    """Rows of one run of a published table (partition pruning on the run's tags)."""
-    fields = list(schema.fields) + [T.StructField(k, _tag_type(v)) for k, v in tags.items()]
-    df = spark.read.schema(T.StructType(fields)).parquet(path)
-    cond = F.lit(True)
-    for k, v in tags.items():
-        cond = cond & (F.col(k) == F.lit(v))
-    return df.where(cond)
-
-
-def _tag_type(value: object) -> T.DataType:
-    if isinstance(value, bool):
-        return T.BooleanType()
-    if isinstance(value, int):
-        return T.IntegerType()
-    return T.StringType()

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from budgetlens.session import run_folder
+from budgetlens.sources.tables import table_path
 from budgetlens.streaming.ledger import LedgerState, run_ledger_stream
-
-LEDGER_FILE = "ledger_postings.parquet"
+from budgetlens.streaming.versions import is_folder
 
 
 def _stream(spark: SparkSession, data_dir: str, state_root: str | None) -> LedgerState:
     root = (state_root or run_folder(spark, "ledger_stream")).rstrip("/")
-    return run_ledger_stream(spark, data_dir, f"{root}/state", f"{root}/checkpoint", file_glob=LEDGER_FILE)
+    ledger = table_path(data_dir, "ledger_postings")
+    folder, files = (ledger, "*.parquet") if is_folder(spark, ledger) else (data_dir, ledger.rpartition("/")[2])
+    return run_ledger_stream(spark, folder, f"{root}/state", f"{root}/checkpoint", file_glob=files)
 
 
 def ledger_merge(spark: SparkSession, data_dir: str, state_root: str | None = None) -> DataFrame:

@@ -6,11 +6,13 @@ newest load wins) and turned into signed changes of the actuals: a restated
 posting takes its old amount out of its old cell and puts the new amount into
 its new cell, so late loads and restatements update past months.
 
-State lives in versioned tables in the shared folder, one version per
-micro-batch, written by ``foreachBatch``. The stream's checkpoint records
-which files each batch read; after a stop the query restarts from there, and
-a batch that is replayed rebuilds the same version from the same inputs, so
-nothing is lost or counted twice.
+Each batch writes only what it changed: the new and the former version of the
+postings it touched, and the signed changes of the actuals. Every ``FOLD_EVERY``
+batches these are folded into a whole current ledger and whole actuals, so the
+work of a batch follows its own size. The stream's checkpoint records which
+files each batch read; after a stop the query restarts from there, and a batch
+that is replayed writes the same changes again, so nothing is lost or counted
+twice.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ ACTUALS = T.StructType([
     T.StructField("postings", T.LongType()),
 ])
 
+CHANGED = T.StructType([T.StructField("new", LEDGER), T.StructField("old", LEDGER)])
+FOLD_EVERY = 10
+
 
 def merge_loads(current: DataFrame, loads: DataFrame) -> DataFrame:
     """The current ledger after ``loads``: per posting the load with the greatest ``loaded_at``.
@@ -54,86 +59,107 @@ def _cell_rows(postings: DataFrame, sign: int) -> DataFrame:
         (F.col("amount") * sign).cast(TOTAL).alias("actual"), F.lit(sign).cast("long").alias("postings"))
 
 
-def changed_postings(current: DataFrame, loads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Postings that ``loads`` change: their new version and the version held before (if any).
+def changed_postings(current: DataFrame, loads: DataFrame) -> DataFrame:
+    """Postings that ``loads`` change: ``new`` and ``old`` hold their new and former version.
 
-    Only postings whose newest load in the batch is newer than the version
-    held change anything. The held versions are found by semi-joining the
-    current ledger to the batch's posting ids, so the state is filtered, not
-    shuffled, when the batch is small enough to broadcast.
+    Only postings whose newest load in the batch is newer than the version held
+    change anything; ``old`` is null for a posting not seen before. The held
+    versions are found by semi-joining the current ledger to the batch's posting
+    ids, so the state is filtered, not shuffled, when the batch is small enough
+    to broadcast.
     """
     newest = lg.current_postings(loads)
     ids = newest.select(F.col("posting_id").alias("_batch_id"))
     touched = current.join(ids, F.col("posting_id") == F.col("_batch_id"), "left_semi")
-    held = touched.select(*[F.col(c).alias(f"old_{c}") for c in current.columns])
-    joined = newest.join(held, F.col("posting_id") == F.col("old_posting_id"), "left")
-    changed = joined.where(F.col("old_loaded_at").isNull() | (F.col("loaded_at") > F.col("old_loaded_at")))
-    added = changed.select(*current.columns)
-    removed = (changed.where(F.col("old_posting_id").isNotNull())
-               .select(*[F.col(f"old_{c}").alias(c) for c in current.columns]))
-    return added, removed
-
+    new = newest.select(F.struct(*LEDGER.names).alias("new"))
+    old = touched.select(F.struct(*LEDGER.names).alias("old"))
+    joined = new.join(old, F.col("new.posting_id") == F.col("old.posting_id"), "left")
+    return joined.where(F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at")))
 
-def actual_changes(current: DataFrame, loads: DataFrame) -> DataFrame:
-    """Signed changes of the actuals that ``loads`` cause against the ``current`` ledger.
 
-    A changed posting's old version is subtracted from its cell and its new
-    version added to its cell.
-    """
-    added, removed = changed_postings(current, loads)
-    return _cell_rows(added, 1).unionByName(_cell_rows(removed, -1))
+def actual_changes(changed: DataFrame) -> DataFrame:
+    """Signed changes of the actuals: former versions leave their cells, new ones enter theirs."""
+    return _cell_rows(changed.select("new.*"), 1).unionByName(
+        _cell_rows(changed.where(F.col("old").isNotNull()).select("old.*"), -1))
 
 
-def apply_changes(actuals: DataFrame, changes: DataFrame) -> DataFrame:
-    """Actuals after adding signed changes; a cell left without postings disappears."""
-    summed = (actuals.unionByName(changes).groupBy(*CELL_KEYS)
-              .agg(F.sum("actual").cast(TOTAL).alias("actual"), F.sum("postings").alias("postings")))
-    return summed.where(F.col("postings") > 0)
+def summed_changes(changes: DataFrame) -> DataFrame:
+    """Signed changes added up per cell."""
+    return changes.groupBy(*CELL_KEYS).agg(
+        F.sum("actual").cast(TOTAL).alias("actual"), F.sum("postings").alias("postings"))
 
 
 class LedgerState:
-    """The versioned current ledger and actuals under one state folder."""
+    """The current ledger and actuals under one state folder.
+
+    ``changed`` and ``cells`` hold what each batch changed, ``current`` and
+    ``actuals`` the whole tables after the batches that were folded.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def batches(self) -> list[int]:
+        """Numbers of the batches taken in; a batch counts once its cells are committed."""
+        return versions.committed_versions(self.spark, self.root, "cells")
+
+    def _since(self, before: int | None) -> tuple[int | None, list[int]]:
+        """The newest folded batch, and the batches after it, all below ``before``."""
+        folded = versions.latest_before(self.spark, self.root, "actuals", before)
+        return folded, [x for x in self.batches() if (folded is None or x > folded) and (before is None or x < before)]
+
     def current(self, before: int | None = None) -> DataFrame:
-        path = self.current_path(before)
-        if path is None:
-            return self.spark.createDataFrame([], LEDGER)
-        return lg.read_current_ledger(self.spark, path)
+        """One row per posting: the newest load seen."""
+        folded, later = self._since(before)
+        if folded is None:
+            held = self.spark.createDataFrame([], LEDGER)
+        else:
+            held = lg.read_current_ledger(self.spark, versions.version_path(self.root, "current", folded))
+        if not later:
+            return held
+        changed = self.spark.read.schema(CHANGED).parquet(*[versions.version_path(self.root, "changed", x) for x in later])
+        return merge_loads(held, changed.select("new.*"))
 
-    def current_path(self, before: int | None = None) -> str | None:
-        """Folder of the newest committed current ledger, partitioned by posting year and month.
+    def actuals(self, before: int | None = None) -> DataFrame:
+        """Actuals per cell; a cell left without postings disappears."""
+        folded, later = self._since(before)
+        held = versions.read_version(self.spark, self.root, "actuals", ACTUALS, folded)
+        if not later:
+            return held
+        cells = self.spark.read.schema(ACTUALS).parquet(*[versions.version_path(self.root, "cells", x) for x in later])
+        return summed_changes(held.unionByName(cells)).where(F.col("postings") > 0)
+
+    def fold(self) -> int | None:
+        """Write the whole current ledger and actuals as of the newest batch, unless that is done."""
+        folded, later = self._since(None)
+        if not later:
+            return folded
+        lg.write_current_ledger(self.current(), versions.version_path(self.root, "current", later[-1]))
+        versions.write_version(self.actuals(), self.root, "actuals", later[-1])
+        return later[-1]
+
+    def current_path(self) -> str | None:
+        """Folder of the whole current ledger, partitioned by posting year and month.
 
         Reports can read it with ``BudgetInputs.from_dir(..., current_ledger=path)``.
         """
-        v = versions.latest_before(self.spark, self.root, "actuals", before)
-        return None if v is None else versions.version_path(self.root, "current", v)
-
-    def actuals(self, before: int | None = None) -> DataFrame:
-        v = versions.latest_before(self.spark, self.root, "actuals", before)
-        return versions.read_version(self.spark, self.root, "actuals", ACTUALS, v)
+        folded = self.fold()
+        return None if folded is None else versions.version_path(self.root, "current", folded)
 
     def apply_batch(self, loads: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch into version ``batch_id``, from the newest version before it.
-
-        The current ledger is written first and the actuals last: a version
-        counts once its actuals are committed, so a batch stopped half way is
-        simply redone.
-        """
+        """Take in one micro-batch. The newest batch may be given again; an older one is refused,
+        as it comes from a checkpoint that does not belong to this state."""
+        done = self.batches()
+        if done and batch_id < done[-1]:
+            raise ValueError(f"{self.root} holds batches up to {done[-1]}, but the stream's checkpoint is at batch {batch_id}: "
+                             "use the checkpoint that filled this state folder, or a new state folder")
         loads = loads.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER.fields])
-        current = self.current(before=batch_id)
-        actuals = self.actuals(before=batch_id)
-        added, removed = changed_postings(current, loads)
-        # Untouched postings keep their rows and their month folders; only changed ones move.
-        kept = current.join(added.select(F.col("posting_id").alias("_changed_id")),
-                            F.col("posting_id") == F.col("_changed_id"), "left_anti")
-        lg.write_current_ledger(kept.unionByName(added), versions.version_path(self.root, "current", batch_id),
-                                balance=False)
-        changes = _cell_rows(added, 1).unionByName(_cell_rows(removed, -1))
-        versions.write_version(apply_changes(actuals, changes), self.root, "actuals", batch_id)
+        versions.write_version(changed_postings(self.current(before=batch_id), loads), self.root, "changed", batch_id)
+        changed = versions.read_version(self.spark, self.root, "changed", CHANGED, batch_id)
+        versions.write_version(summed_changes(actual_changes(changed)), self.root, "cells", batch_id)
+        if len(self._since(None)[1]) >= FOLD_EVERY:
+            self.fold()
 
 
 def run_ledger_stream(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str,
@@ -142,9 +168,12 @@ def run_ledger_stream(spark: SparkSession, source_dir: str, state_root: str, che
 
     Run it again later, with the same state folder and checkpoint, to take in
     the files added since; schedule it, or use a processing-time trigger, to
-    keep the actuals current.
+    keep the actuals current. A state folder belongs to the checkpoint that
+    filled it; with another one the run fails before it changes anything.
     """
     state = LedgerState(spark, state_root)
+    if len(state.batches()) > 1 and not versions.exists(spark, f"{checkpoint.rstrip('/')}/metadata"):
+        raise ValueError(f"{state_root} was filled under another checkpoint than {checkpoint}")
     reader = spark.readStream.schema(LEDGER).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -19,6 +19,16 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def committed_versions(spark: SparkSession, root: str, table: str) -> list[int]:
     """Committed version numbers of ``table``, ascending."""
     fs, base, jvm = _fs(spark, f"{root.rstrip('/')}/{table}")

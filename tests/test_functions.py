@@ -101,3 +101,31 @@ def test_final_value_rule(spark, planned, actual, forecast, expected):
     row = spark.createDataFrame([(planned, actual, forecast)], "p int, a int, f int")
     got = row.select(final_value(F.col("p"), F.col("a"), F.col("f"))).collect()[0][0]
     assert math.isclose(float(got), expected)
+
+
+def test_text_that_is_no_plain_number_has_no_month(spark):
+    from budgetlens.functions.months import whole_number
+    rows = spark.createDataFrame([(x,) for x in ("3d", "5f", "0x1p2", "1.5", "01", "1.0", " 7 ", "1e1")], "t string")
+    assert [r.n for r in rows.select(whole_number("t").alias("n")).collect()] == [None, None, None, None, 1, 1, 7, 10]
+
+
+def test_cutoffs_count_months_below_one(spark):
+    from budgetlens.operators.summary import kpi_by_cutoff
+    cells = spark.createDataFrame([("revenue", 0, 5), ("revenue", 1, 7), ("expense", 13, 9)], "flow string, month_num int, final_value int")
+    found = {r.month_end: float(r.revenue_total) for r in kpi_by_cutoff(spark, cells).collect()}
+    assert found == dict.fromkeys(range(1, 13), 12.0)
+
+
+def test_missing_groups_get_the_most_frequent_group_of_their_account(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from budgetlens.operators.analysis import missing_group_suggestions
+    from budgetlens.schemas import LEDGER
+    # made up for this test
+    day, load = dt.date(2025, 3, 1), dt.datetime(2025, 3, 2)
+    rows = [(i, 1, day, "DESPESAS", None, grp, acc, 5, None, load) for i, (grp, acc) in enumerate(
+        [("b", "x"), ("B ", "X"), ("a", "x"), ("a", "y"), ("b", "y"), (None, "x "), (None, "y"), (None, "z")])]
+    ledger = spark.createDataFrame([dict(zip(LEDGER.names, (*r[:7], Decimal(5), *r[8:]))) for r in rows + rows[:1]], LEDGER)
+    found = {r.posting_id: (r.suggested_grp, r.votes) for r in missing_group_suggestions(ledger, 2025).collect()}
+    assert found == {5: ("B", 2), 6: ("A", 1), 7: (None, 0)}

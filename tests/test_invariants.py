@@ -111,10 +111,14 @@ def test_learned_forecast_matches_brute_force_and_beats_zero(spark, sf_dir):
     year, cutoff, history = 2025, 6, 3
     pred = {(r.entity_id, r.flow, r.grp, r.month_num): float(r.predicted)
             for r in jobs.learned_month_forecast(spark, sf_dir, year, cutoff, history).collect()}
-    monthly = lg.actuals_by_year(tables.ledger(spark, sf_dir), year - history, year, by=["entity_id"]).collect()
-    series = defaultdict(dict)
-    for r in monthly:
-        series[(r.entity_id, r.flow, r.grp)][(r.year_num, r.month_num)] = float(r.actual)
+    ledger = tables.ledger(spark, sf_dir)
+
+    def cells_of(rows):
+        found = defaultdict(dict)
+        for r in lg.actuals_by_year(rows, year - history, year, by=["entity_id"]).collect():
+            found[(r.entity_id, r.flow, r.grp)][(r.year_num, r.month_num)] = float(r.actual)
+        return found
+    series, later = cells_of(ledger.where("posting_date < '2025-07-01' AND loaded_at < '2025-07-01'")), cells_of(ledger)
     expected = {}
     for key, cells in series.items():
         years = sorted({y for (y, _m) in cells if y < year})
@@ -125,7 +129,7 @@ def test_learned_forecast_matches_brute_force_and_beats_zero(spark, sf_dir):
     assert pred.keys() == expected.keys()
     assert all(abs(pred[k] - expected[k]) <= 0.01 for k in expected)
     # Held-out accuracy: the months after the cutoff were not used; compare with predicting zero.
-    actual_after = {(*key, m): cells.get((year, m), 0.0) for key, cells in series.items()
+    actual_after = {(*key, m): later[key].get((year, m), 0.0) for key in series
                     for m in range(cutoff + 1, 13)}
     mae_model = sum(abs(pred[k] - actual_after[k]) for k in pred) / len(pred)
     mae_zero = sum(abs(actual_after[k]) for k in pred) / len(pred)

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from budgetlens.plans import publish
@@ -63,11 +65,43 @@ def test_publish_replaces_only_its_run(spark, sf_dir, scratch):
     publish.publish_report(spark, sf_dir, target, month_end=6).collect()
     again = {r.table_name: r.row_count for r in publish.publish_report(spark, sf_dir, target, month_end=12).collect()}
     assert first == again and first["kpis"] == 1 and first["matrix_summary"] == 2
-    cells = spark.read.parquet(os.path.join(target, "cells"))
+    cells = publish.published_table(spark, target, "cells")
     per_run = {r.month_end: r["count"] for r in cells.groupBy("month_end").count().collect()}
     assert per_run[12] == first["cells"] and 0 < per_run[6] < per_run[12]
 
 
+def test_failed_or_empty_rerun_of_a_published_run(spark, sf_dir, scratch, monkeypatch):
+    target = os.path.join(scratch, "published")
+    args = (spark, sf_dir, target, 2025, "PLANO 2024-2027 REV 2", 3)
+    before = {r.table_name: r.row_count for r in publish.publish_report(*args).collect()}
+
+    def broken(*_):
+        raise RuntimeError("stopped half way")
+    with monkeypatch.context() as patched:
+        patched.setattr(publish, "budget_report_outputs", broken)
+        with pytest.raises(RuntimeError):
+            publish.publish_report(*args)
+    assert {x: publish.published_table(spark, target, x).count() for x in publish.PUBLISHED_TABLES} == before
+    with monkeypatch.context() as patched:
+        cells = publish.BudgetInputs.cells
+        patched.setattr(publish.BudgetInputs, "cells", lambda self, *a: cells(self, *a).where("flow = 'expense'"))
+        publish.publish_report(*args)
+    assert publish.published_table(spark, target, "matrix_revenue").where("grp <> 'TOTAL GERAL'").count() == 0
+    history = {(r.run_no, r.table_name): r.replaced_by for r in publish.publish_history(spark, target).collect()}
+    assert history[1, "cells"] == 2 and history[2, "cells"] is None and len(history) == 12
+
+
+def test_typed_csv_sheets(spark):
+    from budgetlens.operators.forecast import typed_forecast_ingest
+    from budgetlens.sources.csv import parse_sheets
+    # made up for this test
+    text = '\ufeffGrupo,Mes,Valor\r\n"A, ""b""",jan,742554.0\r\n\r\n x ,FEV,0\n,mar,1\nc,feb,1\nc,mar,"1,5"\nc,mar,'
+    sheets = spark.createDataFrame([(1, 7, "expense", text), (2, 7, "revenue", "Grupo,Mes,Valor")], "file_id long, entity_id int, flow string, content string")
+    valid, quarantine = typed_forecast_ingest(parse_sheets(sheets, "grp string, month_label string, typed string"))
+    assert {(r.grp, r.month_num, float(r.amount)) for r in valid.collect()} == {('A, "B"', 1, 742554.0), ("X", 2, 0.0)}
+    assert sorted(r.reason for r in quarantine.collect()) == ["amount", "amount", "group", "month"]
+
+
 def test_write_and_read_round_trip(spark, scratch):
     df = spark.range(5).select(F.col("id"), F.lit("x").alias("s"))
     back = sinks.write_and_read(spark, df, os.path.join(scratch, "t"))

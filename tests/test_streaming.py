@@ -67,6 +67,32 @@ def test_replayed_batch_changes_nothing(spark, load_files, scratch):
     assert spark_rows(state.current()) == before_current
 
 
+def test_jobs_read_a_ledger_of_several_part_files(spark, odd_dir, scratch):
+    from budgetlens.streaming import jobs
+    spark.read.parquet(f"{odd_dir}/ledger_postings.parquet").repartition(3).write.parquet(f"{scratch}/ledger_postings.parquet")
+    assert_same(jobs.ledger_merge(spark, scratch), LEDGER_MERGE_SQL, odd_dir)
+    assert_same(jobs.ledger_stream_actuals(spark, scratch), LEDGER_STREAM_ACTUALS_SQL, odd_dir)
+
+
+def test_another_checkpoint_is_refused(spark, load_files, scratch):
+    source = os.path.join(scratch, "source")
+    stage_files(load_files, source, 2)
+    run_ledger_stream(spark, source, f"{scratch}/state", f"{scratch}/checkpoint", max_files_per_trigger=1)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        run_ledger_stream(spark, source, f"{scratch}/state", f"{scratch}/other")
+
+
+def test_folding_changes_no_result(spark, load_files, scratch):
+    state = LedgerState(spark, f"{scratch}/state")
+    for i, path in enumerate(load_files):
+        state.apply_batch(spark.read.parquet(path), i)
+        if i == 1:
+            state.fold()
+    before = spark_rows(state.actuals()), spark_rows(state.current())
+    assert state.current_path().endswith(f"v={len(load_files) - 1:012d}")
+    assert (spark_rows(state.actuals()), spark_rows(state.current())) == before
+
+
 def test_merge_ignores_older_loads(spark, load_files):
     batches = [spark.read.parquet(p) for p in load_files]
     forward = merge_loads(merge_loads(batches[0], batches[1]), batches[2].unionByName(batches[3]))
