@@ -22,7 +22,7 @@ from budgetlens.llm.words import mix, runs, split_words
 
 SHINGLE_WORDS = 5
 PERCENT = 80
-FREQUENT = 1 << 20
+FREQUENT = 1 << 18
 COUNTED_AT_ONCE = 4_000_000
 BLOCK_SETS = 1_000
 
@@ -82,8 +82,8 @@ def frequent_shingles(documents: DataFrame, n: int) -> Order:
             yield told()
 
     counts = documents.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toPandas()
-    return Order(top["shingle"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64))
+    top = counts.orderBy(F.desc("n"), "shingle").limit(FREQUENT).toArrow()
+    return Order(top["shingle"].to_numpy().view(np.uint64), top["n"].to_numpy())
 
 
 def prefix_length(size: int, percent: int) -> int:
@@ -133,6 +133,8 @@ class PrefixTree:
             node, shared, depth = stack.pop()
             if not node.children and all(self.find(x) == self.find(new) for x in node.ends):
                 continue
+            if not node.children and not self._possible(node.part, keys, shared, depth):
+                continue
             shared += _overlap(node.part, keys)
             depth += len(node.part)
             for item in node.ends:
@@ -147,6 +149,15 @@ class PrefixTree:
         self._insert(keys, new)
         return found
 
+    def _possible(self, part: np.ndarray, keys: np.ndarray, shared: int, depth: int) -> bool:
+        """Whether the last part of a set can bring it to the threshold, judged by its rarest n-grams."""
+        needed = -(-self.percent * (len(keys) + depth + len(part)) // (100 + self.percent))
+        spare = shared + min(len(part), len(keys) - shared) - needed
+        if spare < 0:
+            return False
+        first = part[:2 * spare + 8]
+        return len(first) - _overlap(first, keys) <= shared + len(part) - needed
+
     def _insert(self, keys: np.ndarray, item: int) -> None:
         node, rest, size = self.root, keys, len(keys)
         while True:

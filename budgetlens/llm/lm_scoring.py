@@ -23,7 +23,8 @@ from budgetlens.llm.words import mix, runs, split_words
 STEP = 1.5
 PROBES = 3
 MAX_BITS = 1 << 28
-KNOWN_WORDS = 1 << 20
+LEAST_BITS = 22
+KNOWN_WORDS = 1 << 19
 SEGMENT_TOKENS = 2_000_000
 COUNTED_AT_ONCE = 4_000_000
 PRIOR = 200.0
@@ -120,12 +121,12 @@ def word_counts(documents: DataFrame) -> DataFrame:
 def build_filter(documents: DataFrame, total: int, max_bits: int = MAX_BITS) -> CountFilter:
     """Count words and word pairs of all texts and enter them in a filter.
 
-    The filter has about one bit and a half per token, ``max_bits`` at most. Pairs that occur once
+    The filter has at least one bit and a half per token, and ``max_bits`` at most. Pairs that occur once
     are left out, as the model takes them for unseen. If the rest would fill more than half of
     a segment's bits, the rarest n-grams of that segment are left out too.
     """
     segments = 1 << max(0, min(16, int(np.ceil(np.log2(max(total, 1) / SEGMENT_TOKENS)))))
-    width = max(1 << 10, min(max_bits, 1 << int(np.ceil(np.log2(max(total, 1) * 1.5)))) // segments)
+    width = min(max_bits, 1 << max(LEAST_BITS, int(np.ceil(np.log2(max(total, 1) * 1.5))))) // segments
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, counts in _counted(batches, lambda sequence: np.concatenate([sequence & ~PAIR, bigrams(sequence) | PAIR])):
@@ -199,8 +200,8 @@ def train(documents: DataFrame, known_words: int = KNOWN_WORDS, max_bits: int =
     """
     vocabulary = stored(word_counts(documents), "vocabulary")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = vocabulary.orderBy(F.desc("n"), "word").limit(known_words).toPandas()
-    words, counts = common["word"].to_numpy(np.int64).view(np.uint64), common["n"].to_numpy(np.int64)
+    common = vocabulary.orderBy(F.desc("n"), "word").limit(known_words).toArrow()
+    words, counts = common["word"].to_numpy().view(np.uint64), common["n"].to_numpy()
     order = np.argsort(words)
     return Model(build_filter(documents, total, max_bits), int(total), int(distinct), words[order], counts[order], prior), vocabulary
 

@@ -53,9 +53,9 @@ def assign_shards(documents: DataFrame, shards: int = 8, bundles: int = BUNDLES)
     split = measured.join(F.broadcast(heavy), F.col("_key") == F.col("_heavy"), "left").withColumn(
         "_bundle", F.pmod(F.when(F.col("_heavy").isNull(), F.xxhash64("_key")).otherwise(F.xxhash64("_key", "doc_id")), F.lit(bundles))
     ).drop("_heavy", "_key")
-    sums = split.groupBy("_bundle").agg(*resources).orderBy("_bundle").toPandas()
-    places = place_groups(sums[["size", "tokens", "rows"]].to_numpy(float), shards)
+    sums = split.groupBy("_bundle").agg(*resources).orderBy("_bundle").toArrow()
+    places = place_groups(np.column_stack([sums[x].to_numpy() for x in ("size", "tokens", "rows")]).astype(float), shards)
     plan = documents.sparkSession.createDataFrame(
-        [(int(b), int(s)) for b, s in zip(sums["_bundle"], places)], "_of long, shard int")
+        [(int(b), int(s)) for b, s in zip(sums["_bundle"].to_numpy(), places)], "_of long, shard int")
     placed = split.join(F.broadcast(plan), F.col("_bundle") == F.col("_of")).drop("_of", "_bundle")
     return running_total(placed, "shard", "doc_id", F.lit(1).cast("long"), "slot", total["_rows"])

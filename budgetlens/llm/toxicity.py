@@ -62,7 +62,7 @@ class Lexicon:
     weights: dict[str, float]
     exceptions: set[str] = field(default_factory=set)
     slope: float = 1.0
-    intercept: float = 0.0
+    intercept: float = -3.0
 
     def __post_init__(self) -> None:
         import ahocorasick
@@ -180,9 +180,9 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, exceptions: Iterable[
         for batch in batches:
             yield pa.RecordBatch.from_arrays([pa.array([lexicon.rate(x.as_py()) for x in batch.column(0)], pa.float64()), batch.column(1)], ["rate", "bad"])
 
-    seen = sample.mapInArrow(rates, "rate double, bad boolean").toPandas()
+    seen = sample.mapInArrow(rates, "rate double, bad boolean").toArrow()
     if toxic:
-        lexicon.slope, lexicon.intercept = calibrate(seen["rate"].to_numpy(float), seen["bad"].to_numpy(float))
+        lexicon.slope, lexicon.intercept = calibrate(seen["rate"].to_numpy(), seen["bad"].to_numpy().astype(float))
     return lexicon
 
 
