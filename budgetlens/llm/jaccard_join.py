@@ -25,6 +25,8 @@ PERCENT = 80
 FREQUENT = 1 << 18
 COUNTED_AT_ONCE = 4_000_000
 BLOCK_SETS = 1_000
+#: One further n-gram is looked at for so many in a set.
+FURTHER = 50
 
 
 class Order:
@@ -87,8 +89,12 @@ def frequent_shingles(documents: DataFrame, n: int) -> Order:
 
 
 def prefix_length(size: int, percent: int) -> int:
-    """How many first n-grams two similar sets are sure to share one of."""
-    return size - -(-percent * size // 100) + 1
+    """How many first n-grams of a set are looked at.
+
+    Similar sets share one n-gram at least within the first ``size`` less ``percent`` of it, plus
+    one. Each further n-gram in both prefixes is one more that they are sure to share.
+    """
+    return size - -(-percent * size // 100) + 1 + size // FURTHER
 
 
 def set_key(keys: np.ndarray) -> int:
@@ -207,15 +213,24 @@ def shingle_sets(documents: DataFrame, order: Order, n: int, percent: int) -> Da
     return documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id long, prefix array<long>")
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
+def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """Which sets meet in which block: ``hub``, ``part``, ``other`` and ``set_id``.
 
-    The sets with a certain n-gram in their prefix meet at the smallest of them, their hub. A
-    hub with many sets deals them out to parts, and each pair of parts is a block of its own.
+    A set that shares fewer n-grams with others than it is sure to share with a similar one
+    (see ``prefix_length``) meets none. The others with a certain n-gram in their prefix meet at
+    the smallest of them, their hub. A hub with many sets deals them out to parts, and each pair
+    of parts is a block of its own.
     """
-    postings = sets.where("prefix IS NOT NULL").select("set_id", F.explode("prefix").alias("shingle"))
-    hubs = postings.groupBy(F.col("shingle").alias("of")).agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    members = stored(postings.join(hubs, F.col("shingle") == F.col("of")).select("hub", "set_id").distinct(), "join-members")
+    def with_hubs(postings: DataFrame) -> DataFrame:
+        hubs = postings.groupBy(F.col("shingle").alias("of")).agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
+        return postings.join(hubs.where("hub < last"), F.col("shingle") == F.col("of")).select("shingle", "set_id", "hub")
+
+    chosen = sets.where("prefix IS NOT NULL")
+    shared = stored(with_hubs(chosen.select("set_id", F.explode("prefix").alias("shingle"))).drop("hub").distinct(), "shared-shingles")
+    sizes = chosen.groupBy(F.col("set_id").alias("_set")).agg(F.max("n_shingles").alias("_size"))
+    enough = shared.groupBy(F.col("set_id").alias("_of")).count().join(sizes, F.col("_of") == F.col("_set")).where(
+        F.col("count") > F.floor(F.col("_size") * percent / (100 * FURTHER))).select("_of")
+    members = stored(with_hubs(shared.join(enough, F.col("set_id") == F.col("_of"), "left_semi")).select("hub", "set_id").distinct(), "join-members")
     parts = members.groupBy(F.col("hub").alias("of")).agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     dealt = members.join(parts, F.col("hub") == F.col("of")).select("hub", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
@@ -239,7 +254,7 @@ def similar_documents(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int
     order = frequent_shingles(documents, n)
     shared = documents.sparkSession.sparkContext.broadcast(order)
     sets = stored(shingle_sets(documents, order, n, percent), "shingle-sets")
-    blocks = _blocks(sets)
+    blocks = _blocks(sets, percent)
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, block, tree, members = shared.value, None, None, []
