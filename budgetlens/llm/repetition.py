@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from budgetlens.llm.words import Words, mix, runs, split_words
 
 #: Largest share of a text's word characters that may lie inside repeated n-grams, by n-gram length.
-NGRAM_LIMITS = {5: 0.15, 7: 0.13, 10: 0.10}
-LINE_LIMIT = 0.20
+NGRAM_LIMITS = {5: 0.35, 7: 0.33, 10: 0.30}
+LINE_LIMIT = 0.30
 LEAST_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
