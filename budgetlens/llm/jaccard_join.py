@@ -222,6 +222,8 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     of parts is a block of its own.
     """
     def with_hubs(postings: DataFrame) -> DataFrame:
+        # Both sides of the join read the same shuffled rows, so these are written once.
+        postings = postings.repartition("shingle")
         hubs = postings.groupBy(F.col("shingle").alias("of")).agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last"))
         return postings.join(hubs.where("hub < last"), F.col("shingle") == F.col("of")).select("shingle", "set_id", "hub")
 
