@@ -213,6 +213,21 @@ def shingle_sets(documents: DataFrame, order: Order, n: int, percent: int) -> Da
     return documents.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, set_id long, prefix array<long>")
 
 
+def _without_covered(members: DataFrame) -> DataFrame:
+    """Leave out the hubs whose sets all meet at a larger hub anyway.
+
+    Each hub is itself one of its sets, so it is compared with the largest hub that it belongs to.
+    """
+    sizes = members.groupBy(F.col("hub").alias("of")).agg(F.count("*").alias("size"))
+    largest = members.join(sizes, F.col("hub") == F.col("of")).groupBy(F.col("set_id").alias("_of")).agg(
+        F.max_by("hub", F.struct("size", "hub")).alias("within"))
+    inner = members.join(largest, F.col("hub") == F.col("_of")).where("within != hub").select("hub", "set_id", "within")
+    outer = members.select(F.col("hub").alias("_hub"), F.col("set_id").alias("_set"))
+    alone = inner.join(outer, (F.col("within") == F.col("_hub")) & (F.col("set_id") == F.col("_set")), "left_anti").select(F.col("hub").alias("_alone"))
+    covered = inner.select("hub").distinct().join(alone, F.col("hub") == F.col("_alone"), "left_anti").select(F.col("hub").alias("_covered"))
+    return stored(members.join(covered, F.col("hub") == F.col("_covered"), "left_anti"), "join-members")
+
+
 def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     """Which sets meet in which block: ``hub``, ``part``, ``other`` and ``set_id``.
 
@@ -233,6 +248,7 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     enough = shared.groupBy(F.col("set_id").alias("_of")).count().join(sizes, F.col("_of") == F.col("_set")).where(
         F.col("count") > F.floor(F.col("_size") * percent / (100 * FURTHER))).select("_of")
     members = stored(with_hubs(shared.join(enough, F.col("set_id") == F.col("_of"), "left_semi")).select("hub", "set_id").distinct(), "join-members")
+    members = _without_covered(members)
     parts = members.groupBy(F.col("hub").alias("of")).agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("set_id"), F.col("parts")).cast("int")
     dealt = members.join(parts, F.col("hub") == F.col("of")).select("hub", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("with"))
@@ -275,7 +291,8 @@ def similar_documents(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     owners = sets.where("prefix IS NOT NULL").groupBy(F.col("set_id").alias("of")).agg(F.min("doc_id").alias("_id"))
-    wanted = blocks.select("set_id").distinct().join(owners, F.col("set_id") == F.col("of")).select("of", "_id")
+    # As a written table it has a known size, so Spark can send it to the texts while it is small.
+    wanted = stored(blocks.select("set_id").distinct().join(owners, F.col("set_id") == F.col("of")).select("of", "_id"), "join-texts")
     texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).select("of", "text")
     met = blocks.join(texts, F.col("set_id") == F.col("of")).select("hub", "part", "other", "set_id", "text")
     ordered = met.repartition("hub", "part", "other").sortWithinPartitions("hub", "part", "other", "set_id")
