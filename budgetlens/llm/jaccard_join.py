@@ -292,9 +292,8 @@ def similar_documents(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int
 
     owners = sets.where("prefix IS NOT NULL").groupBy(F.col("set_id").alias("of")).agg(F.min("doc_id").alias("_id"))
     # As a written table it has a known size, so Spark can send it to the texts while it is small.
-    wanted = stored(blocks.select("set_id").distinct().join(owners, F.col("set_id") == F.col("of")).select("of", "_id"), "join-texts")
-    texts = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).select("of", "text")
-    met = blocks.join(texts, F.col("set_id") == F.col("of")).select("hub", "part", "other", "set_id", "text")
+    wanted = stored(blocks.join(owners, F.col("set_id") == F.col("of")).select("hub", "part", "other", "set_id", "_id"), "join-texts")
+    met = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).select("hub", "part", "other", "set_id", "text")
     ordered = met.repartition("hub", "part", "other").sortWithinPartitions("hub", "part", "other", "set_id")
     roots = connected_components(ordered.mapInArrow(join, "a long, b long"))
     firsts = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("_first"))
