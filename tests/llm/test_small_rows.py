@@ -227,6 +227,15 @@ def test_model_scores_and_exact_base(documents, rows, empty):
     assert lm_scoring.score_texts(empty, *lm_scoring.train(empty)).count() == 0
 
 
+def test_a_filter_too_large_to_send_loses_no_counts(documents, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SEGMENT_TOKENS", 5000)
+    scores = []
+    for max_bits in (lm_scoring.MAX_BITS, 1 << 12):
+        model, vocabulary = lm_scoring.train(documents, max_bits=max_bits)
+        scores.append(Counter((x.doc_id, x.n_tokens, round(x.score, 6)) for x in lm_scoring.score_texts(documents, model, vocabulary).collect()))
+    assert scores[0] == scores[1]
+
+
 def test_filter_reads_counts_back_within_a_level():
     rng = np.random.default_rng(1)
     keys, counts = rng.integers(0, 1 << 63, 2000, dtype=np.uint64), rng.integers(1, 5000, 2000)
