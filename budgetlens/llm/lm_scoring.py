@@ -153,7 +153,6 @@ def build_filter(documents: DataFrame, total: int, max_bits: int = MAX_BITS) ->
     """Count words and word pairs of all texts and enter them in a filter.
 
     Each segment is as long as its entries need. A filter of more than ``max_bits`` stays a table.
-    Pairs that occur once are left out, as the model takes them for unseen.
     """
     segments = max(1, -(-total // SEGMENT_TOKENS))
 
@@ -169,8 +168,6 @@ def build_filter(documents: DataFrame, total: int, max_bits: int = MAX_BITS) ->
         order = np.argsort(keys)
         keys, first = np.unique(keys[order], return_index=True)
         counts = np.add.reduceat(counts[order].astype(np.int64), first)
-        known = (counts > 1) | (keys & PAIR == 0)
-        keys, counts = keys[known], counts[known]
         part = CountFilter(np.zeros(int(level(counts).sum()) * ENTRY_BITS // 8 + 8, np.uint8), 1)
         part.add(keys, counts)
         return pa.table({"segment": rows["segment"][:1], "size": pa.array([len(part.bits)], pa.int64()), "bits": pa.array([part.bits.tobytes()], pa.binary())})

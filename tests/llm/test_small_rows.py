@@ -236,6 +236,13 @@ def test_a_filter_too_large_to_send_loses_no_counts(documents, monkeypatch):
     assert scores[0] == scores[1]
 
 
+def test_pairs_that_occur_once_are_counted(spark):
+    text = " ".join(f"w{i}" for i in range(500))
+    held = lm_scoring.build_filter(spark.createDataFrame([(text,)], "text string"), 501)
+    sequence, _ = lm_scoring.tokens(pa.array([text]))
+    assert (held.counts(lm_scoring.bigrams(sequence) | lm_scoring.PAIR) >= 1).all()
+
+
 def test_filter_reads_counts_back_within_a_level():
     rng = np.random.default_rng(1)
     keys, counts = rng.integers(0, 1 << 63, 2000, dtype=np.uint64), rng.integers(1, 5000, 2000)
