@@ -40,8 +40,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents' tokens into training windows; one row per piece of a document."""
-    return pack_documents(docs, tokenizer_file())
+    """Pack the documents' tokens into training windows, numbered along the mixture; one row per piece of a document.
+
+    A written table is not read in the order of its rows, so the documents are put in mixed order here again.
+    """
+    return pack_documents(in_mixed_order(docs), tokenizer_file())
 
 
 STAGES = [

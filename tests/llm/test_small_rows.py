@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from budgetlens.llm import (exact_dedup, jaccard_join, lm_scoring, repetition, shard_packing, source_mix, toxicity, warc,
                             wavelet, window_packing)
 from budgetlens.llm.jobs import tokenizer_file
@@ -227,6 +228,18 @@ def test_model_scores_and_exact_base(documents, rows, empty):
     assert lm_scoring.score_texts(empty, *lm_scoring.train(empty)).count() == 0
 
 
+def test_windows_follow_the_mixture_of_a_table_in_several_files(spark, scratch):
+    documents = spark.range(60).select(F.col("id").alias("doc_id"), F.concat(F.col("id"), F.repeat(F.lit(" word"), 5000)).alias("text"),
+                                       F.when(F.col("id") % 4 == 0, "small").otherwise("large").alias("source"))
+    slots = {x.doc_id: x.slot for x in source_mix.mix_sources(documents).collect()}
+    order = sorted(slots, key=slots.get)
+    for part in (order[:3], order[3:15], order[15:]):
+        documents.where(F.col("doc_id").isin(part)).coalesce(1).write.mode("append").parquet(f"{scratch}/mixed")
+    packed = corpus_pipeline.pack(spark, spark.read.parquet(f"{scratch}/mixed"), scratch)
+    first = packed.where("start = 0").orderBy("sequence_id").select("doc_id").collect()
+    assert len(first) == 60 and [slots[x.doc_id] for x in first] == sorted(slots.values())
+
+
 def test_a_filter_too_large_to_send_loses_no_counts(documents, monkeypatch):
     monkeypatch.setattr(lm_scoring, "SEGMENT_TOKENS", 5000)
     scores = []
