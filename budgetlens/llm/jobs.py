@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from budgetlens.llm import (exact_dedup, jaccard_join, lm_scoring, repetition, shard_packing,
-                            source_mix, toxicity, warc, wavelet, window_packing)
+from budgetlens.llm import (exact_dedup, fill_in_middle, jaccard_join, license_scan, lm_scoring, repetition, shard_packing,
+                            source_mix, toxicity, va_clusters, warc, wavelet, window_packing)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -83,3 +83,18 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model, vocabulary = lm_scoring.train(documents.where(~held_out))
     scored = lm_scoring.score_texts(documents, model, vocabulary)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's license phrases and notices."""
+    return license_scan.license_labels(_table(spark, sf_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every usable vector's cluster among sixteen."""
+    return va_clusters.cluster_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def middles_last(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document rearranged to have its middle last, as digests of the new text and of the original rebuilt from it."""
+    return fill_in_middle.with_originals(fill_in_middle.fill_in_middle(_table(spark, sf_dir, "documents")))
