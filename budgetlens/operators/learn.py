@@ -31,7 +31,7 @@ def seasonal_forecast(ledger: DataFrame, year: int, month_end: int, history_year
     validate_month_end(month_end)
     close = F.add_months(F.make_date(F.lit(year), F.lit(month_end), F.lit(1)), 1)
     known = ledger.where((F.col("posting_date") < close) & (F.col("loaded_at") < close))
-    first_year = 1 if history_years is None else year - history_years
+    first_year = None if history_years is None else year - history_years
     monthly = actuals_by_year(known, first_year, year, by=["entity_id"]).select(
         *SERIES, "year_num", "month_num", "actual")
     series = monthly.groupBy(*SERIES).agg(

@@ -104,19 +104,20 @@ def actuals(ledger: DataFrame, year: int, by: Sequence[str] = (),
     return actuals_by_year(ledger, year, year, by, overrides, resolved, summed).drop("year_num")
 
 
-def years_between(date_col: str, first_year: int, last_year: int) -> Column:
-    """``date_col`` falls in years ``first_year`` to ``last_year``, as a range that reaches the scan."""
-    return (F.col(date_col) >= F.lit(dt.date(first_year, 1, 1))) & (
-        F.col(date_col) < F.lit(dt.date(last_year + 1, 1, 1)))
+def years_between(date_col: str, first_year: int | None, last_year: int | None) -> Column:
+    """``date_col`` falls in years ``first_year`` to ``last_year`` (None: no bound), as a range that reaches the scan."""
+    date = F.col(date_col)
+    from_first = date.isNotNull() if first_year is None else date >= F.lit(dt.date(first_year, 1, 1))
+    return from_first if last_year is None else from_first & (date < F.lit(dt.date(last_year + 1, 1, 1)))
 
 
 ACTUAL_COLUMNS = ["posting_date", "level1", "level3", "level4", "amount"]
 
 
-def actuals_by_year(ledger: DataFrame, first_year: int, last_year: int, by: Sequence[str] = (),
+def actuals_by_year(ledger: DataFrame, first_year: int | None, last_year: int | None, by: Sequence[str] = (),
                     overrides: dict[str, str] = REVENUE_GROUP_OVERRIDES, resolved: bool = False,
                     summed: bool = True) -> DataFrame:
-    """Actuals per ``(*by, year_num, flow, grp, month_num)`` for a range of years, in one pass.
+    """Actuals per ``(*by, year_num, flow, grp, month_num)`` for a range of years (None: no bound), in one pass.
 
     Only current postings of those years and of the report classes are
     resolved (see :func:`current_postings`).
