@@ -79,7 +79,8 @@ def license_spans(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHR
     for size in sizes:
         part = _places(known, size, sizes)
         places = part if places is None else places.unionAll(part)
-    hits = rows.join(places, F.col("_window") == F.col("window"))
+    # As a written table the places have a known size, so Spark sends them to the windows and shuffles only what matches.
+    hits = rows.join(stored(places, "license-places"), F.col("_window") == F.col("window"))
     keys = ["doc_id", "text_hash", "template", "whole", "length"]
     votes = hits.groupBy(*keys, (F.col("at") % F.col("n") - F.col("place")).alias("diagonal")).agg(F.collect_set("place").alias("places"))
 
