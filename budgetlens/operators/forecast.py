@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.functions.keys import normalize_key
@@ -70,14 +70,18 @@ def forecast_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, quarantine
 
 
+def typed_amount(text: str) -> Column:
+    """A typed amount as money: a decimal number with a point or none; anything else is null."""
+    return F.when(F.col(text).rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), F.col(text).try_cast("decimal(18,2)"))
+
+
 def typed_forecast_ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Validated lines of typed forecast files and a quarantine with the first failing reason.
 
     Amounts are text: a decimal number with a point or none. Repeated lines are kept.
     """
-    number = F.when(F.col("typed").rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"), F.col("typed").try_cast("decimal(18,2)"))
     decoded = lines.select("file_id", "entity_id", "flow", normalize_key("grp").alias("grp"),
-                           month_label_to_number("month_label").cast("int").alias("month_num"), number.alias("amount"))
+                           month_label_to_number("month_label").cast("int").alias("month_num"), typed_amount("typed").alias("amount"))
     reason = (F.when(F.coalesce(F.length("grp"), F.lit(0)) == 0, "group")
               .when(F.col("month_num").isNull(), "month").when(F.col("amount").isNull(), "amount"))
     tagged = decoded.withColumn("reason", reason)

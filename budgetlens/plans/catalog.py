@@ -80,4 +80,13 @@ JOBS: dict[str, Job] = {
     "forecast_csv_ingest": publish.ingest_forecast_csv,
     "mapping_csv_ingest": publish.ingest_mapping_csv,
     "report_publish_history": publish.report_publish_history,
+    "report_preview_history": jobs.report_preview_history,
+    "unmapped_nature_suggestions": jobs.unmapped_nature_suggestions,
+    "cube_period_aggregate_by_entity_range": jobs.cube_period_aggregate_by_entity_range,
+    "budget_report_from_csv": publish.budget_report_from_csv,
+    "variance_drivers": publish.variance_drivers,
+    "reversal_pairs": publish.reversal_pairs,
+    "unusual_postings": publish.unusual_postings,
+    "plan_spread_to_months": publish.plan_spread_to_months,
+    "live_report_all_years": stream_jobs.live_report_all_years,
 }

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from budgetlens.functions.rules import final_value
 from budgetlens.operators import forecast as fc
 from budgetlens.operators import ledger as lg
 from budgetlens.operators import plan as pl
 from budgetlens.operators.reconcile import Rule, reconcile
-from budgetlens.sources import tables
+from budgetlens.sources import csv, tables
 
 DEFAULT_YEAR = 2025
 DEFAULT_SNAPSHOT = "PLANO 2024-2027 REV 2"
@@ -30,6 +31,8 @@ class BudgetInputs:
     forecast_lines: DataFrame
     ledger_resolved: bool = False
     """True when ``ledger`` is a maintained current ledger (one row per posting)."""
+    relabels: dict[str, str] = field(default_factory=lambda: dict(lg.REVENUE_GROUP_OVERRIDES))
+    """Upper-cased revenue account -> reporting group that replaces its own."""
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str, current_ledger: str | None = None,
@@ -44,11 +47,25 @@ class BudgetInputs:
         return cls(ledger, tables.expense_plan(spark, data_dir), tables.revenue_plan(spark, data_dir),
                    tables.nature_mapping(spark, data_dir), tables.forecast_lines(spark, data_dir), resolved)
 
+    @classmethod
+    def from_sheets(cls, spark: SparkSession, data_dir: str, relabels: dict[str, str] | None = None) -> BudgetInputs:
+        """Ledger and plans of a folder, with the mapping and the forecasts from the CSV texts beside them.
+
+        Every typed line counts, repeated ones too, whichever file of its flow it stands in.
+        """
+        mapping = csv.parse_sheets(tables.read_table(spark, data_dir, "mapping_sheet"), "nature string, grp string, flow string")
+        files = tables.read_optional_table(spark, data_dir, "forecast_files")
+        typed = csv.parse_sheets(files, "grp string, month_label string, typed string", number="line_id")
+        line = F.shiftleft("file_id", 32) + F.col("line_id")
+        forecasts = typed.select(line.alias("line_id"), "entity_id", "flow", "grp", "month_label", fc.typed_amount("typed").alias("amount"))
+        found = cls(tables.ledger(spark, data_dir), tables.expense_plan(spark, data_dir), tables.revenue_plan(spark, data_dir), mapping, forecasts)
+        return found if relabels is None else replace(found, relabels=relabels)
+
     def plan_lines(self) -> DataFrame:
         return pl.stack_plan(self.expense_plan, self.revenue_plan)
 
     def actual_cells(self, year: int, by: Sequence[str] = ()) -> DataFrame:
-        return lg.actuals(self.ledger, year, by, resolved=self.ledger_resolved)
+        return lg.actuals(self.ledger, year, by, self.relabels, self.ledger_resolved)
 
     def planned_cells(self, snapshot: str, year: int, by: Sequence[str] = ()) -> DataFrame:
         return pl.map_plan(pl.snapshot_lines(self.plan_lines(), snapshot, year), self.mapping, by)
@@ -67,6 +84,6 @@ class BudgetInputs:
         for the cells.
         """
         planned = pl.map_plan(pl.snapshot_lines(self.plan_lines(), snapshot, year), self.mapping, by, summed=False)
-        actual = lg.actuals(self.ledger, year, by, resolved=self.ledger_resolved, summed=False).drop("postings")
+        actual = lg.actuals(self.ledger, year, by, self.relabels, self.ledger_resolved, summed=False).drop("postings")
         forecast = fc.forecast_cells(self.forecast_lines, by, summed=False)
         return reconcile(planned, actual, forecast, month_end, by, rule)

@@ -23,10 +23,13 @@ from budgetlens.operators import learn
 from budgetlens.operators import ledger as lg
 from budgetlens.operators import mapping as mp
 from budgetlens.operators import plan as pl
+from budgetlens.operators import previews as pv
 from budgetlens.operators import reconcile as rc
 from budgetlens.operators import report as rp
+from budgetlens.operators import similar as sl
 from budgetlens.operators import summary as sm
 from budgetlens.plans.inputs import DEFAULT_MONTH_END, DEFAULT_SNAPSHOT, DEFAULT_YEAR, BudgetInputs
+from budgetlens.schemas import TOTAL
 from budgetlens.sources import tables
 
 CELL_COLUMNS = ["flow", "grp", "month_num", "planned", "actual", "forecast", "final_value"]
@@ -459,3 +462,23 @@ def plan_execution_by_unit(spark: SparkSession, data_dir: str, year: int = DEFAU
 def missing_group_suggestions(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Postings without a reporting group, each with the group its account usually has."""
     return an.missing_group_suggestions(tables.ledger(spark, data_dir), year)
+
+
+def cube_period_aggregate_by_entity_range(spark: SparkSession, data_dir: str, start: int = 202407, end: int = 202606) -> DataFrame:
+    """Cube total beside expense-plan total per entity and revision over any year-month range."""
+    return cb.period_comparison(cb.parse_cube_export(tables.cube_export(spark, data_dir)), tables.expense_plan(spark, data_dir), start, end)
+
+
+def report_preview_history(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, snapshot: str = DEFAULT_SNAPSHOT,
+                           close_days: int = 10) -> DataFrame:
+    """The year's twelve monthly previews as they stood at each close, and how cells changed between them."""
+    src = _inputs(spark, data_dir)
+    return pv.preview_history(src.ledger, src.planned_cells(snapshot, year), src.forecast_cells(), year, close_days, src.relabels)
+
+
+def unmapped_nature_suggestions(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT, year: int = DEFAULT_YEAR,
+                                least: float = 0.5) -> DataFrame:
+    """For each plan nature that reaches no group, the mapped nature whose text is most alike."""
+    lost = unmapped_plan_natures(spark, data_dir, snapshot, year).where("nature_key IS NOT NULL")
+    summed = lost.groupBy("nature_key").agg(F.sum("amount").cast(TOTAL).alias("amount"))
+    return sl.suggest_mappings(summed, mapping_ingest(spark, data_dir), least)

@@ -9,16 +9,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from budgetlens.functions.keys import normalize_key
 from budgetlens.functions.months import validate_month_end
+from budgetlens.operators import drivers as dr
 from budgetlens.operators import forecast as fc
+from budgetlens.operators import ledger as lg
 from budgetlens.operators import mapping as mp
+from budgetlens.operators import outliers as ol
 from budgetlens.operators import plan as pl
 from budgetlens.operators import report as rp
+from budgetlens.operators import reversals as rv
+from budgetlens.operators import spread as sp
 from budgetlens.operators import summary as sm
 from budgetlens.plans.inputs import DEFAULT_MONTH_END, DEFAULT_SNAPSHOT, DEFAULT_YEAR, BudgetInputs
+from budgetlens.schemas import TABLES
 from budgetlens.session import run_folder
 from budgetlens.sources import csv, sinks, tables
-from budgetlens.streaming.versions import exists
+from budgetlens.sources.tables import exists
 
 CELL_COLUMNS = ["flow", "grp", "month_num", "planned", "actual", "forecast", "final_value"]
 
@@ -37,7 +44,8 @@ def budget_report_outputs(cells: DataFrame, month_end: int) -> dict[str, DataFra
 
 def run_budget_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR,
                       snapshot: str = DEFAULT_SNAPSHOT, month_end: int = DEFAULT_MONTH_END,
-                      output_dir: str | None = None, current_ledger: str | None = None) -> dict[str, DataFrame]:
+                      output_dir: str | None = None, current_ledger: str | None = None,
+                      inputs: BudgetInputs | None = None) -> dict[str, DataFrame]:
     """The whole budget-versus-actuals run: cells, surplus/deficit, KPIs and three report tables.
 
     The cutoff is validated before any table is read. The reconciled cells are
@@ -45,11 +53,12 @@ def run_budget_report(spark: SparkSession, data_dir: str, year: int = DEFAULT_YE
     the six outputs agree with each other and the expensive ledger work runs
     once. ``current_ledger`` names a maintained current ledger to read (only
     the report year's partitions) instead of resolving the ledger's loads.
+    ``inputs`` gives the tables themselves, wherever they were read, in place of ``data_dir``.
     Returns each written table, read back.
     """
     validate_month_end(month_end)
     out = (output_dir or run_folder(spark, "budget_report")).rstrip("/")
-    src = BudgetInputs.from_dir(spark, data_dir, current_ledger, (year, year))
+    src = inputs or BudgetInputs.from_dir(spark, data_dir, current_ledger, (year, year))
     cells = sinks.write_and_read(spark, src.cells(year, snapshot, month_end).select(*CELL_COLUMNS), f"{out}/cells")
     outputs = budget_report_outputs(cells, month_end)
     written = {"cells": cells}
@@ -197,3 +206,48 @@ def ingest_mapping_csv(spark: SparkSession, data_dir: str, output_dir: str | Non
     valid, quarantine = mp.mapping_ingest(lines)
     sinks.write_table(quarantine, f"{out}/quarantine")
     return sinks.write_and_read(spark, valid, f"{out}/mapping")
+
+
+def budget_report_from_csv(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, snapshot: str = DEFAULT_SNAPSHOT,
+                           month_end: int = DEFAULT_MONTH_END, relabels: dict[str, str] | None = None) -> DataFrame:
+    """Run the whole report with the mapping and the forecasts as people typed them, and return its cells."""
+    validate_month_end(month_end)
+    inputs = BudgetInputs.from_sheets(spark, data_dir, relabels)
+    return run_budget_report(spark, data_dir, year, snapshot, month_end, inputs=inputs)["cells"]
+
+
+def variance_drivers(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, snapshot: str = DEFAULT_SNAPSHOT,
+                     month_end: int = DEFAULT_MONTH_END) -> DataFrame:
+    """The few groups, entities or months that explain each flow's gap between actual and plan."""
+    validate_month_end(month_end)
+    cells = BudgetInputs.from_dir(spark, data_dir).cells(year, snapshot, month_end, by=["entity_id"])
+    return dr.variance_drivers(sinks.write_and_read(spark, cells, run_folder(spark, "variance_drivers")))
+
+
+def reversal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each reversal with the posting that it cancels."""
+    return rv.reversal_pairs(tables.ledger(spark, data_dir), lambda rows: sinks.write_and_read(spark, rows, run_folder(spark, "reversal_pairs")))
+
+
+def unusual_postings(spark: SparkSession, data_dir: str, k: float = 5.0) -> DataFrame:
+    """Postings far larger or smaller than their account usually has."""
+    rows = lg.current_postings(tables.ledger(spark, data_dir), None, ["posting_id", "entity_id", "level4", "amount"]).where("amount != 0")
+    named = rows.select("posting_id", "entity_id", normalize_key("level4").alias("account"), "amount")
+    return ol.unusual_postings(sinks.write_and_read(spark, named, run_folder(spark, "unusual_postings")), k)
+
+
+def plan_spread_to_months(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT, year: int = DEFAULT_YEAR,
+                          output_dir: str | None = None) -> DataFrame:
+    """Write both plan tables with a month in every line, and return the lines' months and amounts.
+
+    The folder written holds ``expense_plan.parquet`` and ``revenue_plan.parquet``, which a report can
+    read in place of the original plan tables.
+    """
+    out = (output_dir or run_folder(spark, "plan_spread")).rstrip("/")
+    src = BudgetInputs.from_dir(spark, data_dir)
+    weights = sp.month_weights(src.actual_cells(year - 1), src.mapping)
+    lines = sinks.write_and_read(spark, sp.spread_to_months(pl.snapshot_lines(src.plan_lines(), snapshot, year), weights), f"{out}/plan_lines")
+    for source in ("expense", "revenue"):
+        own = lines.where(F.col("source_table") == source).select(*TABLES[f"{source}_plan"].names)
+        sinks.write_table(own, tables.table_path(out, f"{source}_plan"))
+    return lines.select("source_table", "line_id", "month_num", "amount")

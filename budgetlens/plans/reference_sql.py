@@ -91,8 +91,8 @@ def _forecast_cte(by: str = "") -> str:
 )"""
 
 
-def _cells_cte(month_end: int, entity: bool = False) -> str:
-    e = "entity_id" if entity else None
+def _cells_cte(month_end: int, entity: bool | str = False) -> str:
+    e = "entity_id" if entity is True else entity or None
     keys = ([e] if e else []) + ["flow", "grp", "month_num"]
     on_pa = " AND ".join(f"p.{k} IS NOT DISTINCT FROM a.{k}" for k in keys)
     on_f = " AND ".join(f"pa.{k} IS NOT DISTINCT FROM f.{k}" for k in keys)
@@ -512,6 +512,50 @@ REPORT_PUBLISH_SQL = "\nUNION ALL\n".join(
                       ("matrix_summary", REPORT_MATRIX_SUMMARY_SQL)))
 
 
+REPORT_PREVIEW_HISTORY_SQL = _with("""pv AS (
+  SELECT CAST(p AS INTEGER) AS preview_month, CAST(make_date(2025 + p // 12, p % 12 + 1, 11) AS TIMESTAMPTZ) AS closes FROM range(1, 13) t(p)
+)""", """cur AS (
+  SELECT preview_month, l.* FROM pv JOIN ledger_postings l ON l.loaded_at < closes
+  QUALIFY row_number() OVER (PARTITION BY preview_month, posting_id ORDER BY loaded_at DESC) = 1
+)""", REPORT_POSTINGS_CTE, _actuals_cte(2025, "preview_month, "), _planned_cte(_SNAP, 2025, name="pl0"),
+    "pl AS (SELECT preview_month, pl0.* FROM pv, pl0)", FORECAST_LINES_CTE, _forecast_cte().replace("fc AS", "fc0 AS"),
+    "fc AS (SELECT preview_month, fc0.* FROM pv, fc0)", _cells_cte(12, "preview_month"),
+    "shown AS (SELECT * FROM cells WHERE month_num <= preview_month)") + f"""SELECT n.preview_month, n.flow, n.grp, n.month_num, n.actual, n.final_value,
+  b.final_value AS previous_value, CAST(n.final_value - b.final_value AS {_D}) AS change
+FROM shown n LEFT JOIN shown b ON b.preview_month = n.preview_month - 1 AND b.flow = n.flow AND b.grp IS NOT DISTINCT FROM n.grp AND b.month_num = n.month_num"""
+
+CUBE_PERIOD_AGGREGATE_BY_ENTITY_RANGE_SQL = _with(CUBE_LINES_CTE) + f"""SELECT entity_code, snapshot,
+  CAST(coalesce(sum(cube), 0) AS {_D}) AS cube_amount, CAST(coalesce(sum(plan), 0) AS {_D}) AS plan_amount,
+  CAST(coalesce(sum(cube), 0) - coalesce(sum(plan), 0) AS {_D}) AS difference
+FROM (SELECT entity_code, snapshot, year_num, month_num, amount AS cube, NULL AS plan FROM cube
+      UNION ALL SELECT CAST(entity_id AS VARCHAR), snapshot, year_num, month_num, NULL, amount FROM expense_plan)
+WHERE year_num * 100 + month_num BETWEEN 202407 AND 202606 AND coalesce(cube, plan) IS NOT NULL GROUP BY ALL"""
+
+UNUSUAL_POSTINGS_SQL = _with(CURRENT_POSTINGS_CTE, f"""s AS (
+  SELECT *, {_k('level4')} AS account, log10(CAST(abs(amount) AS DOUBLE)) AS size FROM cur WHERE amount <> 0
+)""", "m AS (SELECT account, median(size) AS middle FROM s GROUP BY ALL)",
+    "d AS (SELECT account, greatest(median(abs(size - middle)), 0.05) AS spread FROM s JOIN m USING (account) GROUP BY ALL)") + """SELECT posting_id, entity_id,
+  account, amount, power(10, middle) AS usual_amount, abs(size - middle) / spread AS score
+FROM s JOIN m USING (account) JOIN d USING (account) WHERE abs(size - middle) / spread > 5"""
+
+UNMAPPED_NATURE_SUGGESTIONS_SQL = f"""WITH u AS (
+  SELECT nature_key, CAST(sum(amount) AS {_D}) AS amount FROM ({UNMAPPED_PLAN_NATURES_SQL}) WHERE nature_key IS NOT NULL GROUP BY ALL
+), t AS (
+  SELECT x AS nature, list_distinct([substr(y, CAST(i AS BIGINT), 3) FOR i IN range(1, length(y) - 1)]) AS grams
+  FROM (SELECT x, ' ' || strip_accents(lower(x)) || ' ' AS y
+        FROM (SELECT nature_key AS x FROM u UNION SELECT nature FROM ({MAPPING_INGEST_SQL})))
+), p AS (
+  SELECT u.nature_key, m.nature, m.flow, m.grp, len(list_intersect(a.grams, b.grams)) AS both_have,
+         both_have / (len(a.grams) + len(b.grams) - both_have) AS similarity
+  FROM u JOIN t a ON a.nature = u.nature_key, ({MAPPING_INGEST_SQL}) m JOIN t b ON b.nature = m.nature
+), best AS (
+  SELECT * FROM p WHERE similarity >= 0.5
+  QUALIFY row_number() OVER (PARTITION BY nature_key ORDER BY similarity DESC, nature, flow, grp) = 1
+)
+SELECT u.nature_key, u.amount, best.nature AS suggested_nature, best.flow AS suggested_flow, best.grp AS suggested_grp, similarity
+FROM u LEFT JOIN best USING (nature_key)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result the SQL can state exactly."""
     return {
@@ -575,4 +619,8 @@ def reference_sql() -> dict[str, str]:
         "monthly_totals": MONTHLY_TOTALS_SQL,
         "group_period_totals": GROUP_PERIOD_TOTALS_SQL,
         "plan_lines": PLAN_LINES_SQL,
+        "report_preview_history": REPORT_PREVIEW_HISTORY_SQL,
+        "cube_period_aggregate_by_entity_range": CUBE_PERIOD_AGGREGATE_BY_ENTITY_RANGE_SQL,
+        "unusual_postings": UNUSUAL_POSTINGS_SQL,
+        "unmapped_nature_suggestions": UNMAPPED_NATURE_SUGGESTIONS_SQL,
     }

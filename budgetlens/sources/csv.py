@@ -40,16 +40,17 @@ def read_forecast_csv(spark: SparkSession, path: str, flow: str) -> DataFrame:
                      "grp", "month_label", "amount")
 
 
-def parse_sheets(sheets: DataFrame, fields: str) -> DataFrame:
+def parse_sheets(sheets: DataFrame, fields: str, number: str | None = None) -> DataFrame:
     """The lines of whole CSV texts in the column ``content``, bound to ``fields`` by position.
 
     A byte-order mark, the header and blank lines are left out. An empty field is null, spaces
     belong to the field, and no field holds a line break. Other columns are repeated per line;
-    fields replace columns of the same name.
+    fields replace columns of the same name. ``number`` names a column for a line's place in its text.
     """
     lines = F.split(F.regexp_replace("content", "^\ufeff", ""), "\r?\n")
     names = [x.split()[0] for x in fields.split(", ")]
     kept = [x for x in sheets.columns if x != "content" and x not in names]
     typed = sheets.select(*kept, F.posexplode(F.filter(lines, lambda x: F.length(F.trim(x)) > 0)).alias("_at", "_line")).where("_at > 0")
     line = F.from_csv("_line", fields, {"escape": '"', "mode": "PERMISSIVE", "emptyValue": ""})
-    return typed.select(*kept, line.alias("_fields")).select(*kept, *[F.nullif(F.col(f"_fields.{x}"), F.lit("")).alias(x) for x in names])
+    place = [F.col("_at").alias(number)] if number else []
+    return typed.select(*kept, *place, line.alias("_fields")).select(*kept, *([number] if number else []), *[F.nullif(F.col(f"_fields.{x}"), F.lit("")).alias(x) for x in names])

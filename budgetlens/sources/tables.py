@@ -8,6 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from budgetlens.schemas import TABLES
 
 
+def _located(spark: SparkSession, path: str):
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    files, found = _located(spark, path)
+    return files.exists(found)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    files, found = _located(spark, path)
+    return files.exists(found) and files.getFileStatus(found).isDirectory()
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 

@@ -1,32 +1,34 @@
 """The current ledger and per-entity actuals, maintained from a stream of ledger loads.
 
-Loads arrive as files appended to a folder, in ``loaded_at`` order. Each
-micro-batch is merged into the current ledger (one row per posting, the
-newest load wins) and turned into signed changes of the actuals: a restated
-posting takes its old amount out of its old cell and puts the new amount into
+Loads arrive as files appended to a folder. The stream's state, which Spark keeps in the
+checkpoint, holds the newest load of each posting. A batch reads and writes the state of its own
+postings only, and gives their former and new versions. These become signed changes of the
+actuals: a restated posting takes its old amount out of its old cell and puts the new amount into
 its new cell, so late loads and restatements update past months.
 
-Each batch writes only what it changed: the new and the former version of the
-postings it touched, and the signed changes of the actuals. Every ``FOLD_EVERY``
-batches these are folded into a whole current ledger and whole actuals, so the
-work of a batch follows its own size. The stream's checkpoint records which
-files each batch read; after a stop the query restarts from there, and a batch
-that is replayed writes the same changes again, so nothing is lost or counted
-twice.
+After a stop the stream goes on from its checkpoint. A batch that is run again starts from the
+same state and replaces what it wrote before, so nothing is lost or counted twice.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from typing import Any
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from budgetlens.operators import ledger as lg
 from budgetlens.schemas import LEDGER, TOTAL
-from budgetlens.streaming import versions
+from budgetlens.sources.tables import exists
 
 CELL_KEYS = ["entity_id", "year_num", "month_num", "flow", "grp"]
-ACTUALS = T.StructType([
+CELLS = T.StructType([
     T.StructField("entity_id", T.IntegerType()),
     T.StructField("year_num", T.IntegerType()),
     T.StructField("month_num", T.IntegerType()),
@@ -34,153 +36,115 @@ ACTUALS = T.StructType([
     T.StructField("grp", T.StringType()),
     T.StructField("actual", TOTAL),
     T.StructField("postings", T.LongType()),
+    T.StructField("batch", T.LongType()),
 ])
 
-CHANGED = T.StructType([T.StructField("new", LEDGER), T.StructField("old", LEDGER)])
-FOLD_EVERY = 10
-
+LOAD = "posting_id long, loaded_micros long, version string"
+_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "true"}
 
-def merge_loads(current: DataFrame, loads: DataFrame) -> DataFrame:
-    """The current ledger after ``loads``: per posting the load with the greatest ``loaded_at``.
 
-    A load older than the version held never replaces it; merging the same
-    loads twice, or in any grouping of batches, gives the same table. This is
-    the whole-table statement of what :meth:`LedgerState.apply_batch` does
-    incrementally.
-    """
-    return lg.current_postings(current.unionByName(loads))
+def _newest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the newest load of each posting, so that a posting loaded very often is thinned out before the shuffle."""
+    for batch in batches:
+        ids, loaded = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+        order = np.lexsort((loaded, ids))
+        last = np.append(ids[order][1:] != ids[order][:-1], True) if len(order) else np.zeros(0, bool)
+        yield batch.take(pa.array(order[last]))
 
 
-def _cell_rows(postings: DataFrame, sign: int) -> DataFrame:
-    rows = postings.where(F.col("level1").isin(*lg.REPORT_CLASSES)).withColumn("flow", lg.flow_of_class())
-    return rows.select(
-        "entity_id", F.year("posting_date").alias("year_num"), F.month("posting_date").alias("month_num"),
-        "flow", lg.report_group(F.col("flow"), F.col("level3"), F.col("level4")).alias("grp"),
-        (F.col("amount") * sign).cast(TOTAL).alias("actual"), F.lit(sign).cast("long").alias("postings"))
+def _replace_older(key: tuple, loads: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Hold the newest load of one posting; tell its former and new version when that changes."""
+    held = newest = tuple(state.get) if state.exists else None
+    for frame in loads:
+        for load in zip(frame["loaded_micros"].tolist(), frame["version"].tolist()):
+            if newest is None or load[0] > newest[0]:
+                newest = load
+    if newest != held:
+        state.update(newest)
+        yield pd.DataFrame({"old": [held[1] if held else None], "new": [newest[1]]})
 
 
-def changed_postings(current: DataFrame, loads: DataFrame) -> DataFrame:
-    """Postings that ``loads`` change: ``new`` and ``old`` hold their new and former version.
+def posting_changes(loads: DataFrame) -> DataFrame:
+    """From a stream of loads, per posting that changed: its former version ``old`` (null if it is new) and ``new``.
 
-    Only postings whose newest load in the batch is newer than the version held
-    change anything; ``old`` is null for a posting not seen before. The held
-    versions are found by semi-joining the current ledger to the batch's posting
-    ids, so the state is filtered, not shuffled, when the batch is small enough
-    to broadcast.
+    A load older than the version held, or equal to it, changes nothing.
     """
-    newest = lg.current_postings(loads)
-    ids = newest.select(F.col("posting_id").alias("_batch_id"))
-    touched = current.join(ids, F.col("posting_id") == F.col("_batch_id"), "left_semi")
-    new = newest.select(F.struct(*LEDGER.names).alias("new"))
-    old = touched.select(F.struct(*LEDGER.names).alias("old"))
-    joined = new.join(old, F.col("new.posting_id") == F.col("old.posting_id"), "left")
-    return joined.where(F.col("old").isNull() | (F.col("new.loaded_at") > F.col("old.loaded_at")))
+    packed = loads.select("posting_id", F.unix_micros("loaded_at").alias("loaded_micros"), F.to_json(F.struct(*LEDGER.names), _JSON).alias("version"))
+    changed = packed.mapInArrow(_newest_in_batch, LOAD).groupBy("posting_id").applyInPandasWithState(
+        _replace_older, "old string, new string", "loaded_micros long, version string", "update", GroupStateTimeout.NoTimeout)
+    return changed.select(*[F.from_json(x, LEDGER, _JSON).alias(x) for x in ("old", "new")])
 
 
 def actual_changes(changed: DataFrame) -> DataFrame:
-    """Signed changes of the actuals: former versions leave their cells, new ones enter theirs."""
-    return _cell_rows(changed.select("new.*"), 1).unionByName(
-        _cell_rows(changed.where(F.col("old").isNotNull()).select("old.*"), -1))
+    """Changes of the actuals per cell: former versions leave their cells, new ones enter theirs.
 
+    Both versions come out of one pass, as a stateful batch may be read only once.
+    """
+    signed = changed.select(F.explode(F.array(*[F.struct(F.lit(sign).alias("sign"), F.col(x).alias("posting")) for x, sign in (("old", -1), ("new", 1))])).alias("_one"))
+    rows = signed.select("_one.sign", "_one.posting.*").where(F.col("level1").isin(*lg.REPORT_CLASSES)).withColumn("flow", lg.flow_of_class())
+    return summed(rows.select(
+        "entity_id", F.year("posting_date").alias("year_num"), F.month("posting_date").alias("month_num"),
+        "flow", lg.report_group(F.col("flow"), F.col("level3"), F.col("level4")).alias("grp"),
+        (F.col("amount") * F.col("sign")).cast(TOTAL).alias("actual"), F.col("sign").cast("long").alias("postings")))
 
-def summed_changes(changes: DataFrame) -> DataFrame:
-    """Signed changes added up per cell."""
-    return changes.groupBy(*CELL_KEYS).agg(
-        F.sum("actual").cast(TOTAL).alias("actual"), F.sum("postings").alias("postings"))
 
+def summed(cells: DataFrame) -> DataFrame:
+    """Changes added up per cell."""
+    return cells.groupBy(*CELL_KEYS).agg(F.sum("actual").cast(TOTAL).alias("actual"), F.sum("postings").alias("postings"))
 
-class LedgerState:
-    """The current ledger and actuals under one state folder.
 
-    ``changed`` and ``cells`` hold what each batch changed, ``current`` and
-    ``actuals`` the whole tables after the batches that were folded.
-    """
+class MaintainedLedger:
+    """What a ledger stream keeps in the folder ``root``: its checkpoint, and the changes of the actuals by batch."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def batches(self) -> list[int]:
-        """Numbers of the batches taken in; a batch counts once its cells are committed."""
-        return versions.committed_versions(self.spark, self.root, "cells")
-
-    def _since(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The newest folded batch, and the batches after it, all below ``before``."""
-        folded = versions.latest_before(self.spark, self.root, "actuals", before)
-        return folded, [x for x in self.batches() if (folded is None or x > folded) and (before is None or x < before)]
-
-    def current(self, before: int | None = None) -> DataFrame:
-        """One row per posting: the newest load seen."""
-        folded, later = self._since(before)
-        if folded is None:
-            held = self.spark.createDataFrame([], LEDGER)
-        else:
-            held = lg.read_current_ledger(self.spark, versions.version_path(self.root, "current", folded))
-        if not later:
-            return held
-        changed = self.spark.read.schema(CHANGED).parquet(*[versions.version_path(self.root, "changed", x) for x in later])
-        return merge_loads(held, changed.select("new.*"))
-
-    def actuals(self, before: int | None = None) -> DataFrame:
-        """Actuals per cell; a cell left without postings disappears."""
-        folded, later = self._since(before)
-        held = versions.read_version(self.spark, self.root, "actuals", ACTUALS, folded)
-        if not later:
-            return held
-        cells = self.spark.read.schema(ACTUALS).parquet(*[versions.version_path(self.root, "cells", x) for x in later])
-        return summed_changes(held.unionByName(cells)).where(F.col("postings") > 0)
-
-    def fold(self) -> int | None:
-        """Write the whole current ledger and actuals as of the newest batch, unless that is done."""
-        folded, later = self._since(None)
-        if not later:
-            return folded
-        lg.write_current_ledger(self.current(), versions.version_path(self.root, "current", later[-1]))
-        versions.write_version(self.actuals(), self.root, "actuals", later[-1])
-        return later[-1]
-
-    def current_path(self) -> str | None:
-        """Folder of the whole current ledger, partitioned by posting year and month.
-
-        Reports can read it with ``BudgetInputs.from_dir(..., current_ledger=path)``.
+        self.spark, self.root = spark, root.rstrip("/")
+        self.checkpoint, self.cells = f"{self.root}/checkpoint", f"{self.root}/cells"
+
+    def current(self) -> DataFrame:
+        """One row per posting, the newest load seen, as the stream's state holds it.
+
+        Reports can read it with ``BudgetInputs.from_dir(..., current_ledger=path)`` once
+        :func:`budgetlens.operators.ledger.write_current_ledger` has written it there.
         """
-        folded = self.fold()
-        return None if folded is None else versions.version_path(self.root, "current", folded)
-
-    def apply_batch(self, loads: DataFrame, batch_id: int) -> None:
-        """Take in one micro-batch. The newest batch may be given again; an older one is refused,
-        as it comes from a checkpoint that does not belong to this state."""
-        done = self.batches()
-        if done and batch_id < done[-1]:
-            raise ValueError(f"{self.root} holds batches up to {done[-1]}, but the stream's checkpoint is at batch {batch_id}: "
-                             "use the checkpoint that filled this state folder, or a new state folder")
-        loads = loads.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER.fields])
-        versions.write_version(changed_postings(self.current(before=batch_id), loads), self.root, "changed", batch_id)
-        changed = versions.read_version(self.spark, self.root, "changed", CHANGED, batch_id)
-        versions.write_version(summed_changes(actual_changes(changed)), self.root, "cells", batch_id)
-        if len(self._since(None)[1]) >= FOLD_EVERY:
-            self.fold()
-
-
-def run_ledger_stream(spark: SparkSession, source_dir: str, state_root: str, checkpoint: str,
-                      file_glob: str = "*.parquet", max_files_per_trigger: int | None = None) -> LedgerState:
+        if not exists(self.spark, f"{self.checkpoint}/state"):
+            return self.spark.createDataFrame([], LEDGER)
+        state = self.spark.read.format("statestore").load(self.checkpoint)
+        return state.select(F.from_json("value.groupState.version", LEDGER, _JSON).alias("held")).select("held.*")
+
+    def changes(self) -> DataFrame:
+        """The changes of every batch, with its number."""
+        if not exists(self.spark, self.cells):
+            return self.spark.createDataFrame([], CELLS)
+        return self.spark.read.schema(CELLS).parquet(self.cells)
+
+    def actuals(self) -> DataFrame:
+        """Actuals per cell; a cell left without postings disappears."""
+        return summed(self.changes()).where("postings > 0")
+
+    def take(self, changed: DataFrame, batch: int) -> None:
+        """Write the changes that one batch makes to the actuals, replacing those of an earlier try."""
+        actual_changes(changed).write.mode("overwrite").parquet(f"{self.cells}/batch={batch}")
+
+
+def run_ledger_stream(spark: SparkSession, source_dir: str, root: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None,
+                      after_batch: Callable[[MaintainedLedger, int], Any] | None = None) -> MaintainedLedger:
     """Process every ledger load file present in ``source_dir`` and stop (an ``availableNow`` run).
 
-    Run it again later, with the same state folder and checkpoint, to take in
-    the files added since; schedule it, or use a processing-time trigger, to
-    keep the actuals current. A state folder belongs to the checkpoint that
-    filled it; with another one the run fails before it changes anything.
+    Run it again later, with the same ``root``, to take in the files added since; schedule it to
+    keep the actuals current. ``after_batch`` is called once the actuals hold a batch; if it
+    fails, the batch is run again.
     """
-    state = LedgerState(spark, state_root)
-    if len(state.batches()) > 1 and not versions.exists(spark, f"{checkpoint.rstrip('/')}/metadata"):
-        raise ValueError(f"{state_root} was filled under another checkpoint than {checkpoint}")
+    ledger = MaintainedLedger(spark, root)
+
+    def take(changed: DataFrame, batch: int) -> None:
+        ledger.take(changed, batch)
+        if after_batch:
+            after_batch(ledger, batch)
+
     reader = spark.readStream.schema(LEDGER).option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source_dir)
-    query = (stream.writeStream.foreachBatch(lambda df, batch_id: state.apply_batch(df, batch_id))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query = (posting_changes(reader.parquet(source_dir)).writeStream.foreachBatch(take).outputMode("update")
+             .option("checkpointLocation", ledger.checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return state
+    return ledger

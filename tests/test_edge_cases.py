@@ -166,3 +166,9 @@ def test_heavily_copied_load_and_hot_group_count_once(spark):
     assert cells == {("expense", "CUSTOS"): (10 + 3000, 3001), ("revenue", "RECEITAS"): (7, 1)}
     audit = {r.reason: r.rows for r in lg.exclusion_audit(src.ledger, 2025).collect()}
     assert audit == {"repeat": 4999, "kept": 3002}
+
+
+def test_month_forecast_learns_from_all_earlier_years_by_default(spark, odd_dir):
+    from budgetlens.plans import jobs
+    found = jobs.learned_month_forecast(spark, odd_dir)
+    assert found.count() > 0 and found.agg({"month_num": "min"}).first()[0] == 7

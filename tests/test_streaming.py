@@ -1,4 +1,4 @@
-"""The ledger stream: batches in any grouping, restarts and replays give the batch result."""
+"""The ledger stream: batches in any grouping and order, restarts and replays give the batch result."""
 
 import os
 
@@ -6,8 +6,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from budgetlens.operators import ledger as lg
+from budgetlens.plans.inputs import DEFAULT_SNAPSHOT, BudgetInputs
 from budgetlens.plans.reference_sql import LEDGER_MERGE_SQL, LEDGER_STREAM_ACTUALS_SQL
-from budgetlens.streaming.ledger import LedgerState, merge_loads, run_ledger_stream
+from budgetlens.sources import tables
+from budgetlens.streaming.ledger import run_ledger_stream
+from budgetlens.streaming.report import PART, run_live_report
+from tests import builders
 from tests.compare import assert_same, spark_rows
 
 
@@ -23,9 +28,10 @@ def split_by_load_time(spark, data_dir, out_dir, parts):
     return paths
 
 
-def stage_files(paths, source_dir, upto):
+def stage_files(paths, source_dir):
+    """Put the files of each path into the source folder, unless they are there."""
     os.makedirs(source_dir, exist_ok=True)
-    for path in paths[:upto]:
+    for path in paths:
         for name in os.listdir(path):
             if name.endswith(".parquet"):
                 target = os.path.join(source_dir, os.path.basename(path) + "-" + name)
@@ -33,38 +39,44 @@ def stage_files(paths, source_dir, upto):
                     os.link(os.path.join(path, name), target)
 
 
+def forget_last_commit(checkpoint):
+    """Leave the checkpoint as a stop before the end of the last batch would."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max(int(x) for x in os.listdir(commits) if x.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    return last
+
+
 @pytest.fixture(scope="module")
 def load_files(spark, odd_dir, tmp_path_factory):
     return split_by_load_time(spark, odd_dir, str(tmp_path_factory.mktemp("loads")), 4)
 
 
-def test_stream_matches_batch_result(spark, odd_dir, load_files, scratch):
+def test_restarts_and_replays_give_the_batch_result(spark, odd_dir, load_files, scratch):
     source = os.path.join(scratch, "source")
-    stage_files(load_files, source, 4)
-    state = run_ledger_stream(spark, source, f"{scratch}/state", f"{scratch}/checkpoint", max_files_per_trigger=1)
-    assert_same(state.actuals().drop("postings"), LEDGER_STREAM_ACTUALS_SQL, odd_dir)
-    assert_same(state.current(), LEDGER_MERGE_SQL, odd_dir)
-
-
-def test_restart_takes_only_new_files(spark, odd_dir, load_files, scratch):
-    source = os.path.join(scratch, "source")
-    stage_files(load_files, source, 2)
-    run_ledger_stream(spark, source, f"{scratch}/state", f"{scratch}/checkpoint")
-    stage_files(load_files, source, 4)
-    state = run_ledger_stream(spark, source, f"{scratch}/state", f"{scratch}/checkpoint", max_files_per_trigger=1)
-    assert_same(state.actuals().drop("postings"), LEDGER_STREAM_ACTUALS_SQL, odd_dir)
-
-
-def test_replayed_batch_changes_nothing(spark, load_files, scratch):
-    state = LedgerState(spark, f"{scratch}/state")
-    batches = [spark.read.parquet(p) for p in load_files]
-    for i, batch in enumerate(batches):
-        state.apply_batch(batch, i)
-    before_actuals, before_current = spark_rows(state.actuals()), spark_rows(state.current())
-    state.apply_batch(batches[-1], len(batches) - 1)
-    state.apply_batch(batches[1], len(batches))
-    assert spark_rows(state.actuals()) == before_actuals
-    assert spark_rows(state.current()) == before_current
+    stage_files(load_files[:3], source)
+    ledger = run_ledger_stream(spark, source, scratch, max_files_per_trigger=1)
+    before = spark_rows(ledger.actuals())
+    assert forget_last_commit(ledger.checkpoint) == 2
+    assert spark_rows(run_ledger_stream(spark, source, scratch).actuals()) == before
+    stage_files(load_files, source)
+    ledger = run_ledger_stream(spark, source, scratch)
+    assert_same(ledger.actuals().drop("postings"), LEDGER_STREAM_ACTUALS_SQL, odd_dir)
+    assert_same(ledger.current(), LEDGER_MERGE_SQL, odd_dir)
+
+
+def test_late_and_repeated_loads_change_nothing_newer(spark, odd_dir, load_files, scratch):
+    for turn, path in enumerate([load_files[3], load_files[1], load_files[0], load_files[1], load_files[2]]):
+        source = os.path.join(scratch, "source")
+        os.makedirs(source, exist_ok=True)
+        for name in os.listdir(path):
+            if name.endswith(".parquet"):
+                os.link(os.path.join(path, name), os.path.join(source, f"{turn}-{name}"))
+        ledger = run_ledger_stream(spark, source, scratch)
+    assert_same(ledger.actuals().drop("postings"), LEDGER_STREAM_ACTUALS_SQL, odd_dir)
+    assert_same(ledger.current(), LEDGER_MERGE_SQL, odd_dir)
 
 
 def test_jobs_read_a_ledger_of_several_part_files(spark, odd_dir, scratch):
@@ -74,41 +86,54 @@ def test_jobs_read_a_ledger_of_several_part_files(spark, odd_dir, scratch):
     assert_same(jobs.ledger_stream_actuals(spark, scratch), LEDGER_STREAM_ACTUALS_SQL, odd_dir)
 
 
-def test_another_checkpoint_is_refused(spark, load_files, scratch):
+def yearly_reports(src, years):
+    """The report of each year, worked out anew."""
+    found = None
+    for year in years:
+        cells = src.cells(year, DEFAULT_SNAPSHOT, 12, by=["entity_id"]).withColumn("year_num", F.lit(year))
+        found = cells if found is None else found.unionByName(cells)
+    return found
+
+
+def test_live_report_equals_a_report_for_each_year(spark, odd_dir, load_files, scratch):
+    source, src = os.path.join(scratch, "source"), BudgetInputs.from_dir(spark, odd_dir)
+    stage_files(load_files[:2], source)
+    run_live_report(spark, source, scratch, src)
+    stage_files(load_files, source)
+    report = run_live_report(spark, source, scratch, src, max_files_per_trigger=1).rows()
+    expected = yearly_reports(src, range(2023, 2028))
+    assert spark_rows(report.select(*expected.columns)) == spark_rows(expected)
+
+
+def test_live_report_follows_a_posting_to_another_year_and_entity(spark, scratch):
     source = os.path.join(scratch, "source")
-    stage_files(load_files, source, 2)
-    run_ledger_stream(spark, source, f"{scratch}/state", f"{scratch}/checkpoint", max_files_per_trigger=1)
-    with pytest.raises(ValueError, match="another checkpoint"):
-        run_ledger_stream(spark, source, f"{scratch}/state", f"{scratch}/other")
-
-
-def test_folding_changes_no_result(spark, load_files, scratch):
-    state = LedgerState(spark, f"{scratch}/state")
-    for i, path in enumerate(load_files):
-        state.apply_batch(spark.read.parquet(path), i)
-        if i == 1:
-            state.fold()
-    before = spark_rows(state.actuals()), spark_rows(state.current())
-    assert state.current_path().endswith(f"v={len(load_files) - 1:012d}")
-    assert (spark_rows(state.actuals()), spark_rows(state.current())) == before
-
-
-def test_merge_ignores_older_loads(spark, load_files):
-    batches = [spark.read.parquet(p) for p in load_files]
-    forward = merge_loads(merge_loads(batches[0], batches[1]), batches[2].unionByName(batches[3]))
-    backward = merge_loads(merge_loads(batches[3], batches[2]), batches[1].unionByName(batches[0]))
-    assert spark_rows(forward) == spark_rows(backward)
-
-
-def test_reports_from_the_maintained_current_ledger_match_raw_loads(spark, odd_dir, scratch):
-    from budgetlens.operators import ledger as lg
-    from budgetlens.plans.inputs import BudgetInputs
-    from budgetlens.sources import tables
-    path = os.path.join(scratch, "current")
-    lg.write_current_ledger(merge_loads(tables.ledger(spark, odd_dir).limit(0), tables.ledger(spark, odd_dir)), path)
+    expense, revenue = builders.plans(spark, [("expense", DEFAULT_SNAPSHOT, "n", 2025, 1, 10, 3)])
+    forecasts = builders.forecast(spark, [("expense", "G", "jan", 5, 1, 2)])
+    mapping = builders.mapping(spark, [("N", "G", "Despesa")])
+
+    def load(date, entity, day):
+        loaded = builders.LOADED.replace(day=day)
+        rows = builders.ledger(spark, [(date, "DESPESAS", "G", "a", 7, 1, loaded, entity)])
+        rows.coalesce(1).write.mode("append").parquet(source)
+        return BudgetInputs(rows, expense, revenue, mapping, forecasts)
+
+    for day, (date, entity, years) in enumerate([("2024-02-01", 1, {2024, 2025}), ("2025-02-01", 4, {2025}), ("2026-01-01", 1, {2025, 2026})], 1):
+        src = load(date, entity, day)
+        report = run_live_report(spark, source, scratch, src).rows()
+        expected = yearly_reports(src, sorted(years))
+        assert {x.year_num for x in report.select("year_num").distinct().collect()} == years
+        assert spark_rows(report.select(*expected.columns)) == spark_rows(expected)
+    assert set(PART) <= set(report.columns)
+
+
+def test_reports_from_the_maintained_current_ledger_match_raw_loads(spark, odd_dir, load_files, scratch):
+    source, path = os.path.join(scratch, "source"), os.path.join(scratch, "current")
+    stage_files(load_files, source)
+    lg.write_current_ledger(run_ledger_stream(spark, source, scratch).current(), path)
     raw = BudgetInputs.from_dir(spark, odd_dir)
     kept = BudgetInputs.from_dir(spark, odd_dir, current_ledger=path, years=(2025, 2025))
     args = (2025, "PLANO 2024-2027 REV 2", 12)
     assert spark_rows(raw.cells(*args)) == spark_rows(kept.cells(*args))
     plan = kept.actual_cells(2025)._jdf.queryExecution().executedPlan().toString()
     assert "posting_year" in plan and "PartitionFilters" in plan
+    assert tables.exists(spark, path)
