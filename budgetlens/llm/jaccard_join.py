@@ -290,7 +290,8 @@ def similar_documents(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int
             a, b = zip(*pairs) if pairs else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
-    owners = sets.where("prefix IS NOT NULL").groupBy(F.col("set_id").alias("of")).agg(F.min("doc_id").alias("_id"))
+    # Any row of a set can bring its text: a null id cannot be looked up, so one is taken from another row.
+    owners = sets.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("set_id").alias("of")).agg(F.min("doc_id").alias("_id"))
     # As a written table it has a known size, so Spark can send it to the texts while it is small.
     wanted = stored(blocks.join(owners, F.col("set_id") == F.col("of")).select("hub", "part", "other", "set_id", "_id"), "join-texts")
     met = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).select("hub", "part", "other", "set_id", "text")

@@ -9,6 +9,7 @@ gets all of it; a larger one stays in segments, and the n-grams of the texts are
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -21,11 +22,13 @@ from pyspark.sql import functions as F
 from budgetlens.llm.storage import stored
 from budgetlens.llm.words import mix, runs, split_words
 
-STEP = 1.5
-PROBES = 3
-#: With three probes for each entry, ten bits make about one probed n-gram in 60 look entered when it is not.
-ENTRY_BITS = 10
-MAX_BITS = 1 << 30
+STEP = 1.25
+#: The first level decides whether an n-gram was seen at all. Its ten probes in 24 bits an n-gram mistake one new n-gram in
+#: some 50,000 for a seen one. Higher levels are only asked about n-grams that passed it, so they can do with less.
+FIRST_PROBES, FIRST_BITS = 10, 24
+PROBES, ENTRY_BITS = 3, 8
+STRAYS = (1 - math.exp(-FIRST_PROBES / FIRST_BITS)) ** FIRST_PROBES
+MAX_BITS = 3 << 29
 KNOWN_WORDS = 1 << 19
 SEGMENT_TOKENS = 2_000_000
 CHUNK_BYTES = 8_000_000
@@ -35,8 +38,8 @@ PRIOR = 200.0
 END = np.uint64(0x5EED0F7E87A11E4D)
 #: The lowest hash bit tells pairs from single words.
 PAIR = np.uint64(1)
-_LEVELS = 64
-_FLOORS = np.maximum.accumulate(np.ceil(STEP ** np.arange(_LEVELS)))
+#: The least count of each level.
+_FLOORS = np.unique(np.ceil(STEP ** np.arange(160)))
 #: The count that a level stands for: the geometric middle of the counts that have it.
 _COUNTS = np.r_[0.0, np.sqrt(_FLOORS[:-1] * np.maximum(_FLOORS[1:] - 1, _FLOORS[:-1]))]
 
@@ -59,10 +62,20 @@ def grams(sequence: np.ndarray) -> np.ndarray:
 
 
 def level(counts: np.ndarray) -> np.ndarray:
-    """The level of each count: 1 for one, then one more for each factor of ``STEP``."""
+    """The level of each count: 1 for one, then one more for each factor of ``STEP``, or for each count while these are closer."""
     return np.searchsorted(_FLOORS, counts, "right").astype(np.int64)
 
 
+def probes(at_level: int) -> int:
+    """How many bits an entry of a level has."""
+    return FIRST_PROBES if at_level == 1 else PROBES
+
+
+def bits_for(levels: np.ndarray) -> int:
+    """The bits that n-grams with these levels need."""
+    return len(levels) * FIRST_BITS + int((levels - 1).sum()) * ENTRY_BITS
+
+
 @dataclass
 class CountFilter:
     """Bits of a log-frequency Bloom filter, in segments chosen by an n-gram's first hash bits.
@@ -79,7 +92,7 @@ class CountFilter:
             self.starts = np.arange(self.segments + 1) * (len(self.bits) * 8 // self.segments)
 
     def _places(self, keys: np.ndarray, at_level: int, probe: int) -> np.ndarray:
-        spread = mix(keys ^ np.uint64((at_level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
+        spread = mix(keys ^ np.uint64((at_level * FIRST_PROBES + probe + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1))
         segment = segment_of(keys, self.segments)
         return self.starts[segment] + ((spread >> np.uint64(32)).astype(np.int64) * np.diff(self.starts)[segment] >> 32)
 
@@ -87,15 +100,15 @@ class CountFilter:
         levels = level(counts)
         for at_level in range(1, int(levels.max(initial=0)) + 1):
             keys, levels = keys[levels >= at_level], levels[levels >= at_level]
-            for probe in range(PROBES):
+            for probe in range(probes(at_level)):
                 places = self._places(keys, at_level, probe)
                 np.bitwise_or.at(self.bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The level of each key; 0 if it was never added."""
         levels, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        for at_level in range(1, _LEVELS):
-            for probe in range(PROBES):
+        for at_level in range(1, len(_FLOORS)):
+            for probe in range(probes(at_level)):
                 places = self._places(keys[left], at_level, probe)
                 left = left[self.bits[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1]
             if not len(left):
@@ -168,7 +181,7 @@ def build_filter(documents: DataFrame, total: int, max_bits: int = MAX_BITS) ->
         order = np.argsort(keys)
         keys, first = np.unique(keys[order], return_index=True)
         counts = np.add.reduceat(counts[order].astype(np.int64), first)
-        part = CountFilter(np.zeros(int(level(counts).sum()) * ENTRY_BITS // 8 + 8, np.uint8), 1)
+        part = CountFilter(np.zeros(bits_for(level(counts)) // 8 + 8, np.uint8), 1)
         part.add(keys, counts)
         return pa.table({"segment": rows["segment"][:1], "size": pa.array([len(part.bits)], pa.int64()), "bits": pa.array([part.bits.tobytes()], pa.binary())})
 
@@ -199,6 +212,11 @@ class Model:
         near = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         return np.where(self.words[near] == words, self.word_counts[near], 0)
 
+    def known_or(self, words: np.ndarray, counts_of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """Counts of words: exact ones where they are known, else as the filter has them."""
+        exact = self.exact(words)
+        return np.where(exact > 0, exact, counts_of(words & ~PAIR))
+
     def base(self, counts: np.ndarray) -> np.ndarray:
         """log10 of the add-half probability of words with these counts."""
         return np.log10((counts + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
@@ -207,16 +225,18 @@ class Model:
         """log10 of each token's probability after the one before, by the counts of n-grams that ``counts_of`` finds.
 
         A pair's count is set against the count of its first word; ``prior`` tokens drawn by the
-        words' own frequencies are added to both, so a pair never seen still has a probability.
+        words' own frequencies are added to both, so a pair never seen still has a probability. The
+        filter takes a few new pairs for seen ones; as many as are expected over the vocabulary count
+        too, so that the probabilities of all words after one add up to about one.
         """
         words, at = np.unique(sequence, return_inverse=True)
-        alone = counts_of(words & ~PAIR)
+        alone = self.known_or(words, counts_of)
         pairs, pair_at = np.unique(bigrams(sequence) | PAIR, return_inverse=True)
         together = counts_of(pairs)[pair_at]
-        end = counts_of(np.array([END & ~PAIR]))
+        end = self.known_or(np.array([END]), counts_of)
         before = np.r_[end, alone[at[:-1]]]
         share = (alone[at] + 0.5) / (self.total + 0.5 * (self.distinct + 1))
-        return np.log10((np.minimum(together, before) + self.prior * share) / (before + self.prior))
+        return np.log10((np.minimum(together, before) + self.prior * share) / (before + self.prior + STRAYS * self.distinct))
 
 
 def train(documents: DataFrame, known_words: int = KNOWN_WORDS, max_bits: int = MAX_BITS, prior: float = PRIOR) -> tuple[Model, DataFrame]:

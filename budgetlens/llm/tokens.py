@@ -8,7 +8,9 @@ from array import array
 from functools import lru_cache
 from string import punctuation
 
-CACHED_WORDS = 1_000_000
+#: A worker keeps the ids of so many words at most, and of none longer than this: some tens of megabytes.
+CACHED_WORDS = 150_000
+CACHED_LENGTH = 40
 #: Control characters that str.split takes for white space and the tokenizers' patterns do not.
 _NOT_SPACE = "\x1c\x1d\x1e\x1f"
 _PROBE = "Ab cde, fg.$$$ École"
@@ -58,6 +60,8 @@ class Encoder(dict):
         return self._bare(piece) if self.plain and piece.isalpha() else self._whole(piece)
 
     def __missing__(self, word: str) -> bytes:
+        if len(word) > CACHED_LENGTH:
+            return self._whole(word)
         core = word.rstrip(punctuation)
         if core.isalpha():
             key = core.lower() if core.isascii() else core

@@ -24,6 +24,7 @@ from budgetlens.llm.storage import stored
 
 SAMPLE_ROWS = 20_000
 LEXICON_ENTRIES = 20_000
+COUNTED_AT_ONCE = 200_000
 PREFIXES = range(4, 11)
 THRESHOLD = 0.3
 
@@ -157,7 +158,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, exceptions: Iterable[
         for batch in batches:
             for text, bad in zip(batch.column(0), batch.column(1)):
                 found[bad.as_py()].update(candidates(fold(text.as_py())))
-                if len(found[0]) + len(found[1]) > 500_000:
+                if len(found[0]) + len(found[1]) > COUNTED_AT_ONCE:
                     yield told()
                     found[0].clear()
                     found[1].clear()

@@ -9,15 +9,18 @@ import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetlens.llm.storage import committed_file, opened_file, stored
 from budgetlens.session import run_folder
 
 ROLL_BYTES = 64_000_000
+SHARD_BYTES = 64_000_000
 DATE = "2024-01-01T00:00:00Z"
 MANIFEST = "path string, records long, bytes long, sha1 string"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload string"
@@ -51,13 +54,31 @@ def record_bytes(page_id: int | None, url: str | None, html: str | None, refers_
     return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def shard_starts(pages: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first page_id of each shard but the first, so that shards hold about ``shard_bytes`` of HTML each.
+
+    The bytes before each page_id are added up exactly. Spark sorts the ids into ranges that differ
+    from run to run, but the sums over them do not.
+    """
+    sizes = pages.where("page_id IS NOT NULL").groupBy("page_id").agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 1).alias("size"))
+    ranges = stored(sizes.repartitionByRange("page_id").withColumn("range", F.spark_partition_id()), "page-sizes")
+    before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy(F.col("range").alias("_range")).agg(F.sum("size").alias("_size"), F.min("range").alias("range")).select(
+        "_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy("range").orderBy("page_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranges.withColumn("_before", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(offsets, F.col("range") == F.col("_range"))
+    shards = placed.groupBy(F.expr(f"(_offset + _before) div {int(shard_bytes)}L").alias("shard")).agg(F.min("page_id").alias("start"))
+    return np.array(sorted(x.start for x in shards.collect())[1:], np.int64)
+
+
 def write_archives(pages: DataFrame, folder: str | None = None, roll_bytes: int = ROLL_BYTES, least_bytes: int = 0,
-                   date: str = DATE) -> DataFrame:
+                   date: str = DATE, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Write one record per page, in order of page_id, and return the manifest of the files.
 
     Of pages with equal payloads of at least ``least_bytes`` bytes, the one with the largest
-    page_id is a response and the others revisit it. A file is closed once its compressed size
-    reaches ``roll_bytes``. Files get their names when they are complete, and only files in
+    page_id is a response and the others revisit it. Pages are cut by page_id into shards of about
+    ``shard_bytes`` of HTML. A file ends with its shard, or once its compressed size reaches
+    ``roll_bytes``, so the same pages give the same files on every run. Files get their names when they are complete, and only files in
     the manifest (``path``, ``records``, ``bytes``, ``sha1``) belong to the archive.
 
     A null html is an empty payload; a page without a url gets a name made from its page_id; a
@@ -73,14 +94,25 @@ def write_archives(pages: DataFrame, folder: str | None = None, roll_bytes: int
     none = F.lit(None).cast("string")
     rows = pages.select("page_id", "url", "html", F.lit(None).cast("long").alias("refers_to"), none.alias("_sha")).unionAll(
         revisits.select("page_id", none, none, "refers_to", "_sha"))
+    starts = shard_starts(pages, shard_bytes)
+
+    @F.pandas_udf("int")
+    def shard_of(page_ids: pd.Series) -> pd.Series:
+        ids = page_ids.fillna(np.iinfo(np.int64).min).astype("int64")
+        return pd.Series(np.searchsorted(starts, ids, "right"), dtype="int32")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task, number, known, latest = TaskContext.get(), 0, {}, None
+        task, shard, number, known, latest = TaskContext.get(), None, 0, {}, None
         files, out, path, records, size, sha = ExitStack(), None, "", 0, 0, None
         with files:
             for batch in batches:
-                for page_id, url, text, refers_to, digest in zip(*(column for column in batch.columns)):
-                    page_id, refers_to = page_id.as_py(), refers_to.as_py()
+                for page_id, url, text, refers_to, digest, own in zip(*(column for column in batch.columns)):
+                    page_id, refers_to, own = page_id.as_py(), refers_to.as_py(), own.as_py()
+                    if own != shard:
+                        if out is not None:
+                            files.close()
+                            yield _row(path, records, size, sha)
+                        out, shard, number = None, own, 0
                     if page_id != latest:
                         known, latest = {}, page_id
                     if refers_to is not None:
@@ -89,7 +121,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, roll_bytes: int
                     text = text.as_py()
                     to = known.get(hashlib.sha1((text or "").encode("utf-8", "surrogatepass")).hexdigest()) if known else None
                     if out is None:
-                        path = f"{folder}/pages-{task.partitionId():06d}-{number:06d}.warc.gz"
+                        path = f"{folder}/pages-{shard:06d}-{number:06d}.warc.gz"
                         out, records, size, sha = files.enter_context(committed_file(path, task.taskAttemptId())), 0, 0, hashlib.sha1()
                     member = zlib.compressobj(6, zlib.DEFLATED, 31)
                     packed = member.compress(record_bytes(page_id, url.as_py(), text, to, date)) + member.flush()
@@ -103,7 +135,8 @@ def write_archives(pages: DataFrame, folder: str | None = None, roll_bytes: int
         if out is not None:
             yield _row(path, records, size, sha)
 
-    ordered = rows.repartitionByRange("page_id").sortWithinPartitions("page_id", F.col("refers_to").desc_nulls_last(), "url", "html")
+    dealt = rows.withColumn("_shard", shard_of("page_id")).repartition(len(starts) + 1, "_shard")
+    ordered = dealt.sortWithinPartitions("_shard", "page_id", F.col("refers_to").desc_nulls_last(), "url", "html")
     return stored(ordered.mapInArrow(write, MANIFEST), "archive-manifest")
 
 

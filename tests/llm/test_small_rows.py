@@ -173,6 +173,14 @@ def test_archives_round_trip(spark):
     assert again == first
 
 
+def test_archives_of_many_files_are_the_same_on_every_run(spark):
+    pages = spark.range(60_000).select(F.col("id").alias("page_id"), F.lit(None).cast("string").alias("url"),
+                                       F.repeat(F.sha2(F.col("id").cast("string"), 256), (F.col("id") % 7).cast("int")).alias("html"))
+    runs = [warc.write_archives(pages.repartition(n), shard_bytes=1_000_000, roll_bytes=300_000).collect() for n in (3, 5)]
+    first, again = (sorted((x.path.rpartition("/")[2], x.records, x.sha1) for x in run) for run in runs)
+    assert first == again and len(first) > 12 and sum(x[1] for x in first) == 60_000
+
+
 def test_repetition_measures(documents, rows):
     found = {x.doc_id: x for x in repetition.repetition_rules(documents).collect()}
     for doc_id, text, *_ in rows:
@@ -249,6 +257,19 @@ def test_a_filter_too_large_to_send_loses_no_counts(documents, monkeypatch):
     assert scores[0] == scores[1]
 
 
+def test_next_word_probabilities_add_up_to_one(spark):
+    rng = np.random.default_rng(8)
+    ranks = np.minimum(rng.zipf(1.3, 60_000), 20_000)
+    texts = [" ".join(f"w{x}" for x in part) for part in np.array_split(ranks, 300)]
+    model, _ = lm_scoring.train(spark.createDataFrame([(x,) for x in texts], "text string"))
+    words, _ = lm_scoring.tokens(pa.array([" ".join(f"w{x}" for x in np.unique(ranks))]))
+    counts = Counter(ranks.tolist())
+    for seen in (1, 2, 20, max(counts.values())):
+        before, _ = lm_scoring.tokens(pa.array([f"w{min(counts, key=lambda x: abs(counts[x] - seen))}"]))
+        pairs = np.ravel(np.column_stack([np.repeat(before[0], len(words)), words]))
+        assert abs(np.sum(10 ** model.log_probabilities(pairs, model.counts.counts)[1::2]) - 1) < 0.05
+
+
 def test_pairs_that_occur_once_are_counted(spark):
     text = " ".join(f"w{i}" for i in range(500))
     held = lm_scoring.build_filter(spark.createDataFrame([(text,)], "text string"), 501)
@@ -266,6 +287,44 @@ def test_filter_reads_counts_back_within_a_level():
     assert np.mean(counted.counts(rng.integers(0, 1 << 63, 2000, dtype=np.uint64)) > 0) < 0.05
 
 
+def test_a_null_id_loses_no_link(spark):
+    texts = [(None, BASE), (1, BASE), (2, BASE + " tail"), (3, "other words")]
+    found = jaccard_join.similar_documents(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)).collect()
+    assert {(x.doc_id, x.component_id) for x in found} == {(None, 1), (1, 1), (2, 1), (3, 3)}
+
+
+def small_corpus(spark, folder):
+    # labels, insults and texts made up for this test
+    plain = [" ".join(f"p{i}x{k}" for k in range(60)) for i in range(40)]
+    texts = [f"{text} {'a zonkish fool' if i % 4 == 0 else 'a quiet river'}" for i, text in enumerate(plain)]
+    texts += [texts[1], texts[1] + " end", texts[2] + " end", None, "", "lone"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    documents = spark.createDataFrame([(i, x, None, f"s{i % 3}", len(x or "")) for i, x in enumerate(texts)], schema)
+    documents.write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(40)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    return texts
+
+
+def test_pipeline_keeps_one_clean_document_of_each_kind(spark, scratch):
+    texts = small_corpus(spark, scratch)
+    toxic = {i for i, x in enumerate(texts) if x and "zonkish" in x}
+    docs, kept = spark.read.parquet(f"{scratch}/documents.parquet"), {}
+    for name, stage in corpus_pipeline.STAGES:
+        columns = docs.columns
+        stage(spark, docs, scratch).write.parquet(f"{scratch}/{name}")
+        docs = spark.read.parquet(f"{scratch}/{name}")
+        assert name == "packing" or docs.columns == columns
+        kept[name] = {x.doc_id for x in docs.select("doc_id").collect()}
+    assert kept["toxicity"] == set(range(len(texts))) - toxic
+    exact = kept["exact dedup"]
+    assert Counter(texts[i] or "" for i in exact) == Counter({texts[i] or "" for i in kept["toxicity"]})
+    shingles = {i: {tuple(w[k:k + 5]) for w in [words_of(texts[i])] for k in range(max(1, len(w) - 4)) if w} for i in exact}
+    alike = {(a, b) for a in exact for b in exact if a < b and shingles[a] and shingles[b] and
+             len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])}
+    assert alike and kept["near duplicates"] == exact - {b for _, b in alike}
+    assert kept["source mix"] == kept["packing"] == kept["near duplicates"]
+
+
 def test_toxicity_learns_folds_and_excuses(spark):
     # insults and texts made up for this test
     rows = [(i, f"plain talk number {i} about gardens and {'a zonkish fool' if i % 4 == 0 else 'quiet rivers'}") for i in range(200)]
