@@ -189,9 +189,12 @@ def build_filter(documents: DataFrame, total: int, max_bits: int = MAX_BITS) ->
     parts = stored(dealt.groupBy("segment").applyInArrow(enter, "segment long, size long, bits binary"), "ngram-filter")
     if 8 * (parts.agg(F.sum("size")).first()[0] or 0) > max_bits:
         return StoredFilter(parts.select("segment", "bits"), segments)
-    found = {x["segment"]: x["bits"] for x in parts.select("segment", "bits").collect()}
-    bits = [found.get(x, bytes(8)) for x in range(segments)]
-    return CountFilter(np.frombuffer(b"".join(bits), np.uint8), segments, np.cumsum([0, *(8 * len(x) for x in bits)]))
+    sizes = dict(parts.select("segment", "size").collect())
+    starts = np.cumsum([0, *(sizes.get(x, 8) for x in range(segments))])
+    bits = np.zeros(starts[-1], np.uint8)
+    for segment, part in parts.select("segment", "bits").toLocalIterator():
+        bits[starts[segment]:starts[segment + 1]] = np.frombuffer(part, np.uint8)
+    return CountFilter(bits, segments, 8 * starts)
 
 
 @dataclass
