@@ -136,3 +136,28 @@ def test_cli_runs_a_named_job_and_rejects_unknown_ones(spark, sf_dir, scratch):
     assert main(["run", "kpi_totals", "--data-dir", sf_dir, "--output-dir", out]) == 0
     assert spark.read.parquet(out).count() == 1
     assert main(["run", "no_such_job", "--data-dir", sf_dir, "--output-dir", os.path.join(scratch, "x")]) == 1
+    assert main(["run", "kpi_by_cutoff", "--data-dir", sf_dir, "--output-dir", out, "--set", "year=2024"]) == 0
+    from budgetlens.plans import jobs
+    assert sorted(spark.read.parquet(out).collect()) == sorted(jobs.kpi_by_cutoff(spark, sf_dir, year=2024).collect())
+    assert main(["run", "kpi_totals", "--data-dir", sf_dir, "--output-dir", out, "--set", "no_such=1"]) == 1
+
+
+def test_report_from_a_database_and_typed_sheets(spark, scratch):
+    from budgetlens.cli import main
+    from tests import builders
+    url, snapshot = "jdbc:derby:memory:report;create=true", "PLANO 2024-2027 REV 2"
+    ledger = builders.ledger(spark, [("2025-01-05", "RECEITAS", "G", "acc", 7), ("2025-01-06", "DESPESAS", "H", "x", 3), ("2025-02-01", "DESPESAS", "H", "x", 4)])
+    expense, revenue = builders.plans(spark, [("expense", snapshot, "n", 2025, 1, 10), ("revenue", snapshot, "m", 2025, 1, 20)])
+    for name, table in (("ledger_postings", ledger), ("expense_plan", expense), ("revenue_plan", revenue)):
+        texts = ", ".join(f"{x.name} VARCHAR(100)" for x in table.schema if x.dataType.typeName() == "string")
+        table.write.option("createTableColumnTypes", texts).jdbc(url, name, properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    sheets = {"mapping": "a,b,c\nN,H,Despesa\nM,OTHER,Receita\n", "forecast": "Grupo,Mes,Valor\nh,jan,5\n"}
+    for name, text in sheets.items():
+        with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8-sig") as file:
+            file.write(text)
+    builders.mapping(spark, [("unused", "G", "Despesa")]).write.parquet(f"{scratch}/nature_mapping.parquet")
+    out = os.path.join(scratch, "out")
+    assert main(["budget-report", "--data-dir", scratch, "--output-dir", out, "--jdbc-url", url, "--jdbc-split", "posting_id", "1", "3", "2",
+                 "--mapping-csv", f"{scratch}/mapping.csv", "--expense-forecast-csv", f"{scratch}/forecast.csv", "--relabel", "ACC=OTHER"]) == 0
+    cells = {(x.flow, x.grp, x.month_num): (int(x.planned), int(x.actual), int(x.forecast)) for x in spark.read.parquet(f"{out}/cells").collect()}
+    assert cells == {("revenue", "OTHER", 1): (20, 7, 0), ("expense", "H", 1): (10, 3, 5), ("expense", "H", 2): (0, 4, 0)}
