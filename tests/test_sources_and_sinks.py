@@ -150,7 +150,7 @@ def test_report_from_a_database_and_typed_sheets(spark, scratch):
     expense, revenue = builders.plans(spark, [("expense", snapshot, "n", 2025, 1, 10), ("revenue", snapshot, "m", 2025, 1, 20)])
     for name, table in (("ledger_postings", ledger), ("expense_plan", expense), ("revenue_plan", revenue)):
         texts = ", ".join(f"{x.name} VARCHAR(100)" for x in table.schema if x.dataType.typeName() == "string")
-        table.write.option("createTableColumnTypes", texts).jdbc(url, name, properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+        table.na.fill("").write.option("createTableColumnTypes", texts).jdbc(url, name, properties={"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     sheets = {"mapping": "a,b,c\nN,H,Despesa\nM,OTHER,Receita\n", "forecast": "Grupo,Mes,Valor\nh,jan,5\n"}
     for name, text in sheets.items():
         with open(os.path.join(scratch, f"{name}.csv"), "w", encoding="utf-8-sig") as file:
