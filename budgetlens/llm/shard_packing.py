@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,21 +11,26 @@ from budgetlens.llm.ranks import running_total
 from budgetlens.llm.storage import stored
 
 BUNDLES = 16_384
+#: Groups that need more than this part of a shard are placed by themselves.
+OWN_PLACE = 1 / 64
+RESOURCES = ("size", "tokens", "rows")
 
 
-def place_groups(sizes: np.ndarray, shards: int) -> np.ndarray:
+def place_groups(sizes: np.ndarray, left: np.ndarray, whole: bool = False) -> np.ndarray:
     """Choose a shard for each row of ``sizes`` (one column per resource), largest rows first.
 
-    Every shard starts with an equal part of each resource as its capacity. A row goes where
-    the dot product of its size and the capacity left is highest; capacity may go below zero,
-    so every row finds a place. Resources are scaled to their totals first.
+    ``left`` holds each shard's free capacity and is brought up to date. A row goes where the dot
+    product of its size and the capacity left is highest. Capacity may go below zero, so every row
+    finds a place. With ``whole`` it may not, and a row that no shard can take gets -1.
     """
-    scaled = sizes / np.maximum(sizes.sum(axis=0), 1)
-    left = np.full((shards, sizes.shape[1]), 1 / shards)
-    chosen = np.zeros(len(sizes), np.int32)
-    for row in np.argsort(-scaled.max(axis=1), kind="stable"):
-        chosen[row] = np.argmax(left @ scaled[row])
-        left[chosen[row]] -= scaled[row]
+    chosen = np.full(len(sizes), -1, np.int32)
+    for row in np.argsort(-sizes.max(axis=1, initial=0), kind="stable"):
+        fit = left @ sizes[row]
+        if whole:
+            fit[(left < sizes[row] - 1e-9).any(axis=1)] = -np.inf
+        if np.isfinite(fit).any():
+            chosen[row] = np.argmax(fit)
+            left[chosen[row]] -= sizes[row]
     return chosen
 
 
@@ -34,28 +40,35 @@ def assign_shards(documents: DataFrame, shards: int = 8, bundles: int = BUNDLES)
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus one), ``text_crc32``, ``tokens``
     (words), ``shard`` and ``slot`` (the row's place in its shard, from 0 without gaps).
 
-    Documents with equal texts form a group. Groups are gathered by hash into at most
+    Documents with equal texts form a group, which stays together wherever a shard can take it.
+    Large groups are placed first, each by itself; there can be no more than
+    ``3 * shards / OWN_PLACE`` of them. One that no shard can take, such as a text that makes up a
+    third of the table, is split by doc_id. All other groups are gathered by hash into at most
     ``bundles`` bundles, whose summed sizes are what the packing sees, so the work done in one
-    place does not grow with the table. Equal texts share a shard, but for groups heavier than
-    an eighth of a shard: these are split by doc_id, since no shard could take a text that
-    makes up a third of the table. A null text has no bytes and equals an empty one.
-    Repeated rows count each. Only ``doc_id`` and ``text`` are read.
+    place does not grow with the table. A null text has no bytes and equals an empty one.
+    Repeated rows count each. An empty table gives an empty result. Only ``doc_id`` and ``text`` are read.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
+    spark, text = documents.sparkSession, F.coalesce(F.col("text"), F.lit(""))
     measured = stored(documents.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long").alias("tokens"), F.xxhash64(text).alias("_key")), "shard-sizes")
     resources = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("rows")]
-    total = measured.agg(F.sum("size").alias("_total"), F.count("*").alias("_rows")).first()
-    limit = (total["_total"] or 0) // (8 * shards)
-    heavy = measured.groupBy("_key").agg(F.sum("size").alias("_weight"), F.count("*").alias("_copies")).where(
-        (F.col("_weight") > limit) & (F.col("_copies") > 1)).select(F.col("_key").alias("_heavy"))
-    split = measured.join(F.broadcast(heavy), F.col("_key") == F.col("_heavy"), "left").withColumn(
-        "_bundle", F.pmod(F.when(F.col("_heavy").isNull(), F.xxhash64("_key")).otherwise(F.xxhash64("_key", "doc_id")), F.lit(bundles))
-    ).drop("_heavy", "_key")
-    sums = split.groupBy("_bundle").agg(*resources).orderBy("_bundle").toArrow()
-    places = place_groups(np.column_stack([sums[x].to_numpy() for x in ("size", "tokens", "rows")]).astype(float), shards)
-    plan = documents.sparkSession.createDataFrame(
-        [(int(b), int(s)) for b, s in zip(sums["_bundle"].to_numpy(), places)], "_of long, shard int")
-    placed = split.join(F.broadcast(plan), F.col("_bundle") == F.col("_of")).drop("_of", "_bundle")
-    return running_total(placed, "shard", "doc_id", F.lit(1).cast("long"), "slot", total["_rows"])
+    total = measured.agg(*resources).first()
+    capacity = [max(total[x] or 0, 1) / shards for x in RESOURCES]
+    left = np.ones((shards, len(RESOURCES)))
+
+    def needs(found: pa.Table) -> np.ndarray:
+        return np.column_stack([found[x].to_numpy() / full for x, full in zip(RESOURCES, capacity)]).astype(float)
+
+    large = measured.groupBy("_key").agg(*resources).where(
+        F.greatest(*[F.col(x) / full for x, full in zip(RESOURCES, capacity)]) > OWN_PLACE).orderBy("_key").toArrow()
+    places = zip(large["_key"].to_pylist(), place_groups(needs(large), left, whole=True).tolist())
+    own = spark.createDataFrame(list(places), "_group long, _own int")
+    known = measured.join(F.broadcast(own), F.col("_key") == F.col("_group"), "left").withColumn(
+        "_bundle", F.when(F.col("_own").isNull(), F.pmod(F.xxhash64("_key"), F.lit(bundles))).when(
+            F.col("_own") < 0, F.pmod(F.xxhash64("_key", "doc_id"), F.lit(bundles)))).drop("_key", "_group")
+    sums = known.where("_bundle IS NOT NULL").groupBy("_bundle").agg(*resources).orderBy("_bundle").toArrow()
+    plan = spark.createDataFrame(list(zip(sums["_bundle"].to_pylist(), place_groups(needs(sums), left).tolist())), "_of long, _shared int")
+    placed = known.join(F.broadcast(plan), F.col("_bundle") == F.col("_of"), "left").withColumn(
+        "shard", F.coalesce("_shared", "_own")).drop("_of", "_bundle", "_shared", "_own")
+    return running_total(placed, "shard", "doc_id", F.lit(1).cast("long"), "slot", total["rows"])

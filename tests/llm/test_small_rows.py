@@ -206,6 +206,25 @@ def test_shards_are_even_and_gapless(spark, documents, rows, empty):
     assert shard_packing.assign_shards(empty, 8).count() == 0
 
 
+def test_equal_texts_share_a_shard_that_can_take_them(spark):
+    quarter = [(i, "same") for i in range(125)] + [(i, f"t{i:03}") for i in range(125, 4000)]
+    documents = spark.createDataFrame(quarter, "doc_id long, text string")
+    found = {x.doc_id: x for x in shard_packing.assign_shards(documents, 8).collect()}
+    assert len({found[i].shard for i in range(125)}) == 1
+    assert all(x.size == len(dict(quarter)[i]) + 1 and x.text_crc32 == zlib.crc32(dict(quarter)[i].encode()) for i, x in list(found.items())[:200])
+    rows = Counter(x.shard for x in found.values())
+    assert max(rows.values()) - min(rows.values()) <= 15
+
+
+def test_texts_are_sorted_in_one_shuffle_by_a_short_key(spark, documents):
+    plan = exact_dedup.exact_groups(documents)._jdf.queryExecution().executedPlan().toString()
+    sorted_part = plan[:plan.index("rangepartitioning")]
+    assert sorted_part.count("Exchange") == 1
+    long_beginning = "b" * exact_dedup.BEGINNING
+    alike = spark.createDataFrame([(1, long_beginning + "x"), (2, long_beginning + "y"), (3, long_beginning + "x")], "doc_id long, text string")
+    assert {(x.doc_id, x.keep_id) for x in exact_dedup.exact_groups(alike).collect()} == {(1, 3), (2, 2), (3, 3)}
+
+
 def test_every_source_keeps_within_a_block_of_its_share(spark, documents, rows, empty):
     assert Counter(x.doc_id for x in source_mix.mix_sources(documents).collect()) == Counter(r[0] for r in rows)
     many = spark.range(6000).select(F.col("id").alias("doc_id"), F.lit("t").alias("text"), F.element_at(F.array(*map(F.lit, "aaabbc")), (F.col("id") % 6 + 1).cast("int")).alias("source"))
