@@ -89,4 +89,7 @@ JOBS: dict[str, Job] = {
     "unusual_postings": publish.unusual_postings,
     "plan_spread_to_months": publish.plan_spread_to_months,
     "live_report_all_years": stream_jobs.live_report_all_years,
+    "report_tie_out": jobs.report_tie_out,
+    "year_end_deficit_risk": jobs.year_end_deficit_risk,
+    "projection_backtest": publish.projection_backtest,
 }

@@ -5,14 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from budgetlens.functions.keys import normalize_key
 from budgetlens.functions.rules import final_value
 from budgetlens.operators import forecast as fc
 from budgetlens.operators import ledger as lg
 from budgetlens.operators import plan as pl
 from budgetlens.operators.reconcile import Rule, reconcile
+from budgetlens.operators.summary import surplus_deficit
+from budgetlens.schemas import TOTAL
 from budgetlens.sources import csv, tables
 
 DEFAULT_YEAR = 2025
@@ -87,3 +90,36 @@ class BudgetInputs:
         actual = lg.actuals(self.ledger, year, by, self.relabels, self.ledger_resolved, summed=False).drop("postings")
         forecast = fc.forecast_cells(self.forecast_lines, by, summed=False)
         return reconcile(planned, actual, forecast, month_end, by, rule)
+
+    def lines_and_cells(self, year: int, snapshot: str, month_end: int) -> tuple[DataFrame, DataFrame]:
+        """Money of each source's lines per entity, in total and as far as it reaches the report, and the report's cells.
+
+        Ledger lines are those whose class is a report class but for case and outer white space. They
+        are resolved once, and both results are built from them.
+        """
+        scope = lg.in_year("posting_date", year) & normalize_key("level1").isin(*lg.REPORT_CLASSES)
+        current = lg.current_postings(self.ledger, scope, ["entity_id", *lg.ACTUAL_COLUMNS], self.ledger_resolved)
+        cells = replace(self, ledger=current, ledger_resolved=True).cells(year, snapshot, month_end, ["entity_id"])
+        mapped = pl.usable_mapping(self.mapping).select(F.col("nature_key").alias("_mapped")).distinct()
+        plan = pl.snapshot_lines(self.plan_lines(), snapshot, year).groupBy("entity_id", "nature", "month_num").agg(F.sum("amount").alias("amount"))
+        plan = plan.join(mapped, normalize_key("nature") == F.col("_mapped"), "left")
+
+        def told(lines: DataFrame, source: str, reaches: Column) -> DataFrame:
+            return lines.groupBy("entity_id").agg(F.sum("amount").alias("total"), F.sum(F.when(reaches, F.col("amount"))).alias("reached")).select(
+                "entity_id", F.lit(source).alias("source"), F.col("total").cast(TOTAL), F.col("reached").cast(TOTAL))
+
+        return told(current, "ledger", F.col("level1").isin(*lg.REPORT_CLASSES) & (F.month("posting_date") <= month_end)).unionByName(
+            told(plan, "plan", F.col("_mapped").isNotNull() & (F.col("month_num") <= month_end))).unionByName(
+            told(fc.decoded_lines(self.forecast_lines), "forecast", F.col("month_num") <= month_end)), cells
+
+    def monthly_results(self, first_year: int, last_year: int, snapshot: str) -> DataFrame:
+        """Planned and actual result (revenue less expense) per ``entity_id``, ``year_num`` and ``month_num``.
+
+        All years are read in one pass. Forecasts carry no year; they add their months to the last one.
+        """
+        by = ["entity_id", "year_num"]
+        lines = self.plan_lines().where((F.col("snapshot") == snapshot) & F.col("year_num").between(first_year, last_year))
+        actual = lg.actuals_by_year(self.ledger, first_year, last_year, ["entity_id"], self.relabels, self.ledger_resolved, summed=False)
+        forecast = fc.forecast_cells(self.forecast_lines, ["entity_id"], summed=False).withColumn("year_num", F.lit(last_year))
+        cells = reconcile(pl.map_plan(lines, self.mapping, by, summed=False), actual, forecast, by=by)
+        return surplus_deficit(cells, by).select(*by, "month_num", "planned", "actual")

@@ -26,8 +26,10 @@ from budgetlens.operators import plan as pl
 from budgetlens.operators import previews as pv
 from budgetlens.operators import reconcile as rc
 from budgetlens.operators import report as rp
+from budgetlens.operators import risk as rk
 from budgetlens.operators import similar as sl
 from budgetlens.operators import summary as sm
+from budgetlens.operators import tie_out as to
 from budgetlens.plans.inputs import DEFAULT_MONTH_END, DEFAULT_SNAPSHOT, DEFAULT_YEAR, BudgetInputs
 from budgetlens.schemas import TOTAL
 from budgetlens.sources import tables
@@ -482,3 +484,17 @@ def unmapped_nature_suggestions(spark: SparkSession, data_dir: str, snapshot: st
     lost = unmapped_plan_natures(spark, data_dir, snapshot, year).where("nature_key IS NOT NULL")
     summed = lost.groupBy("nature_key").agg(F.sum("amount").cast(TOTAL).alias("amount"))
     return sl.suggest_mappings(summed, mapping_ingest(spark, data_dir), least)
+
+
+def report_tie_out(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, snapshot: str = DEFAULT_SNAPSHOT,
+                   month_end: int = DEFAULT_MONTH_END) -> DataFrame:
+    """Per entity and source, the money lost, counted again, decisive or overruled between the sources and the report."""
+    validate_month_end(month_end)
+    return to.report_tie_out(*_inputs(spark, data_dir).lines_and_cells(year, snapshot, month_end))
+
+
+def year_end_deficit_risk(spark: SparkSession, data_dir: str, year: int = 2026, snapshot: str = DEFAULT_SNAPSHOT,
+                          last_closed: int = 6) -> DataFrame:
+    """Each entity's chance to close the year in deficit, and the range of its result."""
+    validate_month_end(last_closed)
+    return rk.year_end_deficit_risk(_inputs(spark, data_dir).monthly_results(year - 2, year, snapshot), year, last_closed)

@@ -17,12 +17,13 @@ from budgetlens.operators import ledger as lg
 from budgetlens.operators import mapping as mp
 from budgetlens.operators import outliers as ol
 from budgetlens.operators import plan as pl
+from budgetlens.operators import previews as pv
 from budgetlens.operators import report as rp
 from budgetlens.operators import reversals as rv
 from budgetlens.operators import spread as sp
 from budgetlens.operators import summary as sm
 from budgetlens.plans.inputs import DEFAULT_MONTH_END, DEFAULT_SNAPSHOT, DEFAULT_YEAR, BudgetInputs
-from budgetlens.schemas import TABLES
+from budgetlens.schemas import TABLES, TOTAL
 from budgetlens.session import run_folder
 from budgetlens.sources import csv, sinks, tables
 from budgetlens.sources.tables import exists
@@ -251,3 +252,18 @@ def plan_spread_to_months(spark: SparkSession, data_dir: str, snapshot: str = DE
         own = lines.where(F.col("source_table") == source).select(*TABLES[f"{source}_plan"].names)
         sinks.write_table(own, tables.table_path(out, f"{source}_plan"))
     return lines.select("source_table", "line_id", "month_num", "amount")
+
+
+def projection_backtest(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, snapshot: str = DEFAULT_SNAPSHOT,
+                        close_days: int = 10, output_dir: str | None = None) -> DataFrame:
+    """Compare each monthly preview, taken as a projection of the whole year, with what the year became.
+
+    Writes the comparison to ``projections``, and its total absolute error per preview month and rule to ``errors``.
+    """
+    out = (output_dir or run_folder(spark, "projection_backtest")).rstrip("/")
+    src = BudgetInputs.from_dir(spark, data_dir)
+    found = sinks.write_and_read(spark, pv.projection_backtest(
+        src.ledger, src.planned_cells(snapshot, year), src.forecast_cells(), src.actual_cells(year), year, close_days, src.relabels), f"{out}/projections")
+    errors = found.groupBy("preview_month", "rule").agg(F.sum(F.abs("error")).cast(TOTAL).alias("absolute_error"))
+    sinks.write_table(errors, f"{out}/errors")
+    return found

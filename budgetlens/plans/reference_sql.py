@@ -524,6 +524,58 @@ REPORT_PREVIEW_HISTORY_SQL = _with("""pv AS (
   b.final_value AS previous_value, CAST(n.final_value - b.final_value AS {_D}) AS change
 FROM shown n LEFT JOIN shown b ON b.preview_month = n.preview_month - 1 AND b.flow = n.flow AND b.grp IS NOT DISTINCT FROM n.grp AND b.month_num = n.month_num"""
 
+PROJECTION_BACKTEST_SQL = _with("""pv AS (
+  SELECT CAST(p AS INTEGER) AS preview_month, CAST(make_date(2025 + (p + 1 > 12)::INTEGER, p % 12 + 1, 11) AS TIMESTAMPTZ) AS closes FROM range(1, 12) t(p)
+), cur AS (
+  SELECT preview_month, l.* FROM pv JOIN ledger_postings l ON l.loaded_at < closes
+  QUALIFY row_number() OVER (PARTITION BY preview_month, posting_id ORDER BY loaded_at DESC) = 1
+)""", REPORT_POSTINGS_CTE.replace("FROM cur WHERE", "FROM cur WHERE month(posting_date) <= preview_month AND"),
+    _actuals_cte(2025, "preview_month, "), _planned_cte(_SNAP, 2025, name="pl0"),
+    "pl AS (SELECT preview_month, pl0.* FROM pv, pl0)", FORECAST_LINES_CTE, _forecast_cte().replace("fc AS", "fc0 AS"),
+    "fc AS (SELECT preview_month, fc0.* FROM pv, fc0)", _cells_cte(12, "preview_month"),
+    f"became AS (SELECT flow, grp, sum(actual) AS actual FROM ({ACTUALS_BY_GROUP_MONTH_SQL}) GROUP BY ALL)",
+    """rules AS (
+  SELECT preview_month, 'coded' AS rule, flow, grp, final_value AS value FROM cells
+  UNION ALL SELECT preview_month, 'documented', flow, grp, CASE WHEN actual <> 0 THEN actual WHEN forecast <> 0 THEN forecast ELSE planned END FROM cells
+  UNION ALL SELECT preview_month, 'plan', flow, grp, planned FROM cells
+)""", """projected AS (SELECT preview_month, rule, flow, grp, sum(value) AS projected FROM rules GROUP BY ALL)""",
+    """every AS (
+  SELECT preview_month, rule, flow, grp FROM projected
+  UNION SELECT preview_month, rule, flow, grp FROM pv, (VALUES ('coded'), ('documented'), ('plan')) r(rule), became
+)""") + f"""SELECT e.preview_month, e.rule, e.flow, e.grp, CAST(coalesce(projected, 0) AS {_D}) AS projected,
+  CAST(coalesce(actual, 0) AS {_D}) AS actual, CAST(coalesce(projected, 0) - coalesce(actual, 0) AS {_D}) AS error
+FROM every e LEFT JOIN projected p ON p.preview_month = e.preview_month AND p.rule = e.rule AND p.flow = e.flow AND p.grp IS NOT DISTINCT FROM e.grp
+LEFT JOIN became b ON b.flow = e.flow AND b.grp IS NOT DISTINCT FROM e.grp"""
+
+# ``n`` counts the cells that a line reaches.
+REPORT_TIE_OUT_SQL = ENTITY_CELLS_WITH + f""", routes AS (
+  SELECT {_k('nature')} AS nature_key, count(*) AS n FROM nature_mapping
+  WHERE {_k('grp')} IS NOT NULL AND lower(flow) IN ('receita', 'despesa') GROUP BY ALL
+), lines AS (
+  SELECT entity_id, 'ledger' AS source, coalesce(amount, 0) AS amount, CAST(level1 IN {_ALL} AS INTEGER) AS n
+  FROM cur WHERE year(posting_date) = 2025 AND {_k('level1')} IN {_ALL}
+  UNION ALL
+  SELECT entity_id, 'plan', coalesce(amount, 0), CASE WHEN month_num <= 12 THEN coalesce(r.n, 0) ELSE 0 END
+  FROM ({_PLAN_LINES}) l LEFT JOIN routes r ON {_k('l.nature')} = r.nature_key WHERE snapshot = {_SNAP} AND year_num = 2025
+  UNION ALL
+  SELECT entity_id, 'forecast', coalesce(amount, 0), CAST(month_num IS NOT NULL AS INTEGER) FROM fl
+), decided AS (
+  SELECT *, CASE WHEN forecast > 0 AND forecast >= actual THEN 'forecast' WHEN forecast >= 0 AND actual <> 0 THEN 'ledger' ELSE 'plan' END AS by_source FROM cells
+), held AS (
+  SELECT entity_id, 'ledger' AS source, actual AS amount, by_source FROM decided
+  UNION ALL SELECT entity_id, 'plan', planned, by_source FROM decided
+  UNION ALL SELECT entity_id, 'forecast', forecast, by_source FROM decided
+), sums AS (
+  SELECT entity_id, source, sum(amount) AS total, sum(CASE WHEN n = 0 THEN amount ELSE 0 END) AS lost,
+         sum(CASE WHEN n > 1 THEN amount * (n - 1) ELSE 0 END) AS repeated FROM lines GROUP BY ALL
+), shares AS (
+  SELECT entity_id, source, sum(CASE WHEN source = by_source THEN amount ELSE 0 END) AS decisive,
+         sum(CASE WHEN source = by_source THEN 0 ELSE amount END) AS overruled FROM held GROUP BY ALL
+)
+SELECT entity_id, source, CAST(total AS {_D}) AS total, CAST(lost AS {_D}) AS lost, CAST(repeated AS {_D}) AS repeated,
+  CAST(coalesce(decisive, 0) AS {_D}) AS decisive, CAST(coalesce(overruled, 0) AS {_D}) AS overruled
+FROM sums LEFT JOIN shares USING (entity_id, source)"""
+
 CUBE_PERIOD_AGGREGATE_BY_ENTITY_RANGE_SQL = _with(CUBE_LINES_CTE) + f"""SELECT entity_code, snapshot,
   CAST(coalesce(sum(cube), 0) AS {_D}) AS cube_amount, CAST(coalesce(sum(plan), 0) AS {_D}) AS plan_amount,
   CAST(coalesce(sum(cube), 0) - coalesce(sum(plan), 0) AS {_D}) AS difference
@@ -622,5 +674,7 @@ def reference_sql() -> dict[str, str]:
         "report_preview_history": REPORT_PREVIEW_HISTORY_SQL,
         "cube_period_aggregate_by_entity_range": CUBE_PERIOD_AGGREGATE_BY_ENTITY_RANGE_SQL,
         "unusual_postings": UNUSUAL_POSTINGS_SQL,
+        "report_tie_out": REPORT_TIE_OUT_SQL,
+        "projection_backtest": PROJECTION_BACKTEST_SQL,
         "unmapped_nature_suggestions": UNMAPPED_NATURE_SUGGESTIONS_SQL,
     }
