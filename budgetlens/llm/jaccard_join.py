@@ -26,7 +26,9 @@ FREQUENT = 1 << 18
 COUNTED_AT_ONCE = 4_000_000
 BLOCK_SETS = 1_000
 #: One further n-gram is looked at for so many in a set.
-FURTHER = 50
+FURTHER = 12
+#: 64-bit words of the filter that keeps unneeded texts from being shuffled; a few dozen MB on each executor at most.
+FILTER_WORDS = 1 << 19
 
 
 class Order:
@@ -255,6 +257,21 @@ def _blocks(sets: DataFrame, percent: int) -> DataFrame:
     return dealt.select("hub", "set_id", F.least("own", "with").alias("part"), F.greatest("own", "with").alias("other"))
 
 
+def _likely(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is among ``_id`` of ``wanted``, and a few others.
+
+    The ids are kept as bits of a fixed number of words, so the table sent to the executors has a
+    bounded size. The more ids there are, the more other documents pass; none of the wanted is lost.
+    """
+    bits = wanted.select(F.pmod(F.xxhash64("_id"), F.lit(64 * FILTER_WORDS)).alias("bit"))
+    words = bits.groupBy(F.expr("bit div 64").alias("_word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("_bits"))
+    own = F.pmod(F.xxhash64("doc_id"), F.lit(64 * FILTER_WORDS))
+    marked = documents.withColumns({"_at": F.floor(own / 64).cast("long"), "_bit": (own % 64).cast("int")})
+    return marked.join(F.broadcast(words), F.col("_at") == F.col("_word")).where(F.getbit("_bits", F.col("_bit")) == 1).drop(
+        "_at", "_bit", "_word", "_bits")
+
+
 def similar_documents(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """Link documents whose sets of n-word shingles have a Jaccard similarity of ``percent`` or more.
 
@@ -292,9 +309,10 @@ def similar_documents(documents: DataFrame, n: int = SHINGLE_WORDS, percent: int
 
     # Any row of a set can bring its text: a null id cannot be looked up, so one is taken from another row.
     owners = sets.where("set_id IS NOT NULL AND doc_id IS NOT NULL").groupBy(F.col("set_id").alias("of")).agg(F.min("doc_id").alias("_id"))
-    # As a written table it has a known size, so Spark can send it to the texts while it is small.
     wanted = stored(blocks.join(owners, F.col("set_id") == F.col("of")).select("hub", "part", "other", "set_id", "_id"), "join-texts")
-    met = documents.select("doc_id", "text").join(wanted, F.col("doc_id") == F.col("_id")).select("hub", "part", "other", "set_id", "text")
+    # The list of wanted texts grows with the documents, so both sides are always shuffled.
+    texts = _likely(documents.select("doc_id", "text"), wanted)
+    met = texts.join(wanted.hint("merge"), F.col("doc_id") == F.col("_id")).select("hub", "part", "other", "set_id", "text")
     ordered = met.repartition("hub", "part", "other").sortWithinPartitions("hub", "part", "other", "set_id")
     roots = connected_components(ordered.mapInArrow(join, "a long, b long"))
     firsts = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("_first"))
