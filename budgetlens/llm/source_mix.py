@@ -9,13 +9,13 @@ its weighted share of the slots so far, give or take less than one block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from budgetlens.llm.ranks import running_total
 
 BLOCK_BYTES = 65_536
-SLOTS = 1_000
+SLOTS = 10_000
 
 
 def target_shares(documents: DataFrame, weights: dict[str, float] | None = None, slots: int = SLOTS,
@@ -23,8 +23,9 @@ def target_shares(documents: DataFrame, weights: dict[str, float] | None = None,
     """One row per source: ``source``, ``share`` (its slots in every period) and ``period``.
 
     Without ``weights`` a source weighs its text volume to the power ``flatten``, which lifts
-    small sources. Shares are whole slots, one at least, so a period has ``slots`` slots or a
-    few more. A source that ``weights`` does not name gets one slot in a period.
+    small sources. Shares are whole slots by largest remainders: weights that are multiples of
+    one slot are met exactly, others are missed by less than one slot in a period. No source gets
+    less than one slot, nor does one that ``weights`` does not name; the period is that much longer.
     """
     volume = documents.groupBy("source").agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)).cast("double") + 1).alias("volume"))
     if weights is None:
@@ -33,8 +34,11 @@ def target_shares(documents: DataFrame, weights: dict[str, float] | None = None,
         named = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.lit(None).cast("map<string,double>")
         weighed = volume.withColumn("weight", F.coalesce(F.element_at(named, F.col("source")).cast("double"), F.lit(0.0)))
     total = weighed.agg(F.sum("weight").alias("total"))
-    shares = weighed.join(F.broadcast(total)).select("source", F.greatest(
-        F.round(F.lit(slots) * F.coalesce(F.try_divide("weight", "total"), F.lit(0.0))), F.lit(1)).cast("long").alias("share"))
+    exact = F.lit(slots) * F.coalesce(F.try_divide("weight", "total"), F.lit(0.0))
+    parts = weighed.join(F.broadcast(total)).select("source", F.floor(exact).alias("whole"), (exact - F.floor(exact)).alias("rest"))
+    turn = F.row_number().over(Window.orderBy(F.desc("rest"), "source"))
+    left = F.lit(slots) - F.sum("whole").over(Window.partitionBy())
+    shares = parts.select("source", F.greatest(F.col("whole") + (turn <= left).cast("int"), F.lit(1)).cast("long").alias("share"))
     period = shares.agg(F.sum("share").alias("period"))
     return shares.join(F.broadcast(period))
 
@@ -46,17 +50,22 @@ def pfair_period(shares: DataFrame) -> DataFrame:
     period's length depends on the weights alone, so it is worked out in one row.
     """
     state = shares.groupBy("period").agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("sources"))
-    return state.selectExpr("period", "sources", """
-        aggregate(sequence(0L, period - 1),
-            struct(transform(sources, s -> 0L) AS turns, cast(array() AS array<struct<at:int,turn:bigint,slot:bigint>>) AS plan),
-            (done, slot) -> transform(array(array_min(filter(
-                    transform(sources, (s, i) -> struct(
-                        cast(ceil((done.turns[i] + 1) * period / s.share) AS bigint) AS deadline, i AS at,
-                        done.turns[i] AS turn, (done.turns[i] * period) div s.share AS release, s.share AS share)),
-                    x -> x.release <= slot AND x.turn < x.share))),
-                next -> struct(
-                    transform(done.turns, (t, i) -> IF(i = next.at, t + 1, t)) AS turns,
-                    concat(done.plan, array(struct(next.at AS at, next.turn AS turn, slot AS slot))) AS plan))[0],
+    empty = "cast(array() AS array<struct<at:int,turn:bigint,slot:bigint>>) AS plan"
+    # The plan grows by runs of 100 slots, as each addition copies what it is added to.
+    return state.selectExpr("period", "sources", f"""
+        aggregate(sequence(0L, (period - 1) div 100),
+            struct(transform(sources, s -> 0L) AS turns, {empty}),
+            (before, run) -> transform(array(aggregate(sequence(run * 100, least(run * 100 + 99, period - 1)),
+                    struct(before.turns AS turns, {empty}),
+                    (done, slot) -> transform(array(array_min(filter(
+                            transform(sources, (s, i) -> struct(
+                                cast(ceil((done.turns[i] + 1) * period / s.share) AS bigint) AS deadline, i AS at,
+                                done.turns[i] AS turn, (done.turns[i] * period) div s.share AS release, s.share AS share)),
+                            x -> x.release <= slot AND x.turn < x.share))),
+                        next -> struct(
+                            transform(done.turns, (t, i) -> IF(i = next.at, t + 1, t)) AS turns,
+                            concat(done.plan, array(struct(next.at AS at, next.turn AS turn, slot AS slot))) AS plan))[0])),
+                added -> struct(added.turns AS turns, concat(before.plan, added.plan) AS plan))[0],
             done -> done.plan) AS plan
         """).selectExpr("sources", "inline(plan)").selectExpr("sources[at].source AS source", "turn", "slot")
 

@@ -241,6 +241,20 @@ def test_every_source_keeps_within_a_block_of_its_share(spark, documents, rows,
     assert source_mix.mix_sources(empty).count() == 0
 
 
+@pytest.mark.parametrize("weights", [{"a": 0.5005, "b": 0.4994, "c": 0.0001}, {"a": 0.50049, "b": 0.49951}, {"a": 1 / 3, "b": 2 / 7, "c": 8 / 21}])
+def test_uneven_weights_are_kept_over_several_periods(spark, weights):
+    documents = spark.createDataFrame([(i, "t", source) for i, source in enumerate(weights)], "doc_id int, text string, source string")
+    shares = source_mix.target_shares(documents, weights)
+    assert {x.period for x in shares.collect()} == {source_mix.SLOTS}
+    plan = [x.source for x in source_mix.pfair_period(shares).orderBy("slot").collect()]
+    exact = all(abs(w * source_mix.SLOTS - round(w * source_mix.SLOTS)) < 1e-6 for w in weights.values())
+    seen = Counter()
+    for slot, source in enumerate(plan * 3, 1):
+        seen[source] += 1
+        allowed = 1 if exact else 1 + slot / source_mix.SLOTS
+        assert all(abs(seen[s] - slot * w) < allowed + 1e-6 for s, w in weights.items())
+
+
 def test_model_scores_and_exact_base(documents, rows, empty):
     model, vocabulary = lm_scoring.train(documents, known_words=20)
     tokens = [[*words_of(r[1]), None] for r in rows]
