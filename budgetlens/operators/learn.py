@@ -23,6 +23,10 @@ def seasonal_forecast(ledger: DataFrame, year: int, month_end: int, history_year
     and mean-based seasonal profiles, which the rare very large postings and
     restatements swing.
 
+    Most series are zero in most months, and so is their median. ``chance`` is therefore the share
+    of months with an actual other than zero, ``usual`` the median of those months, and
+    ``expected`` their product: what a month brings on average, to add up over months or series.
+
     Only postings dated and loaded by the end of the cutoff month count, from all earlier years
     or the last ``history_years``. Each series' median runs over one value per month of that
     history; the rest is grouped aggregates
@@ -44,10 +48,14 @@ def seasonal_forecast(ledger: DataFrame, year: int, month_end: int, history_year
     cells = past_cells.unionByName(ytd_cells).select(*keys, F.size("past_years").alias("history_years"))
     values = monthly.select(*[F.col(k).alias(f"_{k}") for k in keys], "actual")
     joined = cells.join(values, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+    amount = F.coalesce(F.col("actual"), F.lit(0)).cast("double")
     level = (joined.groupBy(*SERIES).agg(
-        F.median(F.coalesce(F.col("actual"), F.lit(0)).cast("double")).alias("level"),
+        F.median(amount).alias("level"),
+        F.avg((amount != 0).cast("int")).alias("chance"),
+        F.coalesce(F.median(F.when(amount != 0, amount)), F.lit(0.0)).alias("usual"),
         F.max("history_years").alias("history_years")))
     ahead = level.withColumn("month_num", F.explode(F.sequence(F.lit(min(month_end + 1, 12)), F.lit(12))))
     return (ahead.where(F.col("month_num") > month_end)
             .select(*SERIES, "month_num", F.col("level").cast(TOTAL).alias("predicted"),
-                    F.col("history_years").cast("int")))
+                    F.col("history_years").cast("int"), "chance", F.col("usual").cast(TOTAL).alias("usual"),
+                    (F.col("chance") * F.col("usual")).cast(TOTAL).alias("expected")))

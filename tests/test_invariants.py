@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from budgetlens.operators import ledger as lg
@@ -106,11 +107,13 @@ def test_quantiles_are_within_rank_tolerance(spark, sf_dir):
             assert ranks and min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1
 
 
-def test_learned_forecast_matches_brute_force_and_beats_zero(spark, sf_dir):
+@pytest.mark.parametrize("cutoff", [6, 9])
+def test_learned_forecast_matches_brute_force_and_beats_simple_ones(spark, sf_dir, cutoff):
     import statistics
-    year, cutoff, history = 2025, 6, 3
-    pred = {(r.entity_id, r.flow, r.grp, r.month_num): float(r.predicted)
-            for r in jobs.learned_month_forecast(spark, sf_dir, year, cutoff, history).collect()}
+    year, history = 2025, 3
+    found = {(r.entity_id, r.flow, r.grp, r.month_num): r
+             for r in jobs.learned_month_forecast(spark, sf_dir, year, cutoff, history).collect()}
+    pred = {key: float(r.predicted) for key, r in found.items()}
     ledger = tables.ledger(spark, sf_dir)
 
     def cells_of(rows):
@@ -118,22 +121,29 @@ def test_learned_forecast_matches_brute_force_and_beats_zero(spark, sf_dir):
         for r in lg.actuals_by_year(rows, year - history, year, by=["entity_id"]).collect():
             found[(r.entity_id, r.flow, r.grp)][(r.year_num, r.month_num)] = float(r.actual)
         return found
-    series, later = cells_of(ledger.where("posting_date < '2025-07-01' AND loaded_at < '2025-07-01'")), cells_of(ledger)
+    close = f"{year}-{cutoff + 1:02}-01"
+    series, later = cells_of(ledger.where(f"posting_date < '{close}' AND loaded_at < '{close}'")), cells_of(ledger)
     expected = {}
     for key, cells in series.items():
         years = sorted({y for (y, _m) in cells if y < year})
         ytd = [cells.get((year, m), 0.0) for m in range(1, cutoff + 1)]
         past = [cells.get((y, m), 0.0) for y in years for m in range(1, 13)]
+        busy = [x for x in past + ytd if x]
+        usual, chance = statistics.median(busy or [0.0]), len(busy) / len(past + ytd)
         for m in range(cutoff + 1, 13):
             expected[(*key, m)] = statistics.median(past + ytd)
+            row = found[(*key, m)]
+            assert abs(row.chance - chance) < 1e-9
+            assert abs(float(row.usual) - usual) <= 0.01 and abs(float(row.expected) - chance * usual) <= 0.01
     assert pred.keys() == expected.keys()
     assert all(abs(pred[k] - expected[k]) <= 0.01 for k in expected)
-    # Held-out accuracy: the months after the cutoff were not used; compare with predicting zero.
+    # Held-out accuracy: the months after the cutoff were not used; compare with zero and with the same month last year.
     actual_after = {(*key, m): later[key].get((year, m), 0.0) for key in series
                     for m in range(cutoff + 1, 13)}
     mae_model = sum(abs(pred[k] - actual_after[k]) for k in pred) / len(pred)
     mae_zero = sum(abs(actual_after[k]) for k in pred) / len(pred)
-    assert mae_model < mae_zero
+    mae_last = sum(abs(actual_after[k] - series[k[:3]].get((year - 1, k[3]), 0.0)) for k in pred) / len(pred)
+    assert mae_model < min(mae_zero, mae_last)
 
 
 def test_cells_and_extracts_come_in_report_order(spark, odd_dir):
