@@ -226,11 +226,12 @@ def exclusion_audit(ledger: DataFrame, year: int) -> DataFrame:
               .when(~F.col("level1").isin(*REPORT_CLASSES), "other_class")
               .when(F.col("level3").isNull(), "null_group")
               .otherwise("kept"))
-    first = joined.select(reason.alias("reason"), F.lit(1).cast("long").alias("rows"), F.col("amount"))
-    repeats = joined.where(F.col("_copies") > 1).select(
-        F.lit("repeat").alias("reason"), (F.col("_copies") - 1).alias("rows"),
-        (F.col("amount") * (F.col("_copies") - 1)).alias("amount"))
-    return (first.unionByName(repeats).groupBy("reason")
+    # Both lines of a load come from one row, so the ledger is not read again for the repeats.
+    repeats = F.col("_copies") - 1
+    lines = F.array(
+        F.struct(reason.alias("reason"), F.lit(1).cast("long").alias("rows"), F.col("amount").cast(TOTAL).alias("amount")),
+        F.struct(F.lit("repeat").alias("reason"), repeats.alias("rows"), (F.col("amount") * repeats).cast(TOTAL).alias("amount")))
+    return (joined.select(F.inline(lines)).where(F.col("rows") > 0).groupBy("reason")
             .agg(F.sum("rows").alias("rows"), F.sum("amount").cast(TOTAL).alias("amount")))
 
 

@@ -29,9 +29,11 @@ def _month_sums(month_end: int) -> list:
             for m in range(1, month_end + 1) for x in MATRIX_METRICS]
 
 
-def report_matrix(cells: DataFrame, flow: str, month_end: int, by: Sequence[str] = ()) -> DataFrame:
+def report_matrix(cells: DataFrame, flow: str | None, month_end: int, by: Sequence[str] = ()) -> DataFrame:
     """Report table for one flow; with ``by`` (for example entity) one table per key.
 
+    Without a flow the cells of all flows count; with ``flow`` among the keys each has its own table.
+
     Group rows skip a null group. The ``TOTAL GERAL`` row of each table sums
     every numeric column over its group rows. ``period_total`` sums final
     values through the cutoff, not the shown columns. Rows are ordered by
@@ -39,8 +41,9 @@ def report_matrix(cells: DataFrame, flow: str, month_end: int, by: Sequence[str]
     """
     validate_month_end(month_end)
     by = list(by)
-    rows = cells.where((F.col("flow") == flow) & F.col("grp").isNotNull()
-                       & (F.col("month_num") <= month_end))
+    rows = cells.where(F.col("grp").isNotNull() & (F.col("month_num") <= month_end))
+    if flow is not None:
+        rows = rows.where(F.col("flow") == flow)
     aggs = [*_month_sums(month_end),
             F.coalesce(F.sum("final_value"), F.lit(0)).cast(TOTAL).alias("period_total")]
     if by:
@@ -49,8 +52,7 @@ def report_matrix(cells: DataFrame, flow: str, month_end: int, by: Sequence[str]
     else:
         grouped = rows.rollup("grp").agg(*aggs, F.grouping("grp").alias("_total"))
     is_total = F.col("_total") == 1
-    extra = [F.lit(flow).alias("flow")] if by else []
-    return (grouped.select(*by, *extra, F.when(is_total, F.lit(TOTAL_ROW)).otherwise(F.col("grp")).alias("grp"),
+    return (grouped.select(*by, F.when(is_total, F.lit(TOTAL_ROW)).otherwise(F.col("grp")).alias("grp"),
                            *matrix_columns(month_end), "period_total", is_total.alias("is_total"))
             .orderBy(*by, "is_total", "grp"))
 

@@ -410,9 +410,7 @@ def entity_report_matrices(spark: SparkSession, data_dir: str, year: int = DEFAU
                            snapshot: str = DEFAULT_SNAPSHOT, month_end: int = DEFAULT_MONTH_END) -> DataFrame:
     """Revenue and expense report tables per entity, each with its own total row."""
     cells = _entity_cells(spark, data_dir, year, snapshot, month_end)
-    revenue = rp.report_matrix(cells, "revenue", month_end, by=["entity_id"])
-    expense = rp.report_matrix(cells, "expense", month_end, by=["entity_id"])
-    return revenue.unionByName(expense)
+    return rp.report_matrix(cells.where(F.col("flow").isin("revenue", "expense")), None, month_end, by=["entity_id", "flow"])
 
 
 # --- plan cube -------------------------------------------------------------------------------

@@ -34,3 +34,9 @@ def test_no_python_udfs_in_report_plans(spark, sf_dir):
 def test_ledger_scan_reads_only_needed_columns(spark, sf_dir):
     text = plan_text(jobs.actuals_by_group_month(spark, sf_dir))
     assert "memo" not in text and "level2" not in text
+
+
+def test_reports_read_the_ledger_twice_at_most(spark, sf_dir):
+    for job in (jobs.reconcile_cells, jobs.entity_report_matrices, jobs.ledger_exclusion_audit):
+        scans = [x for x in plan_text(job(spark, sf_dir)).splitlines() if "FileScan" in x and "ledger_postings" in x]
+        assert 1 <= len(scans) <= 2
