@@ -3,7 +3,7 @@
 Time is counted in slots, each filled by one block of text from one source. With weight w,
 the k-th block (from 0) of a source is released at slot floor(k / w) and due by slot
 ceil((k + 1) / w). Among the released blocks the one with the earliest deadline goes first.
-As the weights sum to one, every block meets its window, so at any slot each source has had
+As the shares of a period sum to all its slots, every block meets its window, so at any slot each source has had
 its weighted share of the slots so far, give or take less than one block.
 """
 
