@@ -10,7 +10,7 @@ from budgetlens.operators import ledger as lg
 from budgetlens.plans.inputs import DEFAULT_SNAPSHOT, BudgetInputs
 from budgetlens.plans.reference_sql import LEDGER_MERGE_SQL, LEDGER_STREAM_ACTUALS_SQL
 from budgetlens.sources import tables
-from budgetlens.streaming.ledger import run_ledger_stream
+from budgetlens.streaming.ledger import STATE_CONF, newest_loads, run_ledger_stream
 from budgetlens.streaming.report import PART, run_live_report
 from tests import builders
 from tests.compare import assert_same, spark_rows
@@ -79,6 +79,23 @@ def test_late_and_repeated_loads_change_nothing_newer(spark, odd_dir, load_files
     assert_same(ledger.current(), LEDGER_MERGE_SQL, odd_dir)
 
 
+def test_postings_are_merged_without_a_python_function(spark, odd_dir):
+    loads = spark.readStream.schema(spark.read.parquet(f"{odd_dir}/ledger_postings.parquet").schema).parquet(odd_dir)
+    plan = newest_loads(loads)._jdf.queryExecution().analyzed().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan and "Arrow" not in plan
+
+
+def test_a_repeated_load_changes_no_cell(spark, load_files, scratch):
+    source = os.path.join(scratch, "source")
+    stage_files(load_files[:1], source)
+    run_ledger_stream(spark, source, scratch)
+    for name in os.listdir(source):
+        os.link(os.path.join(source, name), os.path.join(source, f"again-{name}"))
+    ledger = run_ledger_stream(spark, source, scratch)
+    assert ledger.changes().where("batch = 0").count() and not ledger.changes().where("batch = 1").count()
+    assert not any(spark.conf.get(x, None) == value for x, value in STATE_CONF.items())
+
+
 def test_jobs_read_a_ledger_of_several_part_files(spark, odd_dir, scratch):
     from budgetlens.streaming import jobs
     spark.read.parquet(f"{odd_dir}/ledger_postings.parquet").repartition(3).write.parquet(f"{scratch}/ledger_postings.parquet")
