@@ -31,7 +31,9 @@ STRAYS = (1 - math.exp(-FIRST_PROBES / FIRST_BITS)) ** FIRST_PROBES
 MAX_BITS = 3 << 29
 KNOWN_WORDS = 1 << 19
 SEGMENT_TOKENS = 2_000_000
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 1_000_000
+CHUNKS_AT_ONCE = 16
+ASKED_AT_ONCE = 500_000
 COUNTED_AT_ONCE = 4_000_000
 PRIOR = 200.0
 
@@ -288,7 +290,7 @@ def _score_at_workers(documents: DataFrame, model: Model) -> DataFrame:
 
 
 def _score_by_segments(documents: DataFrame, model: Model) -> DataFrame:
-    """Send the n-grams of some megabytes of text at a time to their segments and score with the levels that come back."""
+    """Send the n-grams of a megabyte of text at a time to their segments and score with the levels that come back."""
     parts, segments = model.counts.parts, model.counts.segments
     shared = documents.sparkSession.sparkContext.broadcast(replace(model, counts=None))
 
@@ -311,8 +313,12 @@ def _score_by_segments(documents: DataFrame, model: Model) -> DataFrame:
 
     def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
         held = CountFilter(np.frombuffer(part["bits"][0].as_buffer() if len(part) else bytes(8), np.uint8), 1)
-        levels = [held.levels(np.frombuffer(x, np.uint64)).astype(np.uint8).tobytes() for x in asked["grams"].to_pylist()]
-        return pa.table({"chunk": asked["chunk"], "segment": asked["segment"], "levels": pa.array(levels, pa.binary())})
+        wanted = asked["grams"].to_pylist()
+        edges = np.cumsum([0, *(len(x) // 8 for x in wanted)])
+        keys = np.frombuffer(b"".join(wanted), np.uint64)
+        levels = b"".join(held.levels(keys[at:at + ASKED_AT_ONCE]).astype(np.uint8).tobytes() for at in range(0, len(keys), ASKED_AT_ONCE))
+        return pa.table({"chunk": asked["chunk"], "segment": asked["segment"],
+                         "levels": pa.array([levels[start:stop] for start, stop in zip(edges[:-1], edges[1:])], pa.binary())})
 
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         sequence = np.frombuffer(chunk["tokens"][0].as_buffer(), np.uint64)
@@ -323,7 +329,7 @@ def _score_by_segments(documents: DataFrame, model: Model) -> DataFrame:
             sequence, chunk["first"][0].values.to_numpy(), chunk["chunk"][0].as_py())])
 
     chunks = stored(documents.select("doc_id", "text").mapInArrow(
-        cut, "chunk long, doc_ids array<long>, first array<long>, size long, tokens binary"), "token-chunks")
+        cut, "chunk long, doc_ids array<long>, first array<long>, size long, tokens binary"), "token-chunks", CHUNKS_AT_ONCE)
     # Where far more text is scored than was learned from, each segment is probed in several tasks.
     shares = max(1, -(-(chunks.agg(F.sum("size")).first()[0] or 0) // max(1, model.total)))
     asked = chunks.select("chunk", "tokens").mapInArrow(ask, "chunk long, segment long, grams binary")

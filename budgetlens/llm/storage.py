@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from budgetlens.session import run_folder
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
-    """Write a table to the shared folder and read it back, so that a lost executor loses none of it."""
+def stored(df: DataFrame, job: str, rows_at_once: int | None = None) -> DataFrame:
+    """Write a table to the shared folder and read it back, so that a lost executor loses none of it.
+
+    Spark holds a group of rows in memory as it writes and reads them; ``rows_at_once`` bounds that group where rows are large.
+    """
     path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    (df.write.option("parquet.block.row.count.limit", rows_at_once) if rows_at_once else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ import corpus_pipeline
 from budgetlens.llm import (exact_dedup, jaccard_join, lm_scoring, repetition, shard_packing, source_mix, toxicity, warc,
                             wavelet, window_packing)
 from budgetlens.llm.jobs import tokenizer_file
+from budgetlens.llm.storage import stored
 from budgetlens.llm.tokens import encoder
 from budgetlens.llm.words import split_words
 
@@ -290,6 +292,12 @@ def test_a_filter_too_large_to_send_loses_no_counts(documents, monkeypatch):
     assert scores[0] == scores[1]
 
 
+def test_large_rows_are_stored_in_small_groups(spark):
+    kept = stored(spark.range(100).coalesce(1), "rows", 16)
+    groups = [pq.ParquetFile(x.removeprefix("file://")).metadata.num_row_groups for x in kept.inputFiles()]
+    assert groups == [7] and kept.count() == 100
+
+
 def test_next_word_probabilities_add_up_to_one(spark):
     rng = np.random.default_rng(8)
     ranks = np.minimum(rng.zipf(1.3, 60_000), 20_000)
