@@ -32,14 +32,25 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
 
 
-def windows(words: Column, sizes: Sequence[int]) -> Column:
-    """For each size in turn, a hash of that many words from each word on; near the end, of those that are left.
+def _window(words: Column, at: Column, size: int) -> Column:
+    """A hash of ``size`` words from one on; near the end, of those that are left."""
+    return F.xxhash64(F.lit(size), *[F.get(words, at + i) for i in range(size)])
+
+
+def windows(words: Column, size: int) -> Column:
+    """A hash of that many words from each word on."""
+    return F.transform(words, lambda _, at: _window(words, at, size))
+
+
+def likely_windows(words: Column, sizes: Sequence[int], pairs: Sequence[int]) -> Column:
+    """Where one of the word ``pairs`` stands: its place ``at`` and the ``windows`` of each size from there on.
 
     The words are bound to a name first, so that they are found once and not anew for each window.
     """
-    def of_size(found: Column, size: int) -> Column:
-        return F.transform(found, lambda word, at: F.xxhash64(F.lit(size), word, *[F.get(found, at + i) for i in range(1, size)]))
-    return F.transform(F.array(words), lambda found: F.concat(*[of_size(found, x) for x in sizes]))[0]
+    def of(found: Column) -> Column:
+        return F.filter(F.transform(found, lambda _, at: F.when(_window(found, at, 2).isin(*pairs), F.struct(
+            at.alias("at"), F.array(*[_window(found, at, x) for x in sizes]).alias("windows")))), lambda start: start.isNotNull())
+    return F.transform(F.array(words), of)[0]
 
 
 def templates(spark: SparkSession, phrases: Sequence[tuple[str, str]], notices: Sequence[tuple[str, str]]) -> DataFrame:
@@ -54,7 +65,7 @@ def _places(known: DataFrame, size: int, sizes: list[int]) -> DataFrame:
     """Where each window of ``size`` words stands in the templates that are looked up by that size."""
     length = F.size("template_words")
     own = known.where(F.greatest(F.lit(sizes[0]), F.least(F.lit(sizes[-1]), length)) == size)
-    return own.select("template", "whole", length.alias("length"), F.posexplode(windows(F.col("template_words"), [size])).alias("place", "window")).where(
+    return own.select("template", "whole", length.alias("length"), F.posexplode(windows(F.col("template_words"), size)).alias("place", "window")).where(
         F.col("place") + size <= F.col("length"))
 
 
@@ -73,8 +84,10 @@ def license_spans(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHR
     """
     known = templates(documents.sparkSession, phrases, notices)
     sizes = sorted({max(2, min(window, len(x[0]))) for x in known.select("template_words").collect()})
-    hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), windows(words(F.col("text")), sizes).alias("windows"))
-    rows = hashed.select("doc_id", "text_hash", F.expr(f"size(windows) div {len(sizes)}").alias("n"), F.posexplode("windows").alias("at", "_window"))
+    # Every window of a template starts with two of its words, which few places of a text have.
+    pairs = [x[0] for x in known.select(F.explode(windows(F.col("template_words"), 2))).distinct().collect()]
+    starts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(likely_windows(words(F.col("text")), sizes, pairs)).alias("start"))
+    rows = starts.select("doc_id", "text_hash", "start.at", F.explode("start.windows").alias("_window"))
     places = None
     for size in sizes:
         part = _places(known, size, sizes)
@@ -82,7 +95,7 @@ def license_spans(documents: DataFrame, phrases: Sequence[tuple[str, str]] = PHR
     # As a written table the places have a known size, so Spark sends them to the windows and shuffles only what matches.
     hits = rows.join(stored(places, "license-places"), F.col("_window") == F.col("window"))
     keys = ["doc_id", "text_hash", "template", "whole", "length"]
-    votes = hits.groupBy(*keys, (F.col("at") % F.col("n") - F.col("place")).alias("diagonal")).agg(F.collect_set("place").alias("places"))
+    votes = hits.groupBy(*keys, (F.col("at") - F.col("place")).alias("diagonal")).agg(F.collect_set("place").alias("places"))
 
     def lossless(length: Column) -> Column:
         """Windows that must be left when as many words as allowed differ."""

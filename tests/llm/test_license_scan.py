@@ -3,8 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from budgetlens.llm.license_scan import license_labels, license_spans
+from budgetlens.llm.license_scan import license_labels, license_spans, likely_windows, windows, words
 from budgetlens.llm.license_texts import NOTICES, PHRASES
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -42,6 +43,12 @@ def test_phrases_equal_a_plain_search(documents):
     assert sorted(rows, key=str) == sorted(((i, *plain_search(text)) for i, text in texts), key=str)
 
 
+def test_only_places_that_start_like_a_template_are_hashed_further(spark):
+    pair = spark.range(1).select(windows(words(F.lit("mit license")), 2)[0]).first()[0]
+    found = spark.range(1).select(F.explode(likely_windows(words(F.lit("x " * 500 + "MIT License y")), [2, 4], [pair])).alias("start")).collect()
+    assert [(x.start.at, len(x.start.windows)) for x in found] == [(500, 2)]
+
+
 def test_notices_are_found_though_words_changed(documents):
     labels = {x.doc_id: (x.labels, x.score) for x in license_labels(documents.where("doc_id != 5")).collect()}
     assert labels[7][0] == "cc-by,cc-by-nc"
