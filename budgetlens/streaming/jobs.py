@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from budgetlens.plans.inputs import DEFAULT_SNAPSHOT, BudgetInputs
 from budgetlens.session import run_folder
 from budgetlens.sources.tables import is_folder, table_path
-from budgetlens.streaming.ledger import run_ledger_stream
+from budgetlens.streaming.ledger import ACTUALS_FROM, run_ledger_stream
 from budgetlens.streaming.report import run_live_report
 
 
@@ -26,7 +26,8 @@ def ledger_merge(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def ledger_stream_actuals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Actuals per entity, year, month, flow and group maintained from the load stream."""
     source, files = _loads(spark, data_dir)
-    return run_ledger_stream(spark, source, root or run_folder(spark, "ledger_stream"), files).actuals().drop("postings")
+    ledger = run_ledger_stream(spark, source, root or run_folder(spark, "ledger_stream"), files, columns=ACTUALS_FROM)
+    return ledger.actuals().drop("postings")
 
 
 def live_report_all_years(spark: SparkSession, data_dir: str, snapshot: str = DEFAULT_SNAPSHOT, root: str | None = None) -> DataFrame:

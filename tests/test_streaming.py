@@ -10,7 +10,7 @@ from budgetlens.operators import ledger as lg
 from budgetlens.plans.inputs import DEFAULT_SNAPSHOT, BudgetInputs
 from budgetlens.plans.reference_sql import LEDGER_MERGE_SQL, LEDGER_STREAM_ACTUALS_SQL
 from budgetlens.sources import tables
-from budgetlens.streaming.ledger import STATE_CONF, newest_loads, run_ledger_stream
+from budgetlens.streaming.ledger import STATE_CONF, MaintainedLedger, newest_loads, run_ledger_stream
 from budgetlens.streaming.report import PART, run_live_report
 from tests import builders
 from tests.compare import assert_same, spark_rows
@@ -103,6 +103,12 @@ def test_jobs_read_a_ledger_of_several_part_files(spark, odd_dir, scratch):
     assert_same(jobs.ledger_stream_actuals(spark, scratch), LEDGER_STREAM_ACTUALS_SQL, odd_dir)
 
 
+def test_actuals_are_maintained_without_texts_they_do_not_need(spark, odd_dir, scratch):
+    from budgetlens.streaming import jobs
+    assert_same(jobs.ledger_stream_actuals(spark, odd_dir, scratch), LEDGER_STREAM_ACTUALS_SQL, odd_dir)
+    assert not {"memo", "level2"} & set(MaintainedLedger(spark, scratch).current().columns)
+
+
 def yearly_reports(src, years):
     """The report of each year, worked out anew."""
     found = None
