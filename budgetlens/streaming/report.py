@@ -16,7 +16,7 @@ from budgetlens.operators.reconcile import reconcile
 from budgetlens.plans.inputs import DEFAULT_SNAPSHOT, BudgetInputs
 from budgetlens.schemas import TOTAL
 from budgetlens.sources.tables import exists
-from budgetlens.streaming.ledger import MaintainedLedger, run_ledger_stream
+from budgetlens.streaming.ledger import ACTUALS_FROM, MaintainedLedger, run_ledger_stream
 
 PART = ["entity_id", "year_num"]
 REPORT = T.StructType([
@@ -81,7 +81,7 @@ def run_live_report(spark: SparkSession, source_dir: str, root: str, inputs: Bud
     the end, as is needed after the plan, the mapping or the forecasts changed.
     """
     report = LiveReport(spark, root, inputs, snapshot)
-    ledger = run_ledger_stream(spark, source_dir, root, file_glob, max_files_per_trigger, report.refresh)
+    ledger = run_ledger_stream(spark, source_dir, root, file_glob, max_files_per_trigger, report.refresh, ACTUALS_FROM)
     if rebuild or not exists(spark, report.path):
         report.refresh(ledger)
     return report
