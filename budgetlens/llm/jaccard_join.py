@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from budgetlens.llm.components import connected_components
 from budgetlens.llm.storage import stored
+from budgetlens.llm.tokens import release_encoders
 from budgetlens.llm.words import mix, runs, split_words
 
 SHINGLE_WORDS = 5
@@ -63,6 +64,19 @@ def shingle_hashes(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
                 yield hashes[bounds[text]:bounds[text + 1]]
 
 
+def repeated(held: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers that occur more than once in all arrays together, ascending, with their counts.
+
+    The list is emptied on the way, so that its numbers are in memory only once while they are sorted.
+    """
+    keys = np.concatenate(held) if held else np.zeros(0, np.uint64)
+    held.clear()
+    keys.sort()
+    again = np.flatnonzero(keys[1:] == keys[:-1])
+    found, counts = np.unique(keys[again], return_counts=True)
+    return found, counts + 1
+
+
 def frequent_shingles(documents: DataFrame, n: int) -> Order:
     """The most frequent n-grams of all texts, ``FREQUENT`` at most, with their counts.
 
@@ -70,18 +84,19 @@ def frequent_shingles(documents: DataFrame, n: int) -> Order:
     decides how much work the join has; any order gives the same result.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         held, size = [], 0
 
         def told() -> pa.RecordBatch:
-            keys, counts = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys[counts > 1].view(np.int64)), pa.array(counts[counts > 1])], ["shingle", "n"])
+            keys, counts = repeated(held)
+            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["shingle", "n"])
         for batch in batches:
             for hashes in shingle_hashes(batch.column(0), n):
                 held.append(hashes)
                 size += len(hashes)
                 if size > COUNTED_AT_ONCE:
                     yield told()
-                    held, size = [], 0
+                    size = 0
         if held:
             yield told()
 

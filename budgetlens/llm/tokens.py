@@ -100,3 +100,11 @@ def encoder(path: str) -> Encoder:
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return _load(path)
+
+
+def release_encoders() -> None:
+    """Let go of the encoders that earlier tasks left in this Python worker.
+
+    Tasks of other kinds that need much memory call this first; a later encoding task loads its file again.
+    """
+    _load.cache_clear()

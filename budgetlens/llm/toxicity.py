@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from budgetlens.llm.storage import stored
+from budgetlens.llm.tokens import release_encoders
 
 SAMPLE_ROWS = 20_000
 LEXICON_ENTRIES = 20_000
@@ -149,6 +150,7 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, exceptions: Iterable[
                     "toxicity-sample")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_encoders()
         found: tuple[Counter, Counter] = Counter(), Counter()
 
         def told() -> pa.RecordBatch:

@@ -4,6 +4,8 @@ rows, odd white space and extra columns, each against a brute-force version or a
 import hashlib
 import math
 import re
+import tracemalloc
+import weakref
 import zlib
 from collections import Counter, defaultdict
 
@@ -18,7 +20,7 @@ from budgetlens.llm import (exact_dedup, jaccard_join, lm_scoring, repetition, s
                             wavelet, window_packing)
 from budgetlens.llm.jobs import tokenizer_file
 from budgetlens.llm.storage import stored
-from budgetlens.llm.tokens import encoder
+from budgetlens.llm.tokens import encoder, release_encoders
 from budgetlens.llm.words import split_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -64,6 +66,26 @@ def test_cached_encoding_equals_the_tokenizers_own():
         assert encode.encode(text) == np.array(own, "<u4").tobytes()
 
 
+def test_released_encoders_leave_memory():
+    kept = weakref.ref(encoder(tokenizer_file()))
+    assert kept() is not None
+    release_encoders()
+    assert kept() is None
+
+
+def test_repeated_shingles_are_counted_without_copies():
+    numbers = np.random.default_rng(1).permutation(400_000).astype(np.uint64)
+    held = [numbers[:300_000], numbers[200_000:], numbers[:1]]
+    expected = {x: n for x, n in Counter(np.concatenate(held).tolist()).items() if n > 1}
+    size = 8 * sum(map(len, held))
+    tracemalloc.start()
+    keys, counts = jaccard_join.repeated(held)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert dict(zip(keys.tolist(), counts.tolist())) == expected
+    assert not held and peak < 3 * size
+
+
 def test_exact_groups(documents, rows, empty):
     groups = defaultdict(list)
     for row in rows:
